@@ -51,13 +51,11 @@ def rule_versions(dim_rules: DataFrame, rule_changes: DataFrame | None) -> DataF
     return rule_ops.rule_intervals(dim_rules, rule_changes)
 
 
-def classify(changes: DataFrame, versions: DataFrame, database: str = DEFAULT_DATABASE) -> DataFrame:
-    """Every change-log row with its outcome, rule, pruned payload and row key.
+def parse_log(changes: DataFrame, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Decode and parse every change-log row once; flag valid row changes.
 
-    ``changes``: ``(seq, value binary, ...)``.  ``versions``: rule versions
-    with ``valid_from``/``valid_to``.  Columns: seq, value (decoded text),
-    outcome, database, table, op, data (full payload), old, the rule fields,
-    pruned (payload limited to listed columns) and row_key.
+    Columns: seq, value (decoded text, null for tombstones), ok, database,
+    table, type, data, old, valid.
     """
     decoded = changes.select(
         "seq", F.when(F.col("value").isNotNull(), decoded_text(F.col("value"))).alias("value")
@@ -72,7 +70,18 @@ def classify(changes: DataFrame, versions: DataFrame, database: str = DEFAULT_DA
         F.col("msg.data").alias("data"),
         F.col("msg.old").alias("old"),
     )
-    parsed = parsed.withColumn("valid", F.coalesce(F.col("ok"), F.lit(False)) & is_valid_change(database))
+    return parsed.withColumn(
+        "valid", F.coalesce(F.col("ok"), F.lit(False)) & is_valid_change(database)
+    )
+
+
+def route_parsed(parsed: DataFrame, versions: DataFrame) -> DataFrame:
+    """Attach the rule in force, prune, key and label parsed rows with an outcome.
+
+    ``parsed`` is ``parse_log`` output; ``versions`` has rule fields with
+    ``valid_from``/``valid_to``.  The rule side is broadcast after a size
+    check, so changes are never shuffled by table.
+    """
     rules = rule_side(versions)
     cond = (
         F.col("valid")
@@ -113,6 +122,16 @@ def classify(changes: DataFrame, versions: DataFrame, database: str = DEFAULT_DA
     )
 
 
+def classify(changes: DataFrame, versions: DataFrame, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Every change-log row with its outcome, rule, pruned payload and row key.
+
+    ``changes``: ``(seq, value binary, ...)``.  Columns: seq, value (decoded
+    text), outcome, database, table, op, data (full payload), old, the rule
+    fields, valid_from, pruned (payload limited to listed columns), row_key.
+    """
+    return route_parsed(parse_log(changes, database), versions)
+
+
 def rejects(classified: DataFrame) -> DataFrame:
     """Quarantine rows ``(seq, reason, value)``: one per rejected message row."""
     return classified.where(F.col("outcome").isin(REJECT_REASONS)).select(
@@ -134,13 +153,11 @@ def keyed_rows(classified: DataFrame) -> DataFrame:
     )
 
 
-def fold_keyed(keyed: DataFrame, skip_empty: bool = True, resets: DataFrame | None = None) -> DataFrame:
-    """Fold keyed changes into current cells in one pass over ``keyed``.
+def explode_keyed(keyed: DataFrame) -> DataFrame:
+    """One row per cell of each keyed upsert and one marker row per delete.
 
-    Upserts explode into cells; a delete becomes one marker row with a null
-    column.  One partial aggregation per (sink_table, row_key, column) keeps
-    the latest cell and the latest delete, then a window over those reduced
-    rows (a few per key) applies each row's last delete.
+    Columns: sink_table, row_key, family, seq, is_delete, column, value.
+    A delete's marker has a null column; null payload values form no cell.
     """
     is_delete = F.col("op") == "delete"
     rows = keyed.select(
@@ -151,17 +168,26 @@ def fold_keyed(keyed: DataFrame, skip_empty: bool = True, resets: DataFrame | No
         is_delete.alias("is_delete"),
         F.explode_outer(F.when(~is_delete, F.col("data"))).alias("column", "value"),
     )
-    writable = F.col("value").isNotNull()
+    return rows.where(F.col("is_delete") | (F.col("column").isNotNull() & F.col("value").isNotNull()))
+
+
+def fold_exploded(rows: DataFrame, skip_empty: bool = True, resets: DataFrame | None = None) -> DataFrame:
+    """Current cells from exploded cell and delete-marker rows.
+
+    One partial aggregation per (sink_table, row_key, column) keeps the latest
+    cell and the latest delete, then a window over those reduced rows (a few
+    per key) applies each row's last delete, and a broadcast of the per-table
+    resets applies table drops.
+    """
     if skip_empty:
-        writable = writable & (F.col("value") != "")
-    rows = rows.where(F.col("is_delete") | (writable & F.col("column").isNotNull()))
+        rows = rows.where(F.col("is_delete") | (F.col("value") != ""))
     reduced = rows.groupBy("sink_table", "row_key", "column").agg(
         F.max(F.when(~F.col("is_delete"), F.struct("seq", "value", "family"))).alias("w"),
         F.max(F.when(F.col("is_delete"), F.col("seq"))).alias("delete_seq"),
     )
     per_row = Window.partitionBy("sink_table", "row_key")
     reduced = reduced.withColumn("cutoff", F.max("delete_seq").over(per_row))
-    cells = reduced.where(F.col("column").isNotNull())
+    cells = reduced.where(F.col("column").isNotNull() & F.col("w").isNotNull())
     cutoff = F.col("cutoff")
     if resets is not None:
         cells = cells.join(F.broadcast(resets), "sink_table", "left")
@@ -176,6 +202,11 @@ def fold_keyed(keyed: DataFrame, skip_empty: bool = True, resets: DataFrame | No
     )
 
 
+def fold_keyed(keyed: DataFrame, skip_empty: bool = True, resets: DataFrame | None = None) -> DataFrame:
+    """Fold keyed changes into current cells in one pass over ``keyed``."""
+    return fold_exploded(explode_keyed(keyed), skip_empty, resets)
+
+
 def sync_cells(
     changes: DataFrame,
     dim_rules: DataFrame,

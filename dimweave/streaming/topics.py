@@ -1,0 +1,74 @@
+"""Streaming readers for the change-log topic and the rule change log.
+
+Files: a folder of Parquet files with the topic's columns, read in arrival
+order; ``name`` limits the folder to one file name.  Kafka: the topic's
+messages, where ``seq`` is the message offset, which orders the log when
+the topic has a single partition (multi-partition topics must carry their
+own position column).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+CHANGE_SCHEMA = "seq bigint, kafka_ts timestamp, value binary"
+RULE_LOG_SCHEMA = "seq bigint, value string"
+
+
+def file_topic(
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    name: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Stream the Parquet files of ``folder`` (only ``<name>.parquet`` if given)."""
+    reader = spark.readStream.schema(schema)
+    if name is not None:
+        reader = reader.option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
+
+
+def kafka_topic(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    starting: str = "latest",
+    group_id_prefix: str | None = None,
+    options: dict | None = None,
+) -> DataFrame:
+    """Stream a Kafka topic as ``(seq, kafka_ts, value binary)``.
+
+    ``starting`` is ``latest`` (the live job) or ``earliest`` (a replay).
+    Keys, headers and partitions are not used.
+    """
+    reader = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting)
+        .option("failOnDataLoss", "true")
+    )
+    if group_id_prefix:
+        reader = reader.option("groupIdPrefix", group_id_prefix)
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    frame = reader.load()
+    return frame.select(
+        F.col("offset").alias("seq"), F.col("timestamp").alias("kafka_ts"), F.col("value")
+    )
+
+
+def from_latest(spark: SparkSession, stream: DataFrame, existing: DataFrame) -> DataFrame:
+    """Messages of ``stream`` logged after everything already in ``existing``.
+
+    For a file topic this starts the stream at its latest position: the
+    highest seq present at start-up is read once and older messages skipped.
+    """
+    latest = existing.agg(F.max("seq").alias("m")).first()["m"]
+    if latest is None:
+        return stream
+    return stream.where(F.col("seq") > F.lit(latest))
