@@ -275,3 +275,110 @@ def salted_change_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
     return skew.approx_hot_keys(_keyed(spark, folder))
+
+
+# --- stored tables kept up to date ----------------------------------------
+
+
+def dimension_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Sync the first half of the log, store it, then merge the second half in.
+
+    The first run stores its cells and the rule log it saw; the merge reads
+    only the later messages, the stored rule log and the stored cells of the
+    tables and keys those messages touch.
+    """
+    from dimweave.plans import maintenance
+
+    changes, rules, rule_changes = _inputs(spark, folder)
+    at = midpoint_seq(changes)
+    work = new_work_dir(spark, "dimension_incremental_merge")
+    early_rules = rule_changes.where(F.col("seq") <= at)
+    store = sync.run_sync(spark, changes.where(F.col("seq") <= at), rules, early_rules, f"{work}/store")
+    early_rules.write.mode("overwrite").parquet(f"{work}/store/rule_log")
+    seen_rules = spark.read.parquet(f"{work}/store/rule_log")
+    versions = rule_ops.rule_intervals(rules, seen_rules.unionByName(rule_changes.where(F.col("seq") > at)))
+    later = sync.classify(changes.where(F.col("seq") > at), versions)
+    maintenance.merge_into(spark, store.tables, sync.keyed_rows(later), f"{work}/staging")
+    return sinks.read_sink_tables(spark, store.tables)
+
+
+# --- the same results stated in SQL, as independent checks ---------------
+
+COUNT_BY_KEY_SQL = """
+SELECT region, count(*) AS cnt FROM regional_orders GROUP BY region
+"""
+
+SALTED_SUM_BY_KEY_SQL = """
+SELECT region, CAST(sum(sale_amount) AS DECIMAL(26,2)) AS total, count(*) AS cnt
+FROM regional_orders GROUP BY region
+"""
+
+RULE_SNAPSHOT_SQL = """
+SELECT source_table, sink_table, sink_family, sink_columns, sink_row_key FROM dim_rules
+"""
+
+_RULE_MESSAGES_SQL = """
+WITH msgs AS (
+  SELECT DISTINCT seq, value FROM rule_changes WHERE value IS NOT NULL
+), imaged AS (
+  SELECT seq, json_extract_string(value, '$.op') AS op,
+         CASE WHEN json_extract_string(value, '$.op') = 'd'
+              THEN json_extract(value, '$.before') ELSE json_extract(value, '$.after') END AS img
+  FROM msgs
+), named AS (
+  SELECT seq, op,
+         json_extract_string(img, '$.source_table') AS source_table,
+         json_extract_string(img, '$.sink_table') AS sink_table,
+         json_extract_string(img, '$.sink_family') AS sink_family,
+         json_extract_string(img, '$.sink_columns') AS sink_columns,
+         json_extract_string(img, '$.sink_row_key') AS sink_row_key
+  FROM imaged
+)"""
+
+CURRENT_RULES_SQL = _RULE_MESSAGES_SQL + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source_table ORDER BY seq DESC) AS rn FROM named
+)
+SELECT source_table, sink_table, sink_family, sink_columns, sink_row_key, seq
+FROM ranked WHERE rn = 1 AND op <> 'd'
+"""
+
+RULE_SYNC_SQL = _RULE_MESSAGES_SQL + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source_table ORDER BY seq DESC) AS rn FROM named
+)
+SELECT source_table, sink_table, sink_family, sink_columns, sink_row_key, seq
+FROM ranked WHERE rn = 1 AND op <> 'd'
+UNION ALL
+SELECT source_table, sink_table, sink_family, sink_columns, sink_row_key, CAST(NULL AS BIGINT) AS seq
+FROM dim_rules r WHERE NOT EXISTS (SELECT 1 FROM named n WHERE n.source_table = r.source_table)
+"""
+
+RULE_INTERVALS_SQL = _RULE_MESSAGES_SQL + """
+, versions AS (
+  SELECT *, lead(seq) OVER (PARTITION BY source_table ORDER BY seq) AS valid_to FROM named
+)
+SELECT source_table, sink_table, sink_family, sink_columns, sink_row_key, seq AS valid_from, valid_to
+FROM versions WHERE op IN ('r', 'c', 'u')
+UNION ALL
+SELECT r.source_table, r.sink_table, r.sink_family, r.sink_columns, r.sink_row_key,
+       CAST(NULL AS BIGINT) AS valid_from,
+       (SELECT min(n.seq) FROM named n WHERE n.source_table = r.source_table) AS valid_to
+FROM dim_rules r
+"""
+
+PARSE_RULE_CHANGES_SQL = """
+WITH imaged AS (
+  SELECT seq, json_extract_string(value, '$.op') AS op,
+         CASE WHEN json_extract_string(value, '$.op') = 'd'
+              THEN json_extract(value, '$.before') ELSE json_extract(value, '$.after') END AS img
+  FROM rule_changes WHERE value IS NOT NULL
+)
+SELECT seq, op,
+       json_extract_string(img, '$.source_table') AS source_table,
+       json_extract_string(img, '$.sink_table') AS sink_table,
+       json_extract_string(img, '$.sink_family') AS sink_family,
+       json_extract_string(img, '$.sink_columns') AS sink_columns,
+       json_extract_string(img, '$.sink_row_key') AS sink_row_key
+FROM imaged
+"""
