@@ -130,12 +130,13 @@ def _typed(raw, type_name: str):
 
     Numbers accept plain literals only (no exponent), round half up to the
     type's scale and become null when out of range; timestamps parse
-    ``yyyy-MM-dd HH:mm:ss`` in the session time zone.
+    ``yyyy-MM-dd HH:mm:ss`` as UTC.
     """
     if type_name == "string":
         return raw
     if type_name == "timestamp":
-        return F.try_to_timestamp(raw, F.lit("yyyy-MM-dd HH:mm:ss"))
+        # Text is UTC wall-clock time, whatever the session time zone is.
+        return F.try_to_timestamp(F.concat(raw, F.lit(" +00:00")), F.lit("yyyy-MM-dd HH:mm:ss XXX"))
     plain = raw.rlike(_PLAIN_NUMBER)
     if type_name.startswith("decimal"):
         value = raw.try_cast(type_name)

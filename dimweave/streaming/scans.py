@@ -68,3 +68,14 @@ class RunningCount:
         if last is None:
             return rows.where(F.lit(False)).drop("batch_id")
         return rows.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+
+
+def print_stream(stream: DataFrame, checkpoint: str, rows: int = 20) -> StreamingQuery:
+    """Print each micro-batch of ``stream`` to the console, for inspection."""
+    return (
+        stream.writeStream.format("console")
+        .option("truncate", "false")
+        .option("numRows", str(rows))
+        .option("checkpointLocation", checkpoint)
+        .start()
+    )
