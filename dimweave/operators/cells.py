@@ -114,10 +114,9 @@ def wide_view(current: DataFrame, sink_table: str, columns: list[tuple[str, str]
     the fold, so a key contributes at most one row per listed column.
     """
     names = [n for n, _ in columns]
-    cells = current.where(F.col("sink_table") == sink_table).where(F.col("column").isin(names))
-    rows = cells.groupBy("row_key").agg(
-        F.map_from_entries(F.collect_list(F.struct("column", "value"))).alias("cells")
-    )
+    cells = current.where(F.col("sink_table") == sink_table)
+    listed = F.when(F.col("column").isin(names), F.struct("column", "value"))
+    rows = cells.groupBy("row_key").agg(F.map_from_entries(F.collect_list(listed)).alias("cells"))
     out = [F.col("row_key")]
     for name, type_name in columns:
         raw = F.try_element_at(F.col("cells"), F.lit(name))

@@ -313,29 +313,40 @@ def unrouted_tables(classified: DataFrame) -> DataFrame:
 
 
 def unlisted_columns(classified: DataFrame) -> DataFrame:
-    """Payload columns that routed changes carry but their rule does not list."""
+    """Payload columns that routed changes carry but their rule does not list.
+
+    Keys are exploded before anything is shuffled, and copies of a message
+    count once through a distinct count of seq, which Spark pre-aggregates
+    per (table, column, seq) on the map side.
+    """
     routed = classified.where(F.col("outcome").isin("missing_key", "delete", "upsert"))
-    routed = routed.dropDuplicates(["seq"])
-    cols = listed_columns(F.col("sink_columns"))
     dropped = routed.select(
-        "table", "seq", F.explode(F.map_keys("data")).alias("column"), cols.alias("_cols")
-    ).where(~F.array_contains(F.col("_cols"), F.col("column")))
+        "table", "seq", F.explode(F.map_keys("data")).alias("column"),
+        F.split(F.col("sink_columns"), ",").alias("_items"),
+    ).where(~F.coalesce(F.array_contains(F.col("_items"), F.col("column")), F.lit(False)))
     return dropped.groupBy("table", "column").agg(
-        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct("seq").alias("messages"),
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),
     )
 
 
 def rule_version_usage(classified: DataFrame, versions: DataFrame) -> DataFrame:
-    """Changes each rule version routed and how many it rejected as missing_key."""
+    """Changes each rule version routed and how many it rejected as missing_key.
+
+    Start-up versions have a null ``valid_from``, so the version key is
+    matched null-safely.
+    """
     routed = classified.where(F.col("outcome").isin("missing_key", "delete", "upsert"))
     usage = routed.groupBy("source_table", "valid_from").agg(
         F.count(F.lit(1)).alias("routed"),
         F.count(F.when(F.col("outcome") == "missing_key", 1)).alias("missing_key"),
+    ).select(
+        F.col("source_table").alias("u_table"), F.col("valid_from").alias("u_from"), "routed", "missing_key"
     )
+    same_version = (F.col("source_table") == F.col("u_table")) & F.col("valid_from").eqNullSafe(F.col("u_from"))
     return versions.select("source_table", "valid_from", "sink_table").join(
-        usage, ["source_table", "valid_from"], "left"
+        usage, same_version, "left"
     ).select(
         "source_table",
         "valid_from",
@@ -346,15 +357,20 @@ def rule_version_usage(classified: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def key_change_orphans(classified: DataFrame, current: DataFrame) -> DataFrame:
-    """Routed updates whose old image names a different row key."""
+    """Routed updates whose old image names a different row key.
+
+    Only the keys are carried to the de-duplication by seq, never payloads.
+    """
     updates = classified.where(
         F.col("outcome").isin("missing_key", "delete", "upsert") & (F.col("op") == "update")
-    ).dropDuplicates(["seq"])
+    )
     old_key = F.try_element_at(F.col("old"), F.col("sink_row_key"))
     new_key = F.try_element_at(F.col("data"), F.col("sink_row_key"))
-    moved = updates.select(
-        "seq", "sink_table", old_key.alias("old_key"), new_key.alias("new_key")
-    ).where(F.col("old_key").isNotNull() & ~F.col("old_key").eqNullSafe(F.col("new_key")))
+    moved = (
+        updates.select("seq", "sink_table", old_key.alias("old_key"), new_key.alias("new_key"))
+        .where(F.col("old_key").isNotNull() & ~F.col("old_key").eqNullSafe(F.col("new_key")))
+        .dropDuplicates(["seq"])
+    )
     stored = current.select(
         "sink_table", F.col("row_key").alias("old_key"), F.lit(True).alias("_kept")
     ).dropDuplicates(["sink_table", "old_key"])

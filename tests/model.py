@@ -37,6 +37,8 @@ def replay(
 ):
     """Return (cells, rejects, outcomes) after replaying the logs in seq order."""
     rules = {r["source_table"]: {f: r[f] for f in RULE_FIELDS} for r in dim_rules}
+    versions = {t: None for t in rules}
+    usage = {}
     events = [(c["seq"], 1, c) for c in changes]
     if rule_changes is not None:
         events += [(r["seq"], 0, r) for r in rule_changes]
@@ -62,6 +64,7 @@ def replay(
             else:
                 after = msg.get("after") or {}
                 rules[after.get("source_table")] = {f: after.get(f) for f in RULE_FIELDS}
+                versions[after.get("source_table")] = seq
                 if manage_tables and op not in ("r", "c"):
                     _reset(tables, after.get("sink_table"))
             continue
@@ -81,11 +84,15 @@ def replay(
         if rule is None:
             outcomes.append("unrouted")
             continue
+        version = (table, versions.get(table))
+        used = usage.setdefault(version, [0, 0])
+        used[0] += 1
         listed = [c for c in (rule["sink_columns"] or "").split(",") if c != ""]
         pruned = {k: v for k, v in data.items() if k in listed}
         key = pruned.get(rule["sink_row_key"]) if rule["sink_row_key"] is not None else None
         if key is None or key == "":
             outcomes.append("missing_key")
+            used[1] += 1
             rejects.append((seq, "missing_key", text))
             continue
         sink = rule["sink_table"]
@@ -106,6 +113,7 @@ def replay(
         for key, cols in rows.items()
         for col, (val, s, fam) in cols.items()
     }
+    replay.usage = usage
     return cells, rejects, outcomes
 
 
