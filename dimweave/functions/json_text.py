@@ -5,8 +5,10 @@ Spark's JSON routes normalise numbers (``from_json`` turns ``380.00`` into
 two objects in a row.  A dimension cell must keep the literal the producer
 sent, and a message that is not exactly one JSON object, or that repeats a key
 at any level, must be quarantined rather than half-applied.  This module holds
-the one Arrow-batched pandas UDF that does that parse; every other step of the
-pipeline stays in built-in Spark expressions.
+the one Python step, which does that parse; every other step of the
+pipeline stays in built-in Spark expressions.  The parse runs through
+``mapInArrow``, so rows travel to and from the Python worker as Arrow
+batches and the parsed maps are built as Arrow arrays, not pandas objects.
 """
 
 from __future__ import annotations
@@ -14,9 +16,8 @@ from __future__ import annotations
 import json
 import re
 
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 # Parsed form of one message.  ``ok`` is false for text that is not exactly one
@@ -134,17 +135,58 @@ def parse_message_text(text: str | None):
     return fields
 
 
-@F.pandas_udf(MESSAGE_TYPE)
-def _parse_messages(text: pd.Series) -> pd.DataFrame:
-    rows = [parse_message_text(t) for t in text]
-    return pd.DataFrame.from_records(
-        rows, columns=["ok", "database", "table", "type", "data", "old"]
+PARSED_FIELDS = ["ok", "database", "table", "type", "data", "old"]
+
+_MAP = pa.map_(pa.string(), pa.string())
+
+
+def _map_array(maps: list) -> pa.Array:
+    offsets = [0]
+    keys: list = []
+    items: list = []
+    mask = []
+    for m in maps:
+        if m is None:
+            mask.append(True)
+        else:
+            mask.append(False)
+            keys.extend(m.keys())
+            items.extend(m.values())
+        offsets.append(len(keys))
+    return pa.MapArray.from_arrays(
+        pa.array(offsets, pa.int32()),
+        pa.array(keys, pa.string()),
+        pa.array(items, pa.string()),
+        type=_MAP,
+        mask=pa.array(mask, pa.bool_()),
     )
 
 
-def parse_message(text: Column) -> Column:
-    """Column expression: parse decoded message text into ``MESSAGE_TYPE``.
+def _parse_batches(batches):
+    for batch in batches:
+        texts = batch.column(batch.schema.get_field_index("value")).to_pylist()
+        rows = [parse_message_text(t) for t in texts]
+        columns = list(zip(*rows)) if rows else [[] for _ in PARSED_FIELDS]
+        parsed = [
+            pa.array(columns[0], pa.bool_()),
+            pa.array(columns[1], pa.string()),
+            pa.array(columns[2], pa.string()),
+            pa.array(columns[3], pa.string()),
+            _map_array(list(columns[4])),
+            _map_array(list(columns[5])),
+        ]
+        yield pa.RecordBatch.from_arrays(
+            list(batch.columns) + parsed, names=list(batch.schema.names) + PARSED_FIELDS
+        )
+
+
+def parse_messages(decoded: DataFrame) -> DataFrame:
+    """Add the parsed fields of ``MESSAGE_TYPE`` as columns to decoded messages.
 
-    Null text gives a null ``ok``; malformed text gives ``ok = false``.
+    ``decoded`` has a text column ``value``; all its columns are kept.  The
+    parse runs in Arrow batches inside the tasks, and the parsed maps are
+    built as Arrow arrays directly.  Null text gives a null ``ok``; malformed
+    text gives ``ok = false`` and null fields.
     """
-    return _parse_messages(text)
+    out = T.StructType(list(decoded.schema.fields) + list(MESSAGE_TYPE.fields))
+    return decoded.mapInArrow(_parse_batches, out)

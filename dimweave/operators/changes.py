@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dimweave.functions.json_text import parse_message
+from dimweave.functions.json_text import parse_messages
 
 # Change kinds that touch a dimension row; markers and DDL are not row changes.
 ROW_CHANGE_TYPES = ["insert", "update", "delete", "bootstrap-insert"]
@@ -29,20 +29,28 @@ def decode_values(changes: DataFrame) -> DataFrame:
     )
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Spread a log read in fewer partitions than the cluster has cores.
+
+    Parsing is the costliest step per message.  A log held in a few large
+    unsplittable files would otherwise be parsed by a few tasks; it is
+    hash-partitioned by seq (unique per message, so no partition is hot).
+    A log already read in many partitions is left as it is, with no shuffle.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() >= cores:
+        return frame
+    return frame.repartition(cores, "seq")
+
+
 def with_parsed(decoded: DataFrame) -> DataFrame:
-    """Add ``msg``, the parsed message (see ``MESSAGE_TYPE``), to decoded rows."""
-    return decoded.withColumn("msg", parse_message(F.col("value")))
+    """Add the parsed message fields (see ``MESSAGE_TYPE``) to decoded rows."""
+    return parse_messages(spread(decoded))
 
 
 def parsed_fields(parsed: DataFrame) -> DataFrame:
-    """Flatten ``msg`` of well-formed messages into envelope columns."""
-    return parsed.where(F.col("msg.ok")).select(
-        "seq",
-        F.col("msg.database").alias("database"),
-        F.col("msg.table").alias("table"),
-        F.col("msg.type").alias("type"),
-        F.col("msg.data").alias("data"),
-    )
+    """Envelope columns of well-formed messages."""
+    return parsed.where(F.col("ok")).select("seq", "database", "table", "type", "data")
 
 
 def parse_changes(changes: DataFrame) -> DataFrame:

@@ -51,39 +51,16 @@ def rule_versions(dim_rules: DataFrame, rule_changes: DataFrame | None) -> DataF
     return rule_ops.rule_intervals(dim_rules, rule_changes)
 
 
-def spread(changes: DataFrame) -> DataFrame:
-    """Spread a log read in fewer partitions than the cluster has cores.
-
-    Parsing is the costliest step per message.  A log held in a few large
-    unsplittable files would otherwise be parsed by a few tasks; it is
-    hash-partitioned by seq (unique per message, so no partition is hot).
-    A log already read in many partitions is left as it is, with no shuffle.
-    """
-    cores = changes.sparkSession.sparkContext.defaultParallelism
-    if changes.rdd.getNumPartitions() >= cores:
-        return changes
-    return changes.repartition(cores, "seq")
-
-
 def parse_log(changes: DataFrame, database: str = DEFAULT_DATABASE) -> DataFrame:
     """Decode and parse every change-log row once; flag valid row changes.
 
     Columns: seq, value (decoded text, null for tombstones), ok, database,
     table, type, data, old, valid.
     """
-    decoded = spread(changes.select("seq", "value")).select(
+    decoded = changes.select(
         "seq", F.when(F.col("value").isNotNull(), decoded_text(F.col("value"))).alias("value")
     )
-    parsed = with_parsed(decoded).select(
-        "seq",
-        "value",
-        F.col("msg.ok").alias("ok"),
-        F.col("msg.database").alias("database"),
-        F.col("msg.table").alias("table"),
-        F.col("msg.type").alias("type"),
-        F.col("msg.data").alias("data"),
-        F.col("msg.old").alias("old"),
-    )
+    parsed = with_parsed(decoded)
     return parsed.withColumn(
         "valid", F.coalesce(F.col("ok"), F.lit(False)) & is_valid_change(database)
     )

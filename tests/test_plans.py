@@ -14,8 +14,8 @@ def plan_text(df):
 def test_sync_parses_once_and_broadcasts_rules(spark, sf001):
     changes, rules, rule_changes = read_changes(spark, sf001), read_rules(spark, sf001), read_rule_changes(spark, sf001)
     plan = plan_text(sync.sync_cells(changes, rules, rule_changes))
-    assert plan.count("ArrowEvalPython") == 1
-    assert "BatchEvalPython" not in plan
+    assert plan.count("MapInArrow") == 1
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "BroadcastHashJoin" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
