@@ -10,7 +10,7 @@ one checkpoint pins the offsets of both.  Each micro-batch:
 3. finds the seq spans whose governing rule changed because of rule
    messages new in this batch, records them as voids, and routes the stored
    changes in those spans again;
-4. writes routed rows, per-message cells and rejects, then a commit row.
+4. writes per-message cells and rejects, then a commit row.
 
 Routing depends only on seq, so the result does not depend on how the two
 logs are split into batches or ordered within them.  Work per batch follows
@@ -31,7 +31,6 @@ from pyspark.sql.streaming import StreamingQuery
 from dimweave.operators import rules as rule_ops
 from dimweave.operators.changes import DEFAULT_DATABASE
 from dimweave.operators.cells import CELL_COLUMNS
-from dimweave.operators.routing import ROUTED_COLUMNS
 from dimweave.plans import sync
 from dimweave.streaming import store as st
 
@@ -44,10 +43,6 @@ CELL_LOG_SCHEMA = (
     "source_table string, sink_table string, row_key string, family string, seq bigint, "
     "is_delete boolean, column string, value string"
 )
-ROUTED_SCHEMA = (
-    "seq bigint, op string, data map<string,string>, source_table string, sink_table string, "
-    "sink_family string, sink_columns string, sink_row_key string"
-)
 QUARANTINE_SCHEMA = "source_table string, seq bigint, reason string, value string"
 VOID_SCHEMA = "source_table string, lo bigint, hi bigint"
 
@@ -77,7 +72,6 @@ class StreamStore:
         self.rule_log = os.path.join(root, "rule_log")
         self.changes = os.path.join(root, "changes")
         self.cells = os.path.join(root, "cells")
-        self.routed = os.path.join(root, "routed")
         self.quarantine = os.path.join(root, "quarantine")
         self.voids = os.path.join(root, "voids")
         self.commits = st.BatchCommits(root)
@@ -130,7 +124,6 @@ class StreamingSync:
             s.quarantine,
             batch_id,
         )
-        st.write_partition(sync.routed_rows(classified), s.routed, batch_id)
         keyed = classified.where(F.col("outcome").isin("delete", "upsert")).select(
             "seq", "op", "source_table", "sink_table", "sink_family", "row_key",
             F.col("pruned").alias("data"),
@@ -226,7 +219,16 @@ class StreamingSync:
         return rows.dropDuplicates(["seq", "column"]).select(*CELL_COLUMNS)
 
     def routed(self, spark: SparkSession) -> DataFrame:
-        return self._live(spark, self.store.routed, ROUTED_SCHEMA).select(*ROUTED_COLUMNS)
+        """Stored changes routed by the rule in force at their seq.
+
+        Routing is a function of the change and the rule log alone, so it is
+        derived from the stored changes and the complete stored rule log.
+        """
+        commits = self.store.commits
+        changes = commits.visible(spark, st.read_table(spark, self.store.changes, PARSED_SCHEMA))
+        rule_log = commits.visible(spark, st.read_table(spark, self.store.rule_log, RULE_LOG_SCHEMA))
+        versions = rule_ops.rule_intervals(self.dim_rules, rule_log.drop("batch_id"))
+        return sync.routed_rows(sync.route_parsed(changes.drop("batch_id"), versions))
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         return self._live(spark, self.store.quarantine, QUARANTINE_SCHEMA).select("seq", "reason", "value")
