@@ -191,16 +191,3 @@ def table_lifecycle(dim_rules: DataFrame, rule_changes: DataFrame) -> DataFrame:
         action.alias("action"),
         F.when(F.col("op") == "d", F.lit(None)).otherwise(families).alias("families"),
     )
-
-
-def table_resets(rule_changes: DataFrame) -> DataFrame:
-    """Seq at which each sink table was last emptied by a drop or recreate.
-
-    Only sink names that are plain identifiers are acted on; others are
-    refused, leaving their table untouched.
-    """
-    log = rule_messages(rule_changes)
-    resets = log.where(
-        ~F.col("op").isin("r", "c") & F.col("sink_table").rlike(SINK_NAME_PATTERN)
-    )
-    return resets.groupBy("sink_table").agg(F.max("seq").alias("reset_seq"))

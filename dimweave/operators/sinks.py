@@ -9,6 +9,7 @@ same files, and one sink table reads alone by name.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,3 +90,64 @@ def is_complete(spark: SparkSession, root: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(os.path.join(root, COMPLETE_MARKER))
     return bool(path.getFileSystem(conf).exists(path))
+
+
+CATALOG_SCHEMA = T.StructType(
+    [
+        T.StructField("sink_table", T.StringType()),
+        T.StructField("live", T.BooleanType()),
+        T.StructField("reset_seq", T.LongType()),
+        T.StructField("families", T.ArrayType(T.StringType())),
+        T.StructField("last_seq", T.LongType()),
+    ]
+)
+
+
+def table_catalog(actions: DataFrame, name_pattern: str) -> DataFrame:
+    """Apply table actions in seq order and give each sink table's final state.
+
+    ``actions``: ``(seq, op, sink_table, action, families)`` with start-up
+    rows at null seq.  ``create_if_absent`` makes a table live and leaves its
+    cells; ``drop`` ends it and empties it; ``recreate`` empties it and makes
+    it live again.  Names that are not plain identifiers are refused: their
+    actions are not applied.  ``reset_seq`` is the last drop or recreate;
+    cells written before it are gone.
+    """
+    valid = actions.where(F.col("sink_table").rlike(name_pattern))
+    order = F.coalesce(F.col("seq"), F.lit(-(2**63)))
+    last = valid.groupBy("sink_table").agg(
+        F.max_by(F.struct("action", "families", "seq"), order).alias("last"),
+        F.max(F.when(F.col("action").isin("drop", "recreate"), F.col("seq"))).alias("reset_seq"),
+        F.max_by(F.col("families"), F.when(F.col("action") != "drop", order)).alias("families"),
+    )
+    return last.select(
+        "sink_table",
+        (F.col("last.action") != "drop").alias("live"),
+        "reset_seq",
+        "families",
+        F.col("last.seq").alias("last_seq"),
+    )
+
+
+def write_catalog(catalog: DataFrame, root: str) -> None:
+    catalog.coalesce(1).write.mode("overwrite").parquet(root)
+
+
+def read_catalog(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(CATALOG_SCHEMA).parquet(root)
+
+
+def register_tables(spark: SparkSession, tables_root: str, catalog: DataFrame, name_pattern: str) -> list[str]:
+    """Expose each live sink table as a temporary view named after it.
+
+    The catalog has one row per sink table, so only table names reach the
+    driver; each view reads its own partition of the store.
+    """
+    names = [r["sink_table"] for r in catalog.where(F.col("live")).select("sink_table").collect()]
+    names = [n for n in names if re.match(name_pattern, n)]
+    for name in names:
+        read_sink_table(spark, tables_root, name).createOrReplaceTempView(name)
+    for row in catalog.where(~F.col("live")).select("sink_table").collect():
+        if re.match(name_pattern, row["sink_table"]):
+            spark.catalog.dropTempView(row["sink_table"])
+    return names

@@ -123,7 +123,16 @@ def validate_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
-    return rule_ops.table_lifecycle(read_rules(spark, folder), read_rule_changes(spark, folder))
+    """Table actions of the rule log, applied to a table catalog in a new store.
+
+    The catalog (one row per sink table: live or dropped, last reset, families)
+    is written next to the tables, which the managed sync empties at each
+    reset; the returned rows are the actions in log order.
+    """
+    actions = rule_ops.table_lifecycle(read_rules(spark, folder), read_rule_changes(spark, folder))
+    root = new_work_dir(spark, "table_lifecycle")
+    sinks.write_catalog(sinks.table_catalog(actions, rule_ops.SINK_NAME_PATTERN), f"{root}/catalog")
+    return actions
 
 
 def rule_sync(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,7 +216,16 @@ def dimension_sync_managed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def multi_table_sink(spark: SparkSession, folder: str) -> DataFrame:
-    return _run(spark, folder, "multi_table_sink")
+    """Write every sink table in one pass; each is then a view named after it."""
+    changes, rules, rule_changes = _inputs(spark, folder)
+    store = sync.run_sync(spark, changes, rules, rule_changes, new_work_dir(spark, "multi_table_sink"))
+    stored = sinks.read_sink_tables(spark, store.tables)
+    present = stored.select("sink_table").distinct().select(
+        "sink_table", F.lit(True).alias("live"), F.lit(None).cast("bigint").alias("reset_seq"),
+        F.lit(None).cast("array<string>").alias("families"), F.lit(None).cast("bigint").alias("last_seq"),
+    )
+    sinks.register_tables(spark, store.tables, present, rule_ops.SINK_NAME_PATTERN)
+    return stored
 
 
 def _current(spark: SparkSession, folder: str) -> DataFrame:

@@ -209,10 +209,17 @@ def sync_cells(
 ) -> DataFrame:
     """Current dimension cells of a change log, as a lazy DataFrame."""
     classified = classify(changes, rule_versions(dim_rules, rule_changes), database)
-    resets = rule_ops.table_resets(rule_changes) if (manage_tables and rule_changes is not None) else None
+    resets = None
+    if manage_tables and rule_changes is not None:
+        resets = table_resets(sinks.table_catalog(rule_ops.table_lifecycle(dim_rules, rule_changes), rule_ops.SINK_NAME_PATTERN))
     return fold_keyed(keyed_rows(classified), skip_empty, resets)
 
 
+def table_resets(catalog: DataFrame) -> DataFrame:
+    """Per sink table, the seq of its last drop or recreate (small, one row per table)."""
+    return catalog.where(F.col("reset_seq").isNotNull()).select("sink_table", "reset_seq")
+
+
 @dataclass(frozen=True)
 class SyncStore:
     """Locations written by a sync run."""
@@ -227,6 +234,10 @@ class SyncStore:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def catalog(self) -> str:
+        return f"{self.root}/catalog"
+
 
 def run_sync(
     spark: SparkSession,
@@ -258,7 +269,11 @@ def run_sync(
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         sinks.write_quarantine(rejects(slim), store.quarantine)
-        resets = rule_ops.table_resets(rule_changes) if (manage_tables and rule_changes is not None) else None
+        resets = None
+        if manage_tables and rule_changes is not None:
+            actions = rule_ops.table_lifecycle(dim_rules, rule_changes)
+            sinks.write_catalog(sinks.table_catalog(actions, rule_ops.SINK_NAME_PATTERN), store.catalog)
+            resets = table_resets(sinks.read_catalog(spark, store.catalog))
         sinks.write_sink_tables(fold_keyed(keyed_rows(slim), skip_empty, resets), store.tables)
         sinks.mark_complete(spark, store.root)
     finally:

@@ -168,3 +168,18 @@ def test_fold_is_order_and_copy_insensitive(spark, skip_empty):
     once = sorted(tuple(r) for r in sync.sync_cells(changes_frame(spark, LOG), rules_frame(spark), None, skip_empty=skip_empty).collect())
     twice = sorted(tuple(r) for r in sync.sync_cells(changes, rules_frame(spark), None, skip_empty=skip_empty).collect())
     assert once == twice
+
+
+def test_sink_tables_readable_by_name(spark, tmp_path):
+    from dimweave.operators import rules as rule_ops
+
+    changes = changes_frame(spark, LOG)
+    store = sync.run_sync(spark, changes, rules_frame(spark), None, str(tmp_path / "store"))
+    stored = sinks.read_sink_tables(spark, store.tables)
+    present = stored.select("sink_table").distinct().selectExpr(
+        "sink_table", "true AS live", "CAST(NULL AS BIGINT) AS reset_seq",
+        "CAST(NULL AS ARRAY<STRING>) AS families", "CAST(NULL AS BIGINT) AS last_seq",
+    )
+    names = sinks.register_tables(spark, store.tables, present, rule_ops.SINK_NAME_PATTERN)
+    assert sorted(names) == ["dim_brand", "dim_sku"]
+    assert spark.table("dim_brand").count() == 2

@@ -103,7 +103,10 @@ def test_table_lifecycle_and_resets(spark):
         (7, "dim_a"): ("d", "drop", None),
         (8, "Bad Name"): ("d", "drop", None),
     }
-    resets = {r["sink_table"]: r["reset_seq"] for r in rule_ops.table_resets(log).collect()}
+    from dimweave.operators import sinks
+
+    catalog = sinks.table_catalog(rule_ops.table_lifecycle(rules, log), rule_ops.SINK_NAME_PATTERN)
+    resets = {r["sink_table"]: r["reset_seq"] for r in catalog.where("reset_seq is not null").collect()}
     assert resets == {"dim_e2": 6, "dim_a": 7}
 
 
@@ -115,3 +118,28 @@ def test_snapshot_then_changes_order(spark, folder):
     assert all(s is None for s in seqs[:n_snap])
     tail = seqs[n_snap:]
     assert tail == sorted(tail) and len(tail) == len(set(tail))
+
+
+def test_table_catalog(spark):
+    from dimweave.operators import sinks
+
+    rule = lambda t, s: {"source_table": t, "sink_table": s, "sink_family": "info", "sink_columns": "id", "sink_row_key": "id"}
+    msgs = [
+        (5, {"op": "u", "before": rule("a", "dim_a"), "after": rule("a", "dim_a")}),
+        (6, {"op": "d", "before": rule("b", "dim_b"), "after": None}),
+        (7, {"op": "c", "before": None, "after": rule("b", "dim_b")}),
+        (8, {"op": "d", "before": rule("c", "Bad Name"), "after": None}),
+        (9, {"op": "d", "before": rule("e", "dim_e"), "after": None}),
+    ]
+    log = spark.createDataFrame([(s, json.dumps(m)) for s, m in msgs], "seq bigint, value string")
+    rules = spark.createDataFrame(
+        [("a", "dim_a", "info", "id", "id", None), ("b", "dim_b", "info,x", "id", "id", None), ("e", "dim_e", "f", "id", "id", None)],
+        SCHEMA,
+    )
+    actions = rule_ops.table_lifecycle(rules, log)
+    cat = {r["sink_table"]: (r["live"], r["reset_seq"], r["families"]) for r in sinks.table_catalog(actions, rule_ops.SINK_NAME_PATTERN).collect()}
+    assert cat == {
+        "dim_a": (True, 5, ["info"]),
+        "dim_b": (True, 6, ["info"]),
+        "dim_e": (False, 9, ["f"]),
+    }
