@@ -1,4 +1,4 @@
-"""Stored dimension tables, the quarantine and compaction.
+"""Stored dimension tables and their table catalog.
 
 Every sink table is one partition directory ``sink_table=<name>`` under a
 store root, written in one pass for all tables.  Writes overwrite only the
@@ -28,14 +28,6 @@ CELL_SCHEMA = T.StructType(
     ]
 )
 
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("value", T.StringType()),
-    ]
-)
-
 # Marker written last; readers trust a store only once it exists.
 COMPLETE_MARKER = "_COMPLETE"
 
@@ -67,15 +59,6 @@ def read_sink_table(spark: SparkSession, root: str, sink_table: str) -> DataFram
     return read_sink_tables(spark, root).where(F.col("sink_table") == sink_table)
 
 
-def write_quarantine(rejects: DataFrame, root: str) -> None:
-    """Write rejected messages ``(seq, reason, value)``, replacing earlier output."""
-    rejects.select("seq", "reason", "value").write.mode("overwrite").parquet(root)
-
-
-def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(root)
-
-
 def mark_complete(spark: SparkSession, root: str) -> None:
     """Write the completion marker of a store through the Hadoop file system."""
     jvm = spark.sparkContext._jvm

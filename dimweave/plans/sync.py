@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -220,6 +219,49 @@ def table_resets(catalog: DataFrame) -> DataFrame:
     return catalog.where(F.col("reset_seq").isNotNull()).select("sink_table", "reset_seq")
 
 
+STAGED_SCHEMA = (
+    "seq bigint, sink_table string, row_key string, family string, is_delete boolean, "
+    "column string, value string, reason string, kind string"
+)
+
+
+def staged_rows(classified: DataFrame) -> DataFrame:
+    """One pass of the classified log as rows to store before folding.
+
+    ``kind='cell'`` rows are per-message cells and delete markers (see
+    ``explode_keyed``); ``kind='reject'`` rows carry the seq, the reason and
+    the message text in ``value``.
+    """
+    keep = classified.where(F.col("outcome").isin(*REJECT_REASONS, "delete", "upsert"))
+    is_reject = F.col("outcome").isin(REJECT_REASONS)
+    is_delete = F.col("outcome") == "delete"
+    entries = F.when(F.col("outcome") == "upsert", F.col("pruned"))
+    rows = keep.select(
+        "seq",
+        "sink_table",
+        "row_key",
+        first_family(F.col("sink_family")).alias("family"),
+        is_delete.alias("is_delete"),
+        F.when(is_reject, F.col("value")).alias("_text"),
+        F.when(is_reject, F.col("outcome")).alias("reason"),
+        F.explode_outer(entries).alias("column", "_value"),
+    )
+    rows = rows.where(
+        F.col("reason").isNotNull() | F.col("is_delete") | (F.col("column").isNotNull() & F.col("_value").isNotNull())
+    )
+    return rows.select(
+        "seq",
+        F.when(F.col("reason").isNull(), F.col("sink_table")).alias("sink_table"),
+        F.when(F.col("reason").isNull(), F.col("row_key")).alias("row_key"),
+        F.when(F.col("reason").isNull(), F.col("family")).alias("family"),
+        "is_delete",
+        "column",
+        F.coalesce(F.col("_text"), F.col("_value")).alias("value"),
+        "reason",
+        F.when(F.col("reason").isNotNull(), F.lit("reject")).otherwise(F.lit("cell")).alias("kind"),
+    )
+
+
 @dataclass(frozen=True)
 class SyncStore:
     """Locations written by a sync run."""
@@ -230,15 +272,24 @@ class SyncStore:
     def tables(self) -> str:
         return f"{self.root}/tables"
 
+    @property
+    def staged(self) -> str:
+        return f"{self.root}/staged"
+
     @property
     def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
+        return f"{self.root}/staged/kind=reject"
 
     @property
     def catalog(self) -> str:
         return f"{self.root}/catalog"
 
 
+def read_staged(spark: SparkSession, store: SyncStore, kind: str) -> DataFrame:
+    frame = spark.read.schema(STAGED_SCHEMA).parquet(store.staged)
+    return frame.where(F.col("kind") == kind)
+
+
 def run_sync(
     spark: SparkSession,
     changes: DataFrame,
@@ -250,37 +301,32 @@ def run_sync(
     skip_empty: bool = True,
     manage_tables: bool = False,
 ) -> SyncStore:
-    """Run the sync as a job: write the quarantine and every sink table.
+    """Run the sync as a job: stage the log once, then fold it into sink tables.
 
-    The classified log is persisted once so the quarantine and the tables
-    come from one parse; lost blocks are recomputed from the source.
+    The first write parses every message once and stores its cells, delete
+    markers and rejects under ``staged`` (partitioned by kind); the reject
+    partition is the quarantine.  The fold then reads only the staged cells,
+    so a lost executor costs a re-read of stored files, not a re-parse.
     """
     store = SyncStore(store_root)
     classified = classify(changes, rule_versions(dim_rules, rule_changes), database)
-    slim = classified.where(F.col("outcome").isin(*REJECT_REASONS, "delete", "upsert")).select(
-        "seq",
-        F.when(F.col("outcome").isin(REJECT_REASONS), F.col("value")).alias("value"),
-        "outcome",
-        "op",
-        "sink_table",
-        "sink_family",
-        "row_key",
-        "pruned",
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sinks.write_quarantine(rejects(slim), store.quarantine)
-        resets = None
-        if manage_tables and rule_changes is not None:
-            actions = rule_ops.table_lifecycle(dim_rules, rule_changes)
-            sinks.write_catalog(sinks.table_catalog(actions, rule_ops.SINK_NAME_PATTERN), store.catalog)
-            resets = table_resets(sinks.read_catalog(spark, store.catalog))
-        sinks.write_sink_tables(fold_keyed(keyed_rows(slim), skip_empty, resets), store.tables)
-        sinks.mark_complete(spark, store.root)
-    finally:
-        slim.unpersist()
+    staged_rows(classified).write.mode("overwrite").partitionBy("kind").parquet(store.staged)
+    resets = None
+    if manage_tables and rule_changes is not None:
+        actions = rule_ops.table_lifecycle(dim_rules, rule_changes)
+        sinks.write_catalog(sinks.table_catalog(actions, rule_ops.SINK_NAME_PATTERN), store.catalog)
+        resets = table_resets(sinks.read_catalog(spark, store.catalog))
+    cells = read_staged(spark, store, "cell").drop("reason", "kind")
+    sinks.write_sink_tables(fold_exploded(cells, skip_empty, resets), store.tables)
+    sinks.mark_complete(spark, store.root)
     return store
 
 
+def read_quarantine(spark: SparkSession, store: SyncStore) -> DataFrame:
+    """The quarantine of a sync run: ``(seq, reason, value)``."""
+    return read_staged(spark, store, "reject").select("seq", "reason", "value")
+
+
 def sync_audit(classified: DataFrame) -> DataFrame:
     """Messages per outcome; every outcome is present, possibly with 0."""
     spark = classified.sparkSession

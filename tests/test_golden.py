@@ -115,7 +115,7 @@ def test_sync_job_writes_tables_and_quarantine(spark, tmp_path):
     sync.run_sync(spark, changes, rules_frame(spark), None, root)
     again = sorted(tuple(r) for r in sinks.read_sink_tables(spark, store.tables).collect())
     assert first == again
-    q = sorted((r["seq"], r["reason"]) for r in sinks.read_quarantine(spark, store.quarantine).collect())
+    q = sorted((r["seq"], r["reason"]) for r in sync.read_quarantine(spark, store).collect())
     assert q == [(14, "missing_key"), (19, "malformed")]
 
 
