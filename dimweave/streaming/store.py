@@ -51,14 +51,24 @@ class BatchCommits:
     def __init__(self, root: str):
         self.root = os.path.join(root, "commits")
 
-    def commit(self, spark: SparkSession, batch_id: int) -> None:
-        write_partition(spark.range(1).select(F.lit(True).alias("done")), self.root, batch_id)
+    def commit(self, spark: SparkSession, batch_id: int, max_seq: int | None = None) -> None:
+        """Mark ``batch_id`` done; ``max_seq`` is the highest change seq it stored."""
+        row = spark.range(1).select(F.lit(True).alias("done"), F.lit(max_seq).cast("bigint").alias("max_seq"))
+        write_partition(row, self.root, batch_id)
+
+    def batches_after(self, spark: SparkSession, seq: int, before: int) -> list[int]:
+        """Committed batches before ``before`` that stored a change above ``seq``."""
+        if not path_exists(spark, self.root):
+            return []
+        frame = spark.read.schema("done boolean, max_seq bigint, batch_id bigint").parquet(self.root)
+        hits = frame.where((F.col("batch_id") < F.lit(before)) & (F.col("max_seq") > F.lit(seq)))
+        return [r["batch_id"] for r in hits.select("batch_id").collect()]
 
     def last(self, spark: SparkSession) -> int | None:
         """Highest committed batch id; batches run in order, so all below it are done."""
         if not path_exists(spark, self.root):
             return None
-        frame = spark.read.schema("done boolean, batch_id bigint").parquet(self.root)
+        frame = spark.read.schema("done boolean, max_seq bigint, batch_id bigint").parquet(self.root)
         return frame.agg(F.max("batch_id").alias("m")).first()["m"]
 
     def visible(self, spark: SparkSession, frame: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ one checkpoint pins the offsets of both.  Each micro-batch:
    be routed again if an earlier rule arrives later;
 3. finds the seq spans whose governing rule changed because of rule
    messages new in this batch, records them as voids, and routes the stored
-   changes in those spans again;
+   changes in those spans again, reading only batches whose stored seq
+   range reaches the span (each commit row records its batch's highest seq);
 4. writes per-message cells and rejects, then a commit row.
 
 Routing depends only on seq, so the result does not depend on how the two
@@ -104,17 +105,26 @@ class StreamingSync:
         st.write_partition(parsed.where(F.col("valid")), s.changes, batch_id)
 
         spans = self._changed_spans(rule_msgs, prior_log, full_log).persist()
+        # Spans are rule metadata: one row per rule message new in this batch.
+        bounds = spans.agg(F.min("lo").alias("lo"), F.collect_set("source_table").alias("tables")).first()
         to_route = parsed
-        if spans.count() > 0:
+        if bounds["lo"] is not None:
             st.write_partition(spans, s.voids, batch_id)
-            stored = st.read_before(spark, s.changes, PARSED_SCHEMA, batch_id).drop("batch_id")
-            in_span = (
-                (F.col("table") == F.col("source_table"))
-                & (F.col("seq") > F.col("lo"))
-                & (F.col("hi").isNull() | (F.col("seq") < F.col("hi")))
-            )
-            again = stored.join(F.broadcast(spans), in_span, "left_semi")
-            to_route = parsed.unionByName(again)
+            batches = s.commits.batches_after(spark, bounds["lo"], batch_id)
+            if batches:
+                stored = (
+                    st.read_table(spark, s.changes, PARSED_SCHEMA)
+                    .where(F.col("batch_id").isin(batches))
+                    .where((F.col("seq") > F.lit(bounds["lo"])) & F.col("table").isin(bounds["tables"]))
+                    .drop("batch_id")
+                )
+                in_span = (
+                    (F.col("table") == F.col("source_table"))
+                    & (F.col("seq") > F.col("lo"))
+                    & (F.col("hi").isNull() | (F.col("seq") < F.col("hi")))
+                )
+                again = stored.join(F.broadcast(spans), in_span, "left_semi")
+                to_route = parsed.unionByName(again)
 
         classified = sync.route_parsed(to_route, versions).persist(StorageLevel.MEMORY_AND_DISK)
         st.write_partition(
@@ -130,7 +140,8 @@ class StreamingSync:
         )
         cells = self._cell_rows(keyed)
         st.write_partition(cells, s.cells, batch_id)
-        s.commits.commit(spark, batch_id)
+        stored_max = parsed.where(F.col("valid")).agg(F.max("seq").alias("m")).first()["m"]
+        s.commits.commit(spark, batch_id, stored_max)
         for frame in (classified, spans, parsed, batch):
             frame.unpersist()
 
