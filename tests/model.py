@@ -46,6 +46,8 @@ def replay(
     tables: dict[str, dict[str, dict[str, tuple]]] = {}
     rejects = []
     outcomes = []
+    routed = []
+    unrouted = []
     seen_rule_seqs = set()
     for seq, kind, row in events:
         if upto is not None and seq > upto:
@@ -83,6 +85,7 @@ def replay(
         rule = rules.get(table)
         if rule is None:
             outcomes.append("unrouted")
+            unrouted.append((seq, table))
             continue
         version = (table, versions.get(table))
         used = usage.setdefault(version, [0, 0])
@@ -90,6 +93,7 @@ def replay(
         listed = [c for c in (rule["sink_columns"] or "").split(",") if c != ""]
         pruned = {k: v for k, v in data.items() if k in listed}
         key = pruned.get(rule["sink_row_key"]) if rule["sink_row_key"] is not None else None
+        routed.append((seq, typ, rule["sink_table"], tuple(sorted(pruned.items())), key))
         if key is None or key == "":
             outcomes.append("missing_key")
             used[1] += 1
@@ -114,6 +118,8 @@ def replay(
         for col, (val, s, fam) in cols.items()
     }
     replay.usage = usage
+    replay.routed = routed
+    replay.unrouted = unrouted
     return cells, rejects, outcomes
 
 
