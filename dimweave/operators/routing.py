@@ -1,6 +1,7 @@
 """Routing changes to rules, pruning payloads, keying rows and unpivoting cells.
 
-The routing join pairs every change with at most one rule version.  Rule
+The routing join pairs every change with at most one rule version: the one
+whose seq interval holds the change's seq.  Rule
 data is small and bounded by the number of rule edits, so it is broadcast;
 the size is checked first and a plain join (which adaptive execution can
 split when one table is hot) is used beyond the limit.  Changes are never
@@ -25,42 +26,26 @@ def rule_side(rules: DataFrame, limit: int = BROADCAST_RULE_LIMIT) -> DataFrame:
     return F.broadcast(rules) if rules.count() <= limit else rules
 
 
-def _in_force(seq: Column) -> Column:
+def in_force(seq: Column) -> Column:
+    """The rule version's interval holds ``seq``: ``valid_from < seq < valid_to``."""
     return (F.col("valid_from").isNull() | (F.col("valid_from") < seq)) & (
         F.col("valid_to").isNull() | (seq < F.col("valid_to"))
     )
 
 
-def attach_rule_as_of(valid: DataFrame, versions: DataFrame, how: str = "inner") -> DataFrame:
-    """Join each change to the rule version in force at its seq.
+def attach_rule(parsed: DataFrame, versions: DataFrame) -> DataFrame:
+    """Left-join each parsed change to the rule version in force at its seq.
 
-    ``versions`` is ``rule_intervals`` output.  With ``how='left'`` changes
-    without a rule are kept with null rule fields.
+    Only rows flagged ``valid`` can match; at most one version does, since a
+    table's intervals do not overlap.  The rule side is broadcast after a size
+    check, so changes are never shuffled by table name.
     """
-    rules = rule_side(versions)
-    cond = (F.col("table") == F.col("source_table")) & _in_force(F.col("seq"))
-    return valid.join(rules, cond, how)
-
-
-def attach_rule_static(valid: DataFrame, snapshot: DataFrame, how: str = "inner") -> DataFrame:
-    """Join each change to the start-up rule of its table (exact name)."""
-    rules = rule_side(snapshot)
-    return valid.join(rules, F.col("table") == F.col("source_table"), how)
-
-
-def routed(joined: DataFrame) -> DataFrame:
-    """Routed rows as ``(seq, op, data, <rule fields>)``."""
-    return joined.select("seq", F.col("type").alias("op"), "data", *RULE_FIELDS)
-
-
-def route_changes(valid: DataFrame, snapshot: DataFrame) -> DataFrame:
-    """Valid changes with the start-up rule of their table; others drop out."""
-    return routed(attach_rule_static(valid, snapshot))
-
-
-def route_as_of(valid: DataFrame, versions: DataFrame) -> DataFrame:
-    """Valid changes with the rule version in force when they arrived."""
-    return routed(attach_rule_as_of(valid, versions))
+    cond = (
+        F.col("valid")
+        & (F.col("table") == F.col("source_table"))
+        & in_force(F.col("seq"))
+    )
+    return parsed.join(rule_side(versions), cond, "left")
 
 
 def listed_columns(sink_columns: Column) -> Column:
@@ -68,18 +53,10 @@ def listed_columns(sink_columns: Column) -> Column:
     return F.filter(F.split(sink_columns, ","), lambda x: x != "")
 
 
-def prune_data(frame: DataFrame) -> DataFrame:
-    """Replace ``data`` with only the entries its rule's ``sink_columns`` lists."""
-    with_cols = frame.withColumn("_cols", listed_columns(F.col("sink_columns")))
-    pruned = F.map_filter("data", lambda k, v: F.array_contains(F.col("_cols"), k))
-    return with_cols.withColumn("data", pruned).drop("_cols")
-
-
-def prune_columns(routed_rows: DataFrame) -> DataFrame:
-    """Routed rows with payloads reduced to their rule's listed columns."""
-    return prune_data(routed_rows).select(
-        "seq", "op", "sink_table", "sink_family", "sink_row_key", "data"
-    )
+def prune(data: Column, sink_columns: Column) -> Column:
+    """Payload entries whose key is exactly a listed column."""
+    cols = listed_columns(sink_columns)
+    return F.map_filter(data, lambda k, v: F.array_contains(cols, k))
 
 
 def row_key(data: Column, key_column: Column) -> Column:
@@ -91,17 +68,6 @@ def has_key(key: Column) -> Column:
     return key.isNotNull() & (key != "")
 
 
-def with_row_keys(pruned: DataFrame) -> DataFrame:
-    """Add ``row_key`` (possibly missing) to pruned rows."""
-    return pruned.withColumn("row_key", row_key(F.col("data"), F.col("sink_row_key")))
-
-
-def row_keys(pruned: DataFrame) -> DataFrame:
-    """Keyed changes ``(seq, op, sink_table, row_key)``; rows without a key drop out."""
-    keyed = with_row_keys(pruned)
-    return keyed.where(has_key(F.col("row_key"))).select("seq", "op", "sink_table", "row_key")
-
-
 def first_family(sink_family: Column) -> Column:
     """The column family written to: the first comma item of the rule's families."""
     return F.element_at(F.split(sink_family, ","), 1)

@@ -15,18 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimweave.operators import cells as cell_ops
 from dimweave.operators import rules as rule_ops
 from dimweave.operators import sinks
 from dimweave.operators.changes import DEFAULT_DATABASE, decoded_text, is_valid_change, with_parsed
-from dimweave.operators.routing import (
-    ROUTED_COLUMNS,
-    first_family,
-    has_key,
-    listed_columns,
-    row_key,
-    rule_side,
-)
+from dimweave.operators.routing import ROUTED_COLUMNS, attach_rule, first_family, has_key, prune, row_key
 from dimweave.operators.rules import RULE_FIELDS
 
 # Outcomes of a message, in the order they are decided.
@@ -69,22 +61,10 @@ def route_parsed(parsed: DataFrame, versions: DataFrame) -> DataFrame:
     """Attach the rule in force, prune, key and label parsed rows with an outcome.
 
     ``parsed`` is ``parse_log`` output; ``versions`` has rule fields with
-    ``valid_from``/``valid_to``.  The rule side is broadcast after a size
-    check, so changes are never shuffled by table.
+    ``valid_from``/``valid_to``.
     """
-    rules = rule_side(versions)
-    cond = (
-        F.col("valid")
-        & (F.col("table") == F.col("source_table"))
-        & (F.col("valid_from").isNull() | (F.col("valid_from") < F.col("seq")))
-        & (F.col("valid_to").isNull() | (F.col("seq") < F.col("valid_to")))
-    )
-    joined = parsed.join(rules, cond, "left")
-    cols = listed_columns(F.col("sink_columns"))
-    pruned = F.when(
-        F.col("source_table").isNotNull(),
-        F.map_filter("data", lambda k, v: F.array_contains(cols, k)),
-    )
+    joined = attach_rule(parsed, versions)
+    pruned = F.when(F.col("source_table").isNotNull(), prune(F.col("data"), F.col("sink_columns")))
     joined = joined.withColumn("pruned", pruned)
     joined = joined.withColumn("row_key", row_key(F.col("pruned"), F.col("sink_row_key")))
     outcome = (
@@ -143,14 +123,16 @@ def keyed_rows(classified: DataFrame) -> DataFrame:
     )
 
 
-def explode_keyed(keyed: DataFrame) -> DataFrame:
+def explode_keyed(keyed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per cell of each keyed upsert and one marker row per delete.
 
-    Columns: sink_table, row_key, family, seq, is_delete, column, value.
-    A delete's marker has a null column; null payload values form no cell.
+    Columns: the ``carry`` columns, then sink_table, row_key, family, seq,
+    is_delete, column, value.  A delete's marker has a null column; null
+    payload values form no cell.
     """
     is_delete = F.col("op") == "delete"
     rows = keyed.select(
+        *carry,
         "sink_table",
         "row_key",
         first_family(F.col("sink_family")).alias("family"),

@@ -138,27 +138,13 @@ class StreamingSync:
             "seq", "op", "source_table", "sink_table", "sink_family", "row_key",
             F.col("pruned").alias("data"),
         )
-        cells = self._cell_rows(keyed)
+        cells = sync.explode_keyed(keyed, carry=("source_table",))
         st.write_partition(cells, s.cells, batch_id)
         stored_max = parsed.where(F.col("valid")).agg(F.max("seq").alias("m")).first()["m"]
         s.commits.commit(spark, batch_id, stored_max)
         for frame in (classified, spans, parsed, batch):
             frame.unpersist()
 
-    @staticmethod
-    def _cell_rows(keyed: DataFrame) -> DataFrame:
-        is_delete = F.col("op") == "delete"
-        rows = keyed.select(
-            "source_table",
-            "sink_table",
-            "row_key",
-            F.element_at(F.split("sink_family", ","), 1).alias("family"),
-            "seq",
-            is_delete.alias("is_delete"),
-            F.explode_outer(F.when(~is_delete, F.col("data"))).alias("column", "value"),
-        )
-        return rows.where(F.col("is_delete") | (F.col("column").isNotNull() & F.col("value").isNotNull()))
-
     @staticmethod
     def _changed_spans(rule_msgs: DataFrame, prior_log: DataFrame, full_log: DataFrame) -> DataFrame:
         """Seq spans ``(source_table, lo, hi)`` now governed by a new rule message.

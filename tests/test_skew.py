@@ -3,13 +3,11 @@
 import collections
 
 import pytest
-from pyspark.sql import functions as F
 
 from dimweave.operators import skew
 from dimweave.plans import queries, sync
 from dimweave.sources.tables import read_changes, read_rule_changes, read_rules, read_table
 
-from tests.model import load
 from tests.sqlcheck import bag, duck_rows
 
 ORDER_LINE = ["userid", "order_no", "product_no", "color_no", "sale_amount", "ts"]
