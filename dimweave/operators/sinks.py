@@ -32,16 +32,32 @@ CELL_SCHEMA = T.StructType(
 COMPLETE_MARKER = "_COMPLETE"
 
 
-def write_sink_tables(cells: DataFrame, root: str) -> None:
+def table_markers(tables: DataFrame) -> DataFrame:
+    """One marker row (null row key) per sink table named in ``tables``.
+
+    A marker gives a table with no cells a partition of its own, so an empty
+    table exists and an overwrite that empties a table replaces its files.
+    """
+    return tables.select("sink_table").distinct().select(
+        "sink_table",
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in CELL_SCHEMA.fields if f.name != "sink_table"],
+    )
+
+
+def write_sink_tables(cells: DataFrame, root: str, tables: DataFrame | None = None) -> None:
     """Write cells so each sink table is its own partition directory.
 
     The fold's output is already hash-partitioned by (sink_table, row_key),
     so no shuffle is added here: each task writes its share of each table,
-    sorted by key.  Only the partitions present in ``cells`` are replaced.
+    sorted by key.  Only the partitions present in ``cells`` are replaced,
+    plus those of the tables listed in ``tables`` (``sink_table`` column),
+    which are replaced even when they end up empty.
     """
+    rows = cells.select(*CELL_COLUMNS)
+    if tables is not None:
+        rows = rows.unionByName(table_markers(tables))
     (
-        cells.select(*CELL_COLUMNS)
-        .sortWithinPartitions("sink_table", "row_key", "column")
+        rows.sortWithinPartitions("sink_table", "row_key", "column")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("sink_table")
@@ -50,8 +66,14 @@ def write_sink_tables(cells: DataFrame, root: str) -> None:
 
 
 def read_sink_tables(spark: SparkSession, root: str) -> DataFrame:
-    """All stored sink tables read back together as cells."""
-    return spark.read.schema(CELL_SCHEMA).parquet(root).select(*CELL_COLUMNS)
+    """All stored sink tables read back together as cells (markers left out)."""
+    frame = spark.read.schema(CELL_SCHEMA).parquet(root)
+    return frame.where(F.col("row_key").isNotNull()).select(*CELL_COLUMNS)
+
+
+def stored_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Names of the stored sink tables, empty ones included."""
+    return spark.read.schema(CELL_SCHEMA).parquet(root).select("sink_table").distinct()
 
 
 def read_sink_table(spark: SparkSession, root: str, sink_table: str) -> DataFrame:

@@ -69,7 +69,8 @@ def merge_into(
     Stored cells of the touched keys are folded with the later cells and
     deletes; untouched keys keep their stored cells and seq.  The merged
     tables are staged first, then swapped in by partition overwrite, so no
-    job reads and overwrites the same files.  Returns the touched tables.
+    job reads and overwrites the same files; a touched table left with no
+    cells is replaced by an empty one.  Returns the touched tables.
     """
     later = sync.explode_keyed(later_keyed).persist()
     touched_tables = [r["sink_table"] for r in later.select("sink_table").distinct().collect()]
@@ -83,8 +84,10 @@ def merge_into(
         as_cell_rows(stored.join(touched_keys, ["sink_table", "row_key"], "left_semi")).unionByName(later),
         skip_empty,
     )
-    sinks.write_sink_tables(kept.unionByName(refolded), staging)
-    sinks.write_sink_tables(sinks.read_sink_tables(spark, staging), tables_root)
+    touched = later.select("sink_table").distinct()
+    sinks.write_sink_tables(kept.unionByName(refolded), staging, touched)
+    staged = spark.read.schema(sinks.CELL_SCHEMA).parquet(staging)
+    sinks.write_sink_tables(staged.where(F.col("row_key").isNotNull()), tables_root, staged)
     later.unpersist()
     return touched_tables
 

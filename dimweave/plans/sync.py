@@ -287,19 +287,22 @@ def run_sync(
 
     The first write parses every message once and stores its cells, delete
     markers and rejects under ``staged`` (partitioned by kind); the reject
-    partition is the quarantine.  The fold then reads only the staged cells,
+    partition is the quarantine.  With ``manage_tables`` the table catalog is
+    written too, and every live sink table exists, empty or not.  The fold then reads only the staged cells,
     so a lost executor costs a re-read of stored files, not a re-parse.
     """
     store = SyncStore(store_root)
     classified = classify(changes, rule_versions(dim_rules, rule_changes), database)
     staged_rows(classified).write.mode("overwrite").partitionBy("kind").parquet(store.staged)
-    resets = None
+    resets = live = None
     if manage_tables and rule_changes is not None:
         actions = rule_ops.table_lifecycle(dim_rules, rule_changes)
         sinks.write_catalog(sinks.table_catalog(actions, rule_ops.SINK_NAME_PATTERN), store.catalog)
-        resets = table_resets(sinks.read_catalog(spark, store.catalog))
+        catalog = sinks.read_catalog(spark, store.catalog)
+        resets = table_resets(catalog)
+        live = catalog.where(F.col("live"))
     cells = read_staged(spark, store, "cell").drop("reason", "kind")
-    sinks.write_sink_tables(fold_exploded(cells, skip_empty, resets), store.tables)
+    sinks.write_sink_tables(fold_exploded(cells, skip_empty, resets), store.tables, live)
     sinks.mark_complete(spark, store.root)
     return store
 
