@@ -87,6 +87,30 @@ def delete_rows(keyed: DataFrame) -> DataFrame:
     )
 
 
+def changes_since(current: DataFrame, deleted: DataFrame, after_seq: int) -> DataFrame:
+    """Change feed of the dimension tables after a log position.
+
+    ``current``: current cells; ``deleted``: ``delete_rows`` output.  A row
+    whose last delete is after ``after_seq`` gets a ``delete`` entry at that
+    seq; every current cell written after ``after_seq`` is an ``upsert``.
+    Applying the entries in seq order to the tables as they stood at
+    ``after_seq`` gives the current tables.
+    """
+    upserts = current.where(F.col("seq") > F.lit(after_seq)).select(
+        "sink_table", "row_key", F.lit("upsert").alias("change"), "family", "column", "value", "seq"
+    )
+    deletes = deleted.where(F.col("last_delete_seq") > F.lit(after_seq)).select(
+        "sink_table",
+        "row_key",
+        F.lit("delete").alias("change"),
+        F.lit(None).cast("string").alias("family"),
+        F.lit(None).cast("string").alias("column"),
+        F.lit(None).cast("string").alias("value"),
+        F.col("last_delete_seq").alias("seq"),
+    )
+    return upserts.unionByName(deletes)
+
+
 def dimension_rows(current: DataFrame) -> DataFrame:
     """One row per stored (sink_table, row_key) with its cells as a map."""
     return current.groupBy(*ROW_KEY).agg(

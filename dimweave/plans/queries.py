@@ -242,6 +242,20 @@ def dimension_as_of(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def dimension_changes_since(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed in the dimension tables after the midpoint of the log.
+
+    One classified pass feeds both the fold and the row deletes.
+    """
+    changes, rules, rule_changes = _inputs(spark, folder)
+    at = midpoint_seq(changes)
+    classified = sync.classify(changes, rule_ops.rule_intervals(rules, rule_changes))
+    keyed = sync.keyed_rows(classified)
+    current = sync.fold_keyed(keyed)
+    deleted = cell_ops.delete_rows(keyed.select("seq", "op", "sink_table", "row_key"))
+    return cell_ops.changes_since(current, deleted, at)
+
+
 def dimension_table_stats(spark: SparkSession, folder: str) -> DataFrame:
     return cell_ops.dimension_table_stats(_current(spark, folder))
 
