@@ -82,3 +82,56 @@ def test_salted_count_equals_plain(spark, keys, buckets):
     salted = {tuple(r) for r in skew.salted_count(frame, ["region"], ["id"], buckets).collect()}
     assert plain == salted
     assert sum(c for _, c in salted) == len(keys)
+
+
+def _rule_msg(op, columns, sink="dim_item"):
+    rule = {"source_table": "item", "sink_table": sink, "sink_family": "info", "sink_columns": columns, "sink_row_key": "id"}
+    return {"op": op, "before": rule if op in ("u", "d") else None, "after": None if op == "d" else rule}
+
+
+rule_events = st.lists(
+    st.tuples(
+        st.sampled_from(["c", "u", "d", "r"]),
+        st.sampled_from(["id,a", "id,b", "id,a,b", "a,b", "id"]),
+        st.sampled_from(["dim_item", "dim_item_v2"]),
+    ),
+    min_size=1,
+    max_size=4,
+)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(draws=events, rules_drawn=rule_events, data=st.data())
+def test_stream_with_random_rules_and_splits(spark, tmp_path_factory, draws, rules_drawn, data):
+    from dimweave.streaming import topics
+    from dimweave.streaming.sync_stream import StreamingSync
+
+    seqs = data.draw(st.permutations(list(range(10, 10 + len(draws) + len(rules_drawn)))))
+    change_seqs, rule_seqs = seqs[: len(draws)], seqs[len(draws):]
+    rows, _ = _log(spark, draws, change_seqs)
+    rule_rows = [
+        {"seq": s, "value": json.dumps(_rule_msg(op, cols, sink))} for s, (op, cols, sink) in zip(rule_seqs, rules_drawn)
+    ]
+    rule_rows.append(dict(rule_rows[0]))
+    rule_rows.append({"seq": 1000, "value": None})
+    want, want_rejects, _ = replay(rows, [RULE], rule_rows)
+
+    root = str(tmp_path_factory.mktemp("stream"))
+    chunks = data.draw(st.integers(min_value=1, max_value=4))
+    order = data.draw(st.permutations(list(range(chunks))))
+    change_frame = spark.createDataFrame([(r["seq"], None, r["value"]) for r in rows], topics.CHANGE_SCHEMA)
+    rule_frame = spark.createDataFrame([(r["seq"], r["value"]) for r in rule_rows], topics.RULE_LOG_SCHEMA)
+    for frame, name in ((change_frame, "changes"), (rule_frame, "rules")):
+        tagged = frame.withColumn("_c", F.pmod(F.xxhash64("seq"), F.lit(chunks)))
+        for c in order:
+            tagged.where(F.col("_c") == c).drop("_c").coalesce(1).write.mode("append").parquet(f"{root}/{name}")
+    rules = spark.createDataFrame([tuple(RULE.values())], RULE_SCHEMA)
+    job = StreamingSync(rules, f"{root}/store")
+    job.start(
+        topics.file_topic(spark, f"{root}/changes", topics.CHANGE_SCHEMA, max_files_per_trigger=1),
+        topics.file_topic(spark, f"{root}/rules", topics.RULE_LOG_SCHEMA, max_files_per_trigger=1),
+        f"{root}/checkpoint",
+    ).awaitTermination()
+    assert _cells(job.current_cells(spark)) == want
+    got_rejects = sorted((r["seq"], r["reason"]) for r in job.quarantine(spark).collect())
+    assert got_rejects == sorted((s, reason) for s, reason, _ in want_rejects)
