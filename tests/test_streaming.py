@@ -145,3 +145,28 @@ def test_running_count(spark, data_root, tmp_path):
     job.start(stream, f"{work}/checkpoint").awaitTermination()
     got = _bag(job.result(spark, "region string, cnt bigint"), ["region", "cnt"])
     assert got == _bag(count_by_key(orders, ["region"]), ["region", "cnt"])
+
+
+def test_compaction_is_stable_and_mergeable(spark, data_root, tmp_path):
+    from dimweave.operators import sinks
+
+    folder = f"{data_root}/odd"
+    work = str(tmp_path)
+    changes, rule_changes, rules = read_changes(spark, folder), read_rule_changes(spark, folder), read_rules(spark, folder)
+    seqs = sorted(r["seq"] for r in changes.select("seq").collect())
+    cut = seqs[len(seqs) * 2 // 3]
+    early_changes, early_rules = changes.where(F.col("seq") <= cut), rule_changes.where(F.col("seq") <= cut)
+    early_changes.coalesce(1).write.parquet(f"{work}/changes")
+    early_rules.coalesce(1).write.parquet(f"{work}/rules")
+    job = StreamingSync(rules, f"{work}/store")
+    _start(spark, job, f"{work}/changes", f"{work}/rules", f"{work}/checkpoint")
+
+    first = maintenance.compact(spark, job.cell_log(spark), f"{work}/tables")
+    again = maintenance.compact(spark, maintenance.as_cell_rows(sinks.read_sink_tables(spark, first)), f"{work}/tables")
+    assert _bag(sinks.read_sink_tables(spark, first), CELLS) == _bag(sinks.read_sink_tables(spark, again), CELLS)
+
+    versions = rule_ops.rule_intervals(rules, rule_changes)
+    later = sync.keyed_rows(sync.classify(changes.where(F.col("seq") > cut), versions))
+    maintenance.merge_into(spark, again, later, f"{work}/staging")
+    want = sync.sync_cells(changes, rules, rule_changes)
+    assert _bag(sinks.read_sink_tables(spark, again), CELLS) == _bag(want, CELLS)
