@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dimweave.plans import maintenance
 from dimweave.session import new_work_dir
 from dimweave.sources.tables import read_changes, read_rules
-from dimweave.streaming import topics
+from dimweave.sources import topics
 from dimweave.streaming.rule_stream import RuleStateStream
 from dimweave.streaming.scans import RunningCount, read_sunk, sink_to_files
 from dimweave.streaming.sync_stream import StreamingSync

@@ -8,7 +8,7 @@ from dimweave.functions.json_text import parse_message_text
 from dimweave.operators.changes import ROW_CHANGE_TYPES
 from dimweave.plans import queries, stream_queries
 from dimweave.sources.tables import read_changes
-from dimweave.streaming import topics
+from dimweave.sources import topics
 from dimweave.streaming.scans import read_sunk, sink_to_files
 
 from tests.model import load, replay

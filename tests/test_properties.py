@@ -103,7 +103,7 @@ rule_events = st.lists(
 @settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(draws=events, rules_drawn=rule_events, data=st.data())
 def test_stream_with_random_rules_and_splits(spark, tmp_path_factory, draws, rules_drawn, data):
-    from dimweave.streaming import topics
+    from dimweave.sources import topics
     from dimweave.streaming.sync_stream import StreamingSync
 
     seqs = data.draw(st.permutations(list(range(10, 10 + len(draws) + len(rules_drawn)))))

@@ -18,7 +18,7 @@ from dimweave.operators.routing import to_cells
 from dimweave.operators.skew import count_by_key
 from dimweave.plans import maintenance, sync
 from dimweave.sources.tables import read_changes, read_rule_changes, read_rules, read_table
-from dimweave.streaming import topics
+from dimweave.sources import topics
 from dimweave.streaming.rule_stream import RuleStateStream
 from dimweave.streaming.scans import RunningCount
 from dimweave.streaming.sync_stream import StreamingSync
