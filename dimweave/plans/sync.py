@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 from dimweave.operators import rules as rule_ops
 from dimweave.operators import sinks
 from dimweave.operators.changes import DEFAULT_DATABASE, decoded_text, is_valid_change, with_parsed
-from dimweave.operators.routing import ROUTED_COLUMNS, attach_rule, first_family, has_key, prune, row_key
+from dimweave.operators.routing import (
+    ROUTED_COLUMNS,
+    attach_rule,
+    first_family,
+    has_key,
+    listed_columns,
+    prune,
+    row_key,
+)
 from dimweave.operators.rules import RULE_FIELDS
 
 # Outcomes of a message, in the order they are decided.
@@ -64,9 +72,15 @@ def route_parsed(parsed: DataFrame, versions: DataFrame) -> DataFrame:
     ``valid_from``/``valid_to``.
     """
     joined = attach_rule(parsed, versions)
+    # The key is read after pruning: it counts only when its column is listed.
+    # Testing the list directly keeps the (interpreted) map_filter out of the
+    # outcome, so filters on the outcome do not evaluate it a second time.
+    key_listed = F.array_contains(listed_columns(F.col("sink_columns")), F.col("sink_row_key"))
+    joined = joined.withColumn(
+        "row_key", F.when(key_listed, row_key(F.col("data"), F.col("sink_row_key")))
+    )
     pruned = F.when(F.col("source_table").isNotNull(), prune(F.col("data"), F.col("sink_columns")))
     joined = joined.withColumn("pruned", pruned)
-    joined = joined.withColumn("row_key", row_key(F.col("pruned"), F.col("sink_row_key")))
     outcome = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(~F.coalesce(F.col("ok"), F.lit(False)), F.lit("malformed"))
