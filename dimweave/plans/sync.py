@@ -221,18 +221,19 @@ STAGED_SCHEMA = (
 )
 
 
-def staged_rows(classified: DataFrame) -> DataFrame:
+def staged_rows(classified: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One pass of the classified log as rows to store before folding.
 
     ``kind='cell'`` rows are per-message cells and delete markers (see
     ``explode_keyed``); ``kind='reject'`` rows carry the seq, the reason and
-    the message text in ``value``.
+    the message text in ``value``.  ``carry`` columns are kept on every row.
     """
     keep = classified.where(F.col("outcome").isin(*REJECT_REASONS, "delete", "upsert"))
     is_reject = F.col("outcome").isin(REJECT_REASONS)
     is_delete = F.col("outcome") == "delete"
     entries = F.when(F.col("outcome") == "upsert", F.col("pruned"))
     rows = keep.select(
+        *carry,
         "seq",
         "sink_table",
         "row_key",
@@ -246,6 +247,7 @@ def staged_rows(classified: DataFrame) -> DataFrame:
         F.col("reason").isNotNull() | F.col("is_delete") | (F.col("column").isNotNull() & F.col("_value").isNotNull())
     )
     return rows.select(
+        *carry,
         "seq",
         F.when(F.col("reason").isNull(), F.col("sink_table")).alias("sink_table"),
         F.when(F.col("reason").isNull(), F.col("row_key")).alias("row_key"),

@@ -11,7 +11,9 @@ one checkpoint pins the offsets of both.  Each micro-batch:
    messages new in this batch, records them as voids, and routes the stored
    changes in those spans again, reading only batches whose stored seq
    range reaches the span (each commit row records its batch's highest seq);
-4. writes per-message cells and rejects, then a commit row.
+4. writes per-message cells, delete markers and rejects as one table
+   partitioned by kind, then a commit row holding the batch's highest
+   stored seq.
 
 Routing depends only on seq, so the result does not depend on how the two
 logs are split into batches or ordered within them.  Work per batch follows
@@ -25,7 +27,7 @@ from __future__ import annotations
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,11 +42,10 @@ PARSED_SCHEMA = (
     "data map<string,string>, old map<string,string>, valid boolean"
 )
 RULE_LOG_SCHEMA = "seq bigint, value string"
-CELL_LOG_SCHEMA = (
-    "source_table string, sink_table string, row_key string, family string, seq bigint, "
-    "is_delete boolean, column string, value string"
+LOG_SCHEMA = (
+    "source_table string, seq bigint, sink_table string, row_key string, family string, "
+    "is_delete boolean, column string, value string, reason string, kind string"
 )
-QUARANTINE_SCHEMA = "source_table string, seq bigint, reason string, value string"
 VOID_SCHEMA = "source_table string, lo bigint, hi bigint"
 
 
@@ -72,8 +73,7 @@ class StreamStore:
         self.root = root
         self.rule_log = os.path.join(root, "rule_log")
         self.changes = os.path.join(root, "changes")
-        self.cells = os.path.join(root, "cells")
-        self.quarantine = os.path.join(root, "quarantine")
+        self.log = os.path.join(root, "log")
         self.voids = os.path.join(root, "voids")
         self.commits = st.BatchCommits(root)
 
@@ -102,7 +102,9 @@ class StreamingSync:
 
         changes = batch.where(F.col("kind") == "change").select("seq", "value")
         parsed = sync.parse_log(changes, self.database).persist(StorageLevel.MEMORY_AND_DISK)
-        st.write_partition(parsed.where(F.col("valid")), s.changes, batch_id)
+        stored = Observation(f"stored-{batch_id}")
+        valid = parsed.where(F.col("valid")).observe(stored, F.max("seq").alias("max_seq"))
+        st.write_partition(valid, s.changes, batch_id)
 
         spans = self._changed_spans(rule_msgs, prior_log, full_log).persist()
         # Spans are rule metadata: one row per rule message new in this batch.
@@ -112,7 +114,7 @@ class StreamingSync:
             st.write_partition(spans, s.voids, batch_id)
             batches = s.commits.batches_after(spark, bounds["lo"], batch_id)
             if batches:
-                stored = (
+                earlier = (
                     st.read_table(spark, s.changes, PARSED_SCHEMA)
                     .where(F.col("batch_id").isin(batches))
                     .where((F.col("seq") > F.lit(bounds["lo"])) & F.col("table").isin(bounds["tables"]))
@@ -123,26 +125,20 @@ class StreamingSync:
                     & (F.col("seq") > F.col("lo"))
                     & (F.col("hi").isNull() | (F.col("seq") < F.col("hi")))
                 )
-                again = stored.join(F.broadcast(spans), in_span, "left_semi")
+                again = earlier.join(F.broadcast(spans), in_span, "left_semi")
                 to_route = parsed.unionByName(again)
 
-        classified = sync.route_parsed(to_route, versions).persist(StorageLevel.MEMORY_AND_DISK)
-        st.write_partition(
-            classified.where(F.col("outcome").isin(sync.REJECT_REASONS)).select(
-                "source_table", "seq", F.col("outcome").alias("reason"), "value"
-            ),
-            s.quarantine,
-            batch_id,
+        classified = sync.route_parsed(to_route, versions)
+        staged = sync.staged_rows(classified, carry=("source_table",))
+        (
+            staged.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id", "kind")
+            .parquet(s.log)
         )
-        keyed = classified.where(F.col("outcome").isin("delete", "upsert")).select(
-            "seq", "op", "source_table", "sink_table", "sink_family", "row_key",
-            F.col("pruned").alias("data"),
-        )
-        cells = sync.explode_keyed(keyed, carry=("source_table",))
-        st.write_partition(cells, s.cells, batch_id)
-        stored_max = parsed.where(F.col("valid")).agg(F.max("seq").alias("m")).first()["m"]
-        s.commits.commit(spark, batch_id, stored_max)
-        for frame in (classified, spans, parsed, batch):
+        s.commits.commit(spark, batch_id, stored.get.get("max_seq"))
+        for frame in (spans, parsed, batch):
             frame.unpersist()
 
     @staticmethod
@@ -204,7 +200,9 @@ class StreamingSync:
         return rows.join(F.broadcast(voids), voided, "left_anti")
 
     def cell_log(self, spark: SparkSession) -> DataFrame:
-        return self._live(spark, self.store.cells, CELL_LOG_SCHEMA)
+        """Per-message cells and delete markers of every committed batch."""
+        rows = self._live(spark, self.store.log, LOG_SCHEMA)
+        return rows.where(F.col("kind") == "cell").drop("reason", "kind")
 
     def current_cells(self, spark: SparkSession, skip_empty: bool = True) -> DataFrame:
         """Current dimension cells folded from every committed batch."""
@@ -228,4 +226,6 @@ class StreamingSync:
         return sync.routed_rows(sync.route_parsed(changes.drop("batch_id"), versions))
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
-        return self._live(spark, self.store.quarantine, QUARANTINE_SCHEMA).select("seq", "reason", "value")
+        """Rejected message rows ``(seq, reason, value)`` of every committed batch."""
+        rows = self._live(spark, self.store.log, LOG_SCHEMA).where(F.col("kind") == "reject")
+        return rows.select("seq", "reason", "value")
