@@ -1,9 +1,11 @@
 """Stored dimension tables and their table catalog.
 
 Every sink table is one partition directory ``sink_table=<name>`` under a
-store root, written in one pass for all tables.  Writes overwrite only the
-partitions they carry, so repeating a write with the same input leaves the
-same files, and one sink table reads alone by name.
+store root, written in one pass for all tables, and split further into
+``bucket=<n>`` directories by a hash of the row key.  Writes overwrite only
+the (table, bucket) partitions they carry, so repeating a write with the same
+input leaves the same files, a merge rewrites only the buckets its keys fall
+in, and one sink table reads alone by name.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 import os
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,20 +29,34 @@ CELL_SCHEMA = T.StructType(
         T.StructField("seq", T.LongType()),
     ]
 )
+STORED_SCHEMA = T.StructType(list(CELL_SCHEMA.fields) + [T.StructField("bucket", T.IntegerType())])
+
+# Key buckets per stored sink table: the unit a merge rewrites.
+KEY_BUCKETS = 16
+
+
+def key_bucket(row_key: Column, buckets: int = KEY_BUCKETS) -> Column:
+    """Bucket of a row key; every cell of a row lands in the same bucket."""
+    return F.pmod(F.xxhash64(row_key), F.lit(buckets)).cast("int")
+
 
 # Marker written last; readers trust a store only once it exists.
 COMPLETE_MARKER = "_COMPLETE"
 
 
 def table_markers(tables: DataFrame) -> DataFrame:
-    """One marker row (null row key) per sink table named in ``tables``.
+    """Marker rows (null row key) for the partitions named in ``tables``.
 
-    A marker gives a table with no cells a partition of its own, so an empty
-    table exists and an overwrite that empties a table replaces its files.
+    ``tables`` has ``sink_table`` and optionally ``bucket`` (bucket 0 when
+    absent).  A marker gives an empty table or bucket a partition of its own,
+    so an empty table exists and an overwrite that empties a bucket replaces
+    its files.
     """
-    return tables.select("sink_table").distinct().select(
+    bucket = F.col("bucket") if "bucket" in tables.columns else F.lit(0)
+    return tables.select("sink_table", bucket.cast("int").alias("bucket")).distinct().select(
         "sink_table",
         *[F.lit(None).cast(f.dataType).alias(f.name) for f in CELL_SCHEMA.fields if f.name != "sink_table"],
+        "bucket",
     )
 
 
@@ -49,31 +65,35 @@ def write_sink_tables(cells: DataFrame, root: str, tables: DataFrame | None = No
 
     The fold's output is already hash-partitioned by (sink_table, row_key),
     so no shuffle is added here: each task writes its share of each table,
-    sorted by key.  Only the partitions present in ``cells`` are replaced,
-    plus those of the tables listed in ``tables`` (``sink_table`` column),
-    which are replaced even when they end up empty.
+    sorted by key.  Only the (table, bucket) partitions present in ``cells``
+    are replaced, plus those named in ``tables``, which are replaced even
+    when they end up empty.
     """
-    rows = cells.select(*CELL_COLUMNS)
+    rows = cells.select(*CELL_COLUMNS, key_bucket(F.col("row_key")).alias("bucket"))
     if tables is not None:
         rows = rows.unionByName(table_markers(tables))
     (
-        rows.sortWithinPartitions("sink_table", "row_key", "column")
+        rows.sortWithinPartitions("sink_table", "bucket", "row_key", "column")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("sink_table")
+        .partitionBy("sink_table", "bucket")
         .parquet(root)
     )
 
 
+def read_stored(spark: SparkSession, root: str) -> DataFrame:
+    """Stored rows with their bucket, marker rows included."""
+    return spark.read.schema(STORED_SCHEMA).parquet(root)
+
+
 def read_sink_tables(spark: SparkSession, root: str) -> DataFrame:
     """All stored sink tables read back together as cells (markers left out)."""
-    frame = spark.read.schema(CELL_SCHEMA).parquet(root)
-    return frame.where(F.col("row_key").isNotNull()).select(*CELL_COLUMNS)
+    return read_stored(spark, root).where(F.col("row_key").isNotNull()).select(*CELL_COLUMNS)
 
 
 def stored_tables(spark: SparkSession, root: str) -> DataFrame:
     """Names of the stored sink tables, empty ones included."""
-    return spark.read.schema(CELL_SCHEMA).parquet(root).select("sink_table").distinct()
+    return read_stored(spark, root).select("sink_table").distinct()
 
 
 def read_sink_table(spark: SparkSession, root: str, sink_table: str) -> DataFrame:

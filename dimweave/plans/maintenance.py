@@ -63,33 +63,48 @@ def merge_into(
     staging: str,
     skip_empty: bool = True,
 ) -> list[str]:
-    """Merge keyed changes into stored sink tables, rewriting only touched tables.
+    """Merge keyed changes into stored sink tables, rewriting only touched buckets.
 
     ``later_keyed`` holds keyed changes logged after the store was written.
     Stored cells of the touched keys are folded with the later cells and
-    deletes; untouched keys keep their stored cells and seq.  The merged
-    tables are staged first, then swapped in by partition overwrite, so no
-    job reads and overwrites the same files; a touched table left with no
-    cells is replaced by an empty one.  Returns the touched tables.
+    deletes; other keys keep their stored cells and seq.  Only the (table,
+    key bucket) partitions the later keys fall in are read and rewritten:
+    they are staged first, then swapped in by partition overwrite, so no job
+    reads and overwrites the same files, and a bucket left with no cells is
+    replaced by an empty one.  Returns the touched tables.
     """
-    later = sync.explode_keyed(later_keyed).persist()
-    touched_tables = [r["sink_table"] for r in later.select("sink_table").distinct().collect()]
-    if not touched_tables:
+    later = sync.explode_keyed(later_keyed).withColumn("bucket", sinks.key_bucket(F.col("row_key"))).persist()
+    touched = later.select("sink_table", "bucket").distinct().persist()
+    # One row per touched (table, bucket): bounded by tables times buckets.
+    pairs = [(r["sink_table"], r["bucket"]) for r in touched.collect()]
+    if not pairs:
         later.unpersist()
+        touched.unpersist()
         return []
-    stored = sinks.read_sink_tables(spark, tables_root).where(F.col("sink_table").isin(touched_tables))
+    tables = sorted({t for t, _ in pairs})
+    stored = sinks.read_stored(spark, tables_root).where(
+        F.col("sink_table").isin(tables) & F.col("bucket").isin(sorted({b for _, b in pairs}))
+    )
+    stored = stored.join(F.broadcast(touched), ["sink_table", "bucket"], "left_semi")
+    stored = stored.where(F.col("row_key").isNotNull()).drop("bucket")
     touched_keys = later.select("sink_table", "row_key").distinct()
     kept = stored.join(touched_keys, ["sink_table", "row_key"], "left_anti")
     refolded = sync.fold_exploded(
-        as_cell_rows(stored.join(touched_keys, ["sink_table", "row_key"], "left_semi")).unionByName(later),
+        as_cell_rows(stored.join(touched_keys, ["sink_table", "row_key"], "left_semi")).unionByName(
+            later.drop("bucket")
+        ),
         skip_empty,
     )
-    touched = later.select("sink_table").distinct()
     sinks.write_sink_tables(kept.unionByName(refolded), staging, touched)
-    staged = spark.read.schema(sinks.CELL_SCHEMA).parquet(staging)
-    sinks.write_sink_tables(staged.where(F.col("row_key").isNotNull()), tables_root, staged)
+    staged = sinks.read_stored(spark, staging)
+    sinks.write_sink_tables(
+        staged.where(F.col("row_key").isNotNull()).drop("bucket"),
+        tables_root,
+        staged.select("sink_table", "bucket"),
+    )
     later.unpersist()
-    return touched_tables
+    touched.unpersist()
+    return tables
 
 
 def stream_store_compact(spark: SparkSession, cell_log: DataFrame, root: str) -> DataFrame:

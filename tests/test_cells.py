@@ -111,3 +111,20 @@ def test_key_change_orphans(spark):
     classified = sync.classify(changes, sync.static_versions(rules))
     got = {r["seq"]: tuple(r)[1:] for r in sync.key_change_orphans(classified, sync.fold_keyed(sync.keyed_rows(classified))).collect()}
     assert got == {2: ("dim_s", "7", "8", True), 4: ("dim_s", "4", "5", False)}
+
+
+def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    rows = [("t", str(k), "info", "a", f"v{k}", k) for k in range(40)]
+    root = str(tmp_path / "tables")
+    sinks.write_sink_tables(_cells(spark, rows), root)
+    before = {p.name: sorted(f.name for f in p.iterdir()) for p in (tmp_path / "tables" / "sink_table=t").iterdir()}
+    keyed = spark.createDataFrame(
+        [(100, "update", "t", "info", "3", {"a": "new"}), (101, "delete", "t", "info", "5", None)],
+        "seq bigint, op string, sink_table string, sink_family string, row_key string, data map<string,string>",
+    )
+    maintenance.merge_into(spark, root, keyed, str(tmp_path / "staging"))
+    after = {p.name: sorted(f.name for f in p.iterdir()) for p in (tmp_path / "tables" / "sink_table=t").iterdir()}
+    touched = {f"bucket={r['b']}" for r in spark.createDataFrame([("3",), ("5",)], "k string").select(sinks.key_bucket(F.col("k")).alias("b")).collect()}
+    assert {name for name in before if before[name] != after.get(name)} == touched
+    got = {(r["row_key"], r["value"]) for r in sinks.read_sink_tables(spark, root).collect()}
+    assert ("3", "new") in got and not any(k == "5" for k, _ in got) and len(got) == 39
