@@ -56,13 +56,12 @@ class BatchCommits:
         row = spark.range(1).select(F.lit(True).alias("done"), F.lit(max_seq).cast("bigint").alias("max_seq"))
         write_partition(row, self.root, batch_id)
 
-    def batches_after(self, spark: SparkSession, seq: int, before: int) -> list[int]:
+    def batches_after(self, spark: SparkSession, seq: int, before: int) -> DataFrame:
         """Committed batches before ``before`` that stored a change above ``seq``."""
-        if not path_exists(spark, self.root):
-            return []
         frame = spark.read.schema("done boolean, max_seq bigint, batch_id bigint").parquet(self.root)
-        hits = frame.where((F.col("batch_id") < F.lit(before)) & (F.col("max_seq") > F.lit(seq)))
-        return [r["batch_id"] for r in hits.select("batch_id").collect()]
+        return frame.where((F.col("batch_id") < F.lit(before)) & (F.col("max_seq") > F.lit(seq))).select(
+            "batch_id"
+        )
 
     def last(self, spark: SparkSession) -> int | None:
         """Highest committed batch id; batches run in order, so all below it are done."""

@@ -112,11 +112,13 @@ class StreamingSync:
         to_route = parsed
         if bounds["lo"] is not None:
             st.write_partition(spans, s.voids, batch_id)
-            batches = s.commits.batches_after(spark, bounds["lo"], batch_id)
-            if batches:
+            if batch_id > 0:
+                # Only batches whose highest stored seq reaches the spans are read;
+                # the semi-join on the partition column prunes the others.
+                batches = s.commits.batches_after(spark, bounds["lo"], batch_id)
                 earlier = (
                     st.read_table(spark, s.changes, PARSED_SCHEMA)
-                    .where(F.col("batch_id").isin(batches))
+                    .join(F.broadcast(batches), "batch_id", "left_semi")
                     .where((F.col("seq") > F.lit(bounds["lo"])) & F.col("table").isin(bounds["tables"]))
                     .drop("batch_id")
                 )
