@@ -105,10 +105,3 @@ def merge_into(
     later.unpersist()
     touched.unpersist()
     return tables
-
-
-def stream_store_compact(spark: SparkSession, cell_log: DataFrame, root: str) -> DataFrame:
-    """Compact a streaming store's cell log and read the compacted copy back."""
-    target = compact(spark, cell_log, root)
-    return sinks.read_sink_tables(spark, target)
-

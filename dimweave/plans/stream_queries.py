@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimweave.plans import maintenance
+from dimweave.operators import sinks
 from dimweave.session import new_work_dir
 from dimweave.sources.tables import read_changes, read_rules
 from dimweave.sources import topics
@@ -67,7 +67,7 @@ def compact_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Compact the stored cells of a streaming sync into one current copy."""
     work = new_work_dir(spark, "compact_cells")
     job = run_sync_stream(spark, folder, folder, read_rules(spark, folder), work)
-    return maintenance.stream_store_compact(spark, job.cell_log(spark), os.path.join(work, "tables"))
+    return sinks.read_sink_tables(spark, job.compact(spark))
 
 
 def _rule_state(spark: SparkSession, folder: str, name: str, with_snapshot: bool) -> DataFrame:

@@ -19,7 +19,8 @@ Routing depends only on seq, so the result does not depend on how the two
 logs are split into batches or ordered within them.  Work per batch follows
 the batch (plus the stored changes of a span voided by a late rule), not the
 size of the stored tables.  Readers drop rows of voided spans written before
-the void, keep committed batches only and fold the cells.
+the void, keep committed batches only and fold the cells, on top of the
+latest compacted base when one exists.
 """
 
 from __future__ import annotations
@@ -34,7 +35,8 @@ from pyspark.sql.streaming import StreamingQuery
 from dimweave.operators import rules as rule_ops
 from dimweave.operators.changes import DEFAULT_DATABASE
 from dimweave.operators.cells import CELL_COLUMNS
-from dimweave.plans import sync
+from dimweave.operators import sinks
+from dimweave.plans import maintenance, sync
 from dimweave.streaming import store as st
 
 PARSED_SCHEMA = (
@@ -47,6 +49,7 @@ LOG_SCHEMA = (
     "is_delete boolean, column string, value string, reason string, kind string"
 )
 VOID_SCHEMA = "source_table string, lo bigint, hi bigint"
+BASE_SCHEMA = "path string, max_seq bigint"
 
 
 def tagged_union(change_stream: DataFrame, rule_stream: DataFrame) -> DataFrame:
@@ -75,6 +78,7 @@ class StreamStore:
         self.changes = os.path.join(root, "changes")
         self.log = os.path.join(root, "log")
         self.voids = os.path.join(root, "voids")
+        self.bases = os.path.join(root, "bases")
         self.commits = st.BatchCommits(root)
 
 
@@ -206,9 +210,53 @@ class StreamingSync:
         rows = self._live(spark, self.store.log, LOG_SCHEMA)
         return rows.where(F.col("kind") == "cell").drop("reason", "kind")
 
+    def compact(self, spark: SparkSession) -> str | None:
+        """Fold every committed batch into a base copy of the sink tables.
+
+        The base is written to a new folder named after the last batch it
+        holds; a row in ``bases`` recording that batch and the highest seq it
+        folded is written last, so readers use the base only once it is
+        complete.  Returns the base folder, or None before the first batch.
+        """
+        last = self.store.commits.last(spark)
+        if last is None:
+            return None
+        target = os.path.join(self.store.root, f"base-{last}")
+        rows = self.cell_log(spark).where(F.col("batch_id") <= F.lit(last)).drop("batch_id", "source_table")
+        sinks.write_sink_tables(sync.fold_exploded(rows), target)
+        high = sinks.read_sink_tables(spark, target).agg(F.max("seq").alias("m")).first()["m"]
+        record = spark.range(1).select(F.lit(target).alias("path"), F.lit(high).cast("bigint").alias("max_seq"))
+        st.write_partition(record, self.store.bases, last)
+        return target
+
+    def _usable_base(self, spark: SparkSession):
+        """The latest complete base no later void reaches into, as (batch, path)."""
+        bases = st.read_table(spark, self.store.bases, BASE_SCHEMA)
+        latest = bases.orderBy(F.col("batch_id").desc()).limit(1).collect()
+        if not latest:
+            return None
+        upto, path, high = latest[0]["batch_id"], latest[0]["path"], latest[0]["max_seq"]
+        voids = self.store.commits.visible(spark, st.read_table(spark, self.store.voids, VOID_SCHEMA))
+        reaching = voids.where((F.col("batch_id") > F.lit(upto)) & (F.col("lo") < F.lit(high)))
+        if high is not None and reaching.limit(1).count() > 0:
+            return None
+        return upto, path
+
     def current_cells(self, spark: SparkSession, skip_empty: bool = True) -> DataFrame:
-        """Current dimension cells folded from every committed batch."""
-        return sync.fold_exploded(self.cell_log(spark), skip_empty)
+        """Current dimension cells of every committed batch.
+
+        With a usable base (see ``compact``) only the batches after it are
+        folded on top of it; otherwise the whole cell log is folded.  A base
+        drops empty values, so readers keeping them fold the whole log.
+        """
+        log = self.cell_log(spark)
+        base = self._usable_base(spark) if skip_empty else None
+        if base is None:
+            return sync.fold_exploded(log.drop("batch_id", "source_table"), skip_empty)
+        upto, path = base
+        tail = log.where(F.col("batch_id") > F.lit(upto)).drop("batch_id", "source_table")
+        stored = maintenance.as_cell_rows(sinks.read_sink_tables(spark, path))
+        return sync.fold_exploded(stored.unionByName(tail), skip_empty)
 
     def cells(self, spark: SparkSession) -> DataFrame:
         """Per-message cells, one per (seq, column) of each keyed upsert."""

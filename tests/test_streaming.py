@@ -170,3 +170,38 @@ def test_compaction_is_stable_and_mergeable(spark, data_root, tmp_path):
     maintenance.merge_into(spark, again, later, f"{work}/staging")
     want = sync.sync_cells(changes, rules, rule_changes)
     assert _bag(sinks.read_sink_tables(spark, again), CELLS) == _bag(want, CELLS)
+
+
+def test_reads_fold_on_a_compacted_base(spark, data_root, tmp_path):
+    folder = f"{data_root}/sf0.001"
+    work = str(tmp_path)
+    changes, rule_changes, rules = read_changes(spark, folder), read_rule_changes(spark, folder), read_rules(spark, folder)
+    ranked = changes.withColumn("_c", F.ntile(4).over(Window.orderBy("seq")))
+    rule_ranked = rule_changes.withColumn("_c", F.ntile(2).over(Window.orderBy("seq")))
+    job = StreamingSync(rules, f"{work}/store")
+
+    def deliver(frame, name, chunk):
+        frame.where(F.col("_c") == chunk).drop("_c").coalesce(1).write.mode("append").parquet(f"{work}/{name}")
+
+    def run_and_check(delivered_changes, delivered_rules):
+        _start(spark, job, f"{work}/changes", f"{work}/rules", f"{work}/checkpoint")
+        sent = ranked.where(F.col("_c").isin(delivered_changes)).drop("_c")
+        sent_rules = rule_ranked.where(F.col("_c").isin(delivered_rules)).drop("_c")
+        assert _bag(job.current_cells(spark), CELLS) == _bag(sync.sync_cells(sent, rules, sent_rules), CELLS)
+
+    # Newer rules first, with the first half of the changes; then compact.
+    deliver(ranked, "changes", 1)
+    deliver(ranked, "changes", 2)
+    deliver(rule_ranked, "rules", 2)
+    run_and_check([1, 2], [2])
+    base = job.compact(spark)
+    assert base is not None and job._usable_base(spark)[1] == base
+    # Later changes fold on top of the base.
+    deliver(ranked, "changes", 3)
+    deliver(ranked, "changes", 4)
+    run_and_check([1, 2, 3, 4], [2])
+    assert job._usable_base(spark) is not None
+    # Older rules arrive last: their spans reach into the base, so reads fold the whole log.
+    deliver(rule_ranked, "rules", 1)
+    run_and_check([1, 2, 3, 4], [1, 2])
+    assert job._usable_base(spark) is None
