@@ -63,17 +63,19 @@ def table_markers(tables: DataFrame) -> DataFrame:
 def write_sink_tables(cells: DataFrame, root: str, tables: DataFrame | None = None) -> None:
     """Write cells so each sink table is its own partition directory.
 
-    The fold's output is already hash-partitioned by (sink_table, row_key),
-    so no shuffle is added here: each task writes its share of each table,
-    sorted by key.  Only the (table, bucket) partitions present in ``cells``
-    are replaced, plus those named in ``tables``, which are replaced even
-    when they end up empty.
+    The rows are rebalanced by (sink_table, bucket) first: adaptive execution
+    then packs small buckets into few tasks and splits large ones, so each
+    partition gets a few evenly sized files instead of one per fold task.
+    Only the (table, bucket) partitions present in ``cells`` are replaced,
+    plus those named in ``tables``, which are replaced even when they end up
+    empty.
     """
     rows = cells.select(*CELL_COLUMNS, key_bucket(F.col("row_key")).alias("bucket"))
     if tables is not None:
         rows = rows.unionByName(table_markers(tables))
     (
-        rows.sortWithinPartitions("sink_table", "bucket", "row_key", "column")
+        rows.hint("rebalance", "sink_table", "bucket")
+        .sortWithinPartitions("sink_table", "bucket", "row_key", "column")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("sink_table", "bucket")
