@@ -1,17 +1,12 @@
-"""The cell fold: keyed upserts and deletes become the current dimension cells.
+"""Cell operators: upsert merges, row deletes, wide forms and reports.
 
 A dimension row is a set of text cells.  An upsert writes each non-null (and,
 by default, non-empty) payload value as a cell and leaves other cells alone;
 a delete removes the whole row.  So a cell's current value is its
-highest-seq write after the row's last delete (and after the table's last
-reset when rule changes manage tables).
-
-The fold never groups whole rows or sorts a key's history.  It reduces
-cells per (sink_table, row_key, column) and deletes per (sink_table,
-row_key) with partial (map-side) aggregation, then joins the two reduced
-sides.  The latest cell of a column is after the cut-off exactly when any
-of its cells is, so this is the same result as replaying the log, and a
-key that receives a third of all changes costs one row per map task.
+highest-seq write after the row's last delete.  The fold that applies both
+lives in ``plans.sync`` (``fold_exploded``); the operators here reduce
+cells with partial (map-side) aggregation and never group a key's history
+into one task.
 """
 
 from __future__ import annotations
@@ -40,32 +35,6 @@ def latest_cells(cells: DataFrame, skip_empty: bool = True) -> DataFrame:
     )
 
 
-def last_deletes(deletes: DataFrame) -> DataFrame:
-    """Highest delete seq per (sink_table, row_key)."""
-    return deletes.groupBy(*ROW_KEY).agg(F.max("seq").alias("delete_seq"))
-
-
-def fold_cells(
-    cells: DataFrame,
-    deletes: DataFrame,
-    skip_empty: bool = True,
-    resets: DataFrame | None = None,
-) -> DataFrame:
-    """Current cells from per-message cells and row deletes.
-
-    ``cells``: ``CELL_COLUMNS``.  ``deletes``: ``(sink_table, row_key, seq)``.
-    ``resets``: optional ``(sink_table, reset_seq)``, a small per-table table
-    of the last drop or recreate; cells written before it are gone.
-    """
-    latest = latest_cells(cells, skip_empty)
-    joined = latest.join(last_deletes(deletes), ROW_KEY, "left")
-    cutoff = F.col("delete_seq")
-    if resets is not None:
-        joined = joined.join(F.broadcast(resets), "sink_table", "left")
-        cutoff = F.greatest(F.col("delete_seq"), F.col("reset_seq"))
-    return joined.where(cutoff.isNull() | (F.col("seq") > cutoff)).select(*CELL_COLUMNS)
-
-
 def upsert_cells(cells: DataFrame, skip_empty: bool = True) -> DataFrame:
     """Merge upserts cell by cell; deletes play no part."""
     return latest_cells(cells, skip_empty).select(*CELL_COLUMNS)

@@ -93,11 +93,6 @@ def read_sink_tables(spark: SparkSession, root: str) -> DataFrame:
     return read_stored(spark, root).where(F.col("row_key").isNotNull()).select(*CELL_COLUMNS)
 
 
-def stored_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Names of the stored sink tables, empty ones included."""
-    return read_stored(spark, root).select("sink_table").distinct()
-
-
 def read_sink_table(spark: SparkSession, root: str, sink_table: str) -> DataFrame:
     """One stored sink table by name; partition pruning skips the others."""
     return read_sink_tables(spark, root).where(F.col("sink_table") == sink_table)
