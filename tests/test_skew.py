@@ -65,3 +65,11 @@ def test_hot_keys_and_change_counts(spark, folder):
             assert key not in approx
     for key, est in approx.items():
         assert abs(est - counts[key]) <= 0.001 * n
+
+
+def test_names_sharing_a_prefix_stay_apart(spark, data_root):
+    nation = read_table(spark, f"{data_root}/sf0.001", "nation")
+    plain = bag(skew.count_by_key(nation, ["n_name"]).collect())
+    salted = bag(skew.salted_count(nation, ["n_name"], ["n_nationkey"], 4).collect())
+    assert salted == plain
+    assert len(salted) == nation.count()
