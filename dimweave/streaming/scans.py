@@ -70,12 +70,16 @@ class RunningCount:
         return rows.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
 
 
-def print_stream(stream: DataFrame, checkpoint: str, rows: int = 20) -> StreamingQuery:
+def print_stream(
+    stream: DataFrame, checkpoint: str, rows: int = 20, available_now: bool = False
+) -> StreamingQuery:
     """Print each micro-batch of ``stream`` to the console, for inspection."""
-    return (
+    writer = (
         stream.writeStream.format("console")
         .option("truncate", "false")
         .option("numRows", str(rows))
         .option("checkpointLocation", checkpoint)
-        .start()
     )
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

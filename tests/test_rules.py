@@ -143,3 +143,23 @@ def test_table_catalog(spark):
         "dim_b": (True, 6, ["info"]),
         "dim_e": (False, 9, ["f"]),
     }
+
+
+def test_dirty_rules_in_the_tables_are_flagged(spark, folder):
+    flagged = {}
+    for r in queries.validate_rules(spark, folder).collect():
+        flagged.setdefault(r["source_table"], set()).update(r["issues"])
+    assert "empty_column" in flagged["province"]
+    assert "untrimmed_column" in flagged["category3"]
+    assert "several_families" in flagged["warehouse"]
+    assert not any("bad_sink_name" in v for v in flagged.values())
+
+
+def test_console_sink_prints_the_rule_stream(spark, folder, tmp_path):
+    from dimweave.sources import topics
+    from dimweave.streaming.scans import print_stream
+
+    stream = topics.file_topic(spark, folder, topics.RULE_LOG_SCHEMA, "rule_changes")
+    query = print_stream(stream, str(tmp_path / "checkpoint"), rows=5, available_now=True)
+    query.awaitTermination()
+    assert query.exception() is None
