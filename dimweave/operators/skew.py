@@ -91,11 +91,12 @@ def approx_hot_keys(
 ) -> DataFrame:
     """Keys whose share of distinct messages is at least ``share``.
 
-    Counts come from the salted aggregation, so ``est_changes`` is exact;
-    the total is one scalar aggregate.
+    Counts come from the salted aggregation, so ``est_changes`` is exact.
+    The reduced counts (one row per key) are checkpointed to the shared
+    checkpoint folder, and the total is their sum, so the log is read once.
     """
-    counts = salted_change_count(keyed, buckets)
-    total = distinct_messages(keyed).agg(F.count(F.lit(1)).alias("n")).first()["n"]
+    counts = salted_change_count(keyed, buckets).checkpoint(eager=True)
+    total = counts.agg(F.sum("changes").alias("n")).first()["n"] or 0
     return counts.where(F.col("changes") >= F.lit(share * total)).select(
         "sink_table", "row_key", F.col("changes").alias("est_changes")
     )

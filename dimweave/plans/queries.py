@@ -16,7 +16,7 @@ from dimweave.operators import changes as change_ops
 from dimweave.operators import rules as rule_ops
 from dimweave.operators import routing, sinks, skew
 from dimweave.plans import sync
-from dimweave.session import new_work_dir
+from dimweave.session import checkpoint_root, new_work_dir
 from dimweave.sources.tables import read_changes, read_rule_changes, read_rules, read_table
 
 # Fields of the product dimension's typed wide view.
@@ -306,6 +306,7 @@ def salted_change_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
+    checkpoint_root(spark)
     return skew.approx_hot_keys(_keyed(spark, folder))
 
 
