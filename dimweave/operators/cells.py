@@ -59,7 +59,8 @@ def delete_rows(keyed: DataFrame) -> DataFrame:
 def changes_since(current: DataFrame, deleted: DataFrame, after_seq: int) -> DataFrame:
     """Change feed of the dimension tables after a log position.
 
-    ``current``: current cells; ``deleted``: ``delete_rows`` output.  A row
+    ``current``: current cells; ``deleted``: ``(sink_table, row_key,
+    last_delete_seq)`` of every row with a delete.  A row
     whose last delete is after ``after_seq`` gets a ``delete`` entry at that
     seq; every current cell written after ``after_seq`` is an ``upsert``.
     Applying the entries in seq order to the tables as they stood at

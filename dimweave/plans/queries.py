@@ -245,14 +245,17 @@ def dimension_as_of(spark: SparkSession, folder: str) -> DataFrame:
 def dimension_changes_since(spark: SparkSession, folder: str) -> DataFrame:
     """What changed in the dimension tables after the midpoint of the log.
 
-    One classified pass feeds both the fold and the row deletes.
+    Cells and row deletes both come from one reduction of the classified
+    log, so the log is parsed once.
     """
     changes, rules, rule_changes = _inputs(spark, folder)
     at = midpoint_seq(changes)
     classified = sync.classify(changes, rule_ops.rule_intervals(rules, rule_changes))
-    keyed = sync.keyed_rows(classified)
-    current = sync.fold_keyed(keyed)
-    deleted = cell_ops.delete_rows(keyed.select("seq", "op", "sink_table", "row_key"))
+    reduced = sync.reduce_exploded(sync.explode_keyed(sync.keyed_rows(classified)))
+    current = sync.current_from_reduced(reduced)
+    deleted = reduced.where(F.col("column").isNull() & F.col("delete_seq").isNotNull()).select(
+        "sink_table", "row_key", F.col("delete_seq").alias("last_delete_seq")
+    )
     return cell_ops.changes_since(current, deleted, at)
 
 

@@ -157,13 +157,13 @@ def explode_keyed(keyed: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     return rows.where(F.col("is_delete") | (F.col("column").isNotNull() & F.col("value").isNotNull()))
 
 
-def fold_exploded(rows: DataFrame, skip_empty: bool = True, resets: DataFrame | None = None) -> DataFrame:
-    """Current cells from exploded cell and delete-marker rows.
+def reduce_exploded(rows: DataFrame, skip_empty: bool = True) -> DataFrame:
+    """Reduce exploded rows to a few per row key, with the row's last delete.
 
     One partial aggregation per (sink_table, row_key, column) keeps the latest
-    cell and the latest delete, then a window over those reduced rows (a few
-    per key) applies each row's last delete, and a broadcast of the per-table
-    resets applies table drops.
+    cell (``w``) and the latest delete (``delete_seq``; delete markers have a
+    null column), then a window over those reduced rows gives each row's
+    ``cutoff``, its last delete.
     """
     if skip_empty:
         rows = rows.where(F.col("is_delete") | (F.col("value") != ""))
@@ -172,7 +172,11 @@ def fold_exploded(rows: DataFrame, skip_empty: bool = True, resets: DataFrame |
         F.max(F.when(F.col("is_delete"), F.col("seq"))).alias("delete_seq"),
     )
     per_row = Window.partitionBy("sink_table", "row_key")
-    reduced = reduced.withColumn("cutoff", F.max("delete_seq").over(per_row))
+    return reduced.withColumn("cutoff", F.max("delete_seq").over(per_row))
+
+
+def current_from_reduced(reduced: DataFrame, resets: DataFrame | None = None) -> DataFrame:
+    """Current cells from ``reduce_exploded`` output and optional table resets."""
     cells = reduced.where(F.col("column").isNotNull() & F.col("w").isNotNull())
     cutoff = F.col("cutoff")
     if resets is not None:
@@ -188,6 +192,16 @@ def fold_exploded(rows: DataFrame, skip_empty: bool = True, resets: DataFrame |
     )
 
 
+def fold_exploded(rows: DataFrame, skip_empty: bool = True, resets: DataFrame | None = None) -> DataFrame:
+    """Current cells from exploded cell and delete-marker rows.
+
+    The reduction (see ``reduce_exploded``) keeps a few rows per key, so a
+    key holding most of the log costs one row per map task; a broadcast of
+    the per-table resets applies table drops.
+    """
+    return current_from_reduced(reduce_exploded(rows, skip_empty), resets)
+
+
 def fold_keyed(keyed: DataFrame, skip_empty: bool = True, resets: DataFrame | None = None) -> DataFrame:
     """Fold keyed changes into current cells in one pass over ``keyed``."""
     return fold_exploded(explode_keyed(keyed), skip_empty, resets)
