@@ -6,10 +6,12 @@ Tables: ``documents`` (doc_id, text, ...), ``labels`` (doc_id, quality, toxic),
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimweave.llm import quality_ranking, repetition, toxicity
+from dimweave.llm import bpe, quality_ranking, repetition, toxicity
 from dimweave.sources.tables import read_table
 
 
@@ -38,3 +40,19 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts, repetition and the resulting verdict for every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return repetition.quality_rules(docs)
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the text decoded from them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    automaton = bpe.load(spark, _tokenizer("byte_bpe_50k.json"))
+    tokens = bpe.encode(docs, automaton)
+    listed = F.array_join(F.col("ids").cast("array<string>"), ",")
+    digests = tokens.select("doc_id", "n_tokens", F.sha2(listed, 256).alias("ids_sha256"), "ids")
+    return bpe.decode(digests, automaton).select(
+        "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
+    )
