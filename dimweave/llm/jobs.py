@@ -11,7 +11,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimweave.llm import bpe, quality_ranking, repetition, toxicity
+from dimweave.llm import (
+    bpe,
+    piece_counts,
+    quality_ranking,
+    repetition,
+    sharding,
+    toxicity,
+    url_rules,
+)
 from dimweave.sources.tables import read_table
 
 
@@ -56,3 +64,45 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.decode(digests, automaton).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
     )
+
+
+def piece_counts_by_document(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and greedy longest-match pieces of every document."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    automaton = piece_counts.build(piece_counts.read_pieces(_tokenizer("piece_bpe_32k.model")))
+    return piece_counts.add_piece_counts(docs, spark.sparkContext.broadcast(automaton))
+
+
+URL_RULES = """
+SELECT * FROM VALUES
+  ('net', '/', 'block'),
+  ('example.net', '/en/', 'allow'),
+  ('example.com', '/de/', 'block'),
+  ('org', '/fr/', 'allow')
+AS rules(host, path, verdict)
+"""
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, winning rule and verdict of every page's URL."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    judged = url_rules.judge_urls(pages, spark.sql(URL_RULES))
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of every document in a shuffle into eight shards of equal row counts."""
+    docs = read_table(spark, folder, "documents").select(
+        "doc_id",
+        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+    )
+    return sharding.assign_shards(docs, ["doc_id", "text_crc32", "size"], 8).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
