@@ -63,6 +63,9 @@ def build(pieces: list[bytes]) -> PieceAutomaton:
     prefixes = {piece[:k] for piece in vocabulary for k in range(len(piece) + 1)}
     nodes = sorted(prefixes, key=lambda prefix: (len(prefix), prefix))
     number = {prefix: k for k, prefix in enumerate(nodes)}
+    children: list[list[int]] = [[] for _ in nodes]
+    for k, prefix in enumerate(nodes[1:], 1):
+        children[number[prefix[:-1]]].append(k)
     step = np.zeros((len(nodes), 256), np.int32)
     link, popped, rest = ([0] * len(nodes) for _ in range(3))
     for k, prefix in enumerate(nodes):
@@ -74,12 +77,9 @@ def build(pieces: list[bytes]) -> PieceAutomaton:
             popped[k] = popped[parent] + more
         if prefix:
             rest[k] = popped[k] + rest[link[k]]
-            # Children are entered over this when their turn comes.
             step[k] = step[link[k]] + popped[k]
-        for byte in range(256):
-            child = number.get(prefix + bytes([byte]))
-            if child is not None:
-                step[k, byte] = child * 256
+        for child in children[k]:
+            step[k, nodes[child][-1]] = child * 256
     return PieceAutomaton(step, np.array(rest))
 
 
