@@ -3,7 +3,8 @@
 ``encode`` adds the ids of each text as ``ids``; a null or empty text has
 none.  ``decode`` turns ``ids`` back into text; null ids give an empty text,
 and bytes that are not valid UTF-8 become U+FFFD.  Equal texts get equal ids.
-The automaton's size depends on the vocabulary alone, so it is broadcast.
+The size of the automaton and of its labels depends on the vocabulary alone, so
+both are broadcast; decoding needs the labels only.
 """
 
 from __future__ import annotations
@@ -11,19 +12,14 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from dimweave.llm import bpe_automaton
-from dimweave.llm.bpe_automaton import Automaton, Encoder
+from dimweave.llm.bpe_automaton import Automaton, Encoder, Labels
 from dimweave.llm.tables import add_columns
 from dimweave.llm.text_arrays import slices
 
 
-def load(spark: SparkSession, path: str) -> Broadcast[Automaton]:
-    """Compile the vocabulary file at ``path`` and share it with all tasks."""
-    return spark.sparkContext.broadcast(bpe_automaton.compile_automaton(path))
-
-
 def encode(documents: DataFrame, automaton: Broadcast[Automaton]) -> DataFrame:
     """``documents`` with ``n_tokens`` and ``ids`` in place of ``text``."""
     encoders: list[Encoder] = []  # one for each task
@@ -45,15 +41,14 @@ def encode(documents: DataFrame, automaton: Broadcast[Automaton]) -> DataFrame:
     return add_columns(documents, "text", "n_tokens long, ids array<int>", compute)
 
 
-def decode(tokens: DataFrame, automaton: Broadcast[Automaton]) -> DataFrame:
+def decode(tokens: DataFrame, labels: Broadcast[Labels]) -> DataFrame:
     """``tokens`` with the decoded ``text`` in place of ``ids``."""
 
     def compute(column: pa.Array) -> dict[str, pa.Array]:
         texts = []
         for ids in column:
             own = ids.values.to_numpy() if ids.is_valid else np.zeros(0, np.int32)
-            data, _ = bpe_automaton.decode(automaton.value, own)
-            texts.append(data.tobytes().decode("utf-8", "replace"))
+            texts.append(bpe_automaton.decode(labels.value, own).decode("utf-8", "replace"))
         return {"text": pa.array(texts, pa.string())}
 
     return add_columns(tokens, "ids", "text string", compute)

@@ -39,6 +39,12 @@ def byte_of_char() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
+@dataclass
+class Labels:
+    data: np.ndarray  # bytes of all labels, end to end
+    bounds: np.ndarray  # by token: where its label begins
+
+
 @dataclass
 class Automaton:
     state: np.ndarray  # by token: the state that its arcs lead to
@@ -46,8 +52,7 @@ class Automaton:
     allowed: np.ndarray  # states x columns, eight columns to a byte
     child: np.ndarray  # trie of the labels: inner node x byte; 0 if there is none
     label_at: np.ndarray  # by trie node: the token with this label, or -1
-    labels: np.ndarray  # bytes of all labels, end to end
-    bounds: np.ndarray  # by token: where its label begins in ``labels``
+    labels: Labels
     special: dict[str, int]
 
     def follows(self, before: np.ndarray, token: np.ndarray) -> np.ndarray:
@@ -122,8 +127,8 @@ def compile_automaton(path: str) -> Automaton:
         label[token] = text.encode()
     bounds = np.zeros(n + 1, np.int64)
     bounds[1:] = np.cumsum([len(x) for x in label])
-    labels = np.frombuffer(b"".join(label), np.uint8)
-    return Automaton(state, column, allowed, child, label_at, labels, bounds, special)
+    labels = Labels(np.frombuffer(b"".join(label), np.uint8), bounds)
+    return Automaton(state, column, allowed, child, label_at, labels, special)
 
 
 def _encode_long(automaton: Automaton, word: bytes) -> np.ndarray:
@@ -139,10 +144,10 @@ def _encode_long(automaton: Automaton, word: bytes) -> np.ndarray:
             token = label_at[node]
             if token >= 0 and automaton.follows(last[at], token):
                 last[end + 1] = token
-    ids, end = [], len(word)
+    ids, end, bounds = [], len(word), automaton.labels.bounds
     while end:
         ids.append(last[end])
-        end -= int(automaton.bounds[ids[-1] + 1] - automaton.bounds[ids[-1]])
+        end -= int(bounds[ids[-1] + 1] - bounds[ids[-1]])
     return np.array(ids[::-1], np.int32)
 
 
@@ -179,7 +184,7 @@ def encode_words(automaton: Automaton, words: list[bytes]) -> list[bytes]:
     count = tokens[first + size]
     ends = np.cumsum(count)
     ids = np.zeros(ends[-1], np.int32)
-    length = np.diff(automaton.bounds)
+    length = np.diff(automaton.labels.bounds)
     at, slot, left = first + size, ends - 1, count
     while len(at):
         ids[slot] = last[at]
@@ -220,10 +225,10 @@ class Encoder:
         return [b"".join([self.known[word] for word in words]) for words in split]
 
 
-def decode(automaton: Automaton, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The labels of the tokens end to end, and where each token's label ends."""
-    starts = automaton.bounds[ids]
-    sizes = automaton.bounds[ids + 1] - starts
+def decode(labels: Labels, ids: np.ndarray) -> bytes:
+    """The labels of the tokens end to end."""
+    starts = labels.bounds[ids]
+    sizes = labels.bounds[ids + 1] - starts
     ends = np.cumsum(sizes)
     at = np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
-    return automaton.labels[at], ends
+    return labels.data[at].tobytes()

@@ -20,6 +20,7 @@ from dimweave.llm import (
     toxicity,
     url_rules,
 )
+from dimweave.llm.bpe_automaton import compile_automaton
 from dimweave.sources.tables import read_table
 
 
@@ -57,11 +58,12 @@ def _tokenizer(name: str) -> str:
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    automaton = bpe.load(spark, _tokenizer("byte_bpe_50k.json"))
-    tokens = bpe.encode(docs, automaton)
+    automaton = compile_automaton(_tokenizer("byte_bpe_50k.json"))
+    share = spark.sparkContext.broadcast
+    tokens = bpe.encode(docs, share(automaton))
     listed = F.array_join(F.col("ids").cast("array<string>"), ",")
     digests = tokens.select("doc_id", "n_tokens", F.sha2(listed, 256).alias("ids_sha256"), "ids")
-    return bpe.decode(digests, automaton).select(
+    return bpe.decode(digests, share(automaton.labels)).select(
         "doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256")
     )
 

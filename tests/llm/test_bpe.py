@@ -47,13 +47,13 @@ def test_long_runs(automaton, library):
         assert np.frombuffer(ids, np.int32).tolist() == library.encode(text).ids
 
 
-def test_round_trip_and_odd_rows(spark):
+def test_round_trip_and_odd_rows(spark, automaton):
     texts = ["Ünder  the\n\nsea 🙂", None, "", "same", "same", "a<|endoftext|>b"]
     docs = spark.createDataFrame([(t, k) for k, t in enumerate(texts)], "text string, IDS int")
-    shared = bpe.load(spark, PATH)
+    shared, labels = map(spark.sparkContext.broadcast, (automaton, automaton.labels))
     tokens = bpe.encode(docs, shared)
     assert tokens.columns == ["n_tokens", "ids"]
-    assert sorted(r.text for r in bpe.decode(tokens, shared).collect()) == sorted(
+    assert sorted(r.text for r in bpe.decode(tokens, labels).collect()) == sorted(
         t or "" for t in texts
     )
     assert bpe.encode(docs.limit(0), shared).count() == 0
