@@ -50,6 +50,8 @@ for _open, _starts in _CLOSED_BY.items():
 # An element is not closed from within one of these inside it.
 _SCOPES = {"li": frozenset(["ul", "ol"]), "p": frozenset(["button", "td", "th"])}
 _TABLE = frozenset(["table"])
+# Elements that say what part of a page they are.
+_LANDMARKS = frozenset("article aside footer form header main nav section".split())
 
 
 @dataclass
@@ -64,7 +66,9 @@ class Block:
 class _Element:
     tag: str
     features: list[str]
-    label: str | None
+    label: str | None = None  # its own or the nearest around it, like the next two
+    block: str = "body"  # block-level tag
+    part: str = "body"  # landmark
 
 
 @dataclass
@@ -84,10 +88,9 @@ class _Reader:
     def end_block(self) -> None:
         text = " ".join(html.unescape("".join(self.parts)).split())
         if text:
-            parent = next((e.tag for e in reversed(self.open) if e.tag not in INLINE), "body")
-            label = self.open[-1].label if self.open else None
-            features = [*self.features, f"in:{parent}"]
-            self.blocks.append(Block(text, self.linked, features, label))
+            around = self.open[-1] if self.open else _Element("body", [])
+            features = [*self.features, f"in:{around.block}", f"part:{around.part}"]
+            self.blocks.append(Block(text, self.linked, features, around.label))
         self.parts, self.linked = [], 0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -95,14 +98,17 @@ class _Reader:
             self.close(other, _SCOPES.get(other, _TABLE))
         if tag in VOID:
             return
-        features, label = [f"tag:{tag}"], self.open[-1].label if self.open else None
+        around = self.open[-1] if self.open else _Element("body", [])
+        features, label = [f"tag:{tag}"], around.label
         for name, *values in _ATTRIBUTE.findall(attributes):
             name, value = name.lower(), "".join(values)
             if name in ("class", "id", "role"):
                 features += {f"name:{part.lower()}" for part in _NAME.findall(value)}
             elif name == "data-label":
                 label = value
-        self.open.append(_Element(tag, features, label))
+        block = around.block if tag in INLINE else tag
+        part = tag if tag in _LANDMARKS else around.part
+        self.open.append(_Element(tag, features, label, block, part))
         self.tags[tag] += 1
         self.features.update(features)
 

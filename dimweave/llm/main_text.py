@@ -85,7 +85,7 @@ def _marginals(score: np.ndarray, size: np.ndarray, change: np.ndarray):
     return np.exp(both[..., 1] - total) * there, (np.exp(pairs) * there[:, 1:, None, None]).sum((0, 1))
 
 
-def fit(pages: list[str], steps: int = 150, penalty: float = 0.02, min_blocks: int = 3) -> BlockModel:
+def fit(pages: list[str], steps: int = 200, penalty: float = 0.0005, min_blocks: int = 3) -> BlockModel:
     """Fit on labelled pages by the conditional likelihood of their label sequences.
 
     Features of fewer than ``min_blocks`` blocks are not used.  Blocks without
@@ -124,12 +124,12 @@ def fit(pages: list[str], steps: int = 150, penalty: float = 0.02, min_blocks: i
         moments[0] += 0.1 * (slope - moments[0])
         moments[1] += 0.01 * (slope**2 - moments[1])
         spread = np.sqrt(moments[1] / (1 - 0.99**step)) + 1e-8
-        values -= 0.05 * moments[0] / (1 - 0.9**step) / spread
+        values -= 0.1 * moments[0] / (1 - 0.9**step) / spread
     weights = dict(zip(names, values.tolist()))
     return BlockModel(weights, float(values[-5]), values[-4:].reshape(2, 2))
 
 
-def train(labelled: DataFrame, max_pages: int = 1500) -> BlockModel:
+def train(labelled: DataFrame, max_pages: int = 1000) -> BlockModel:
     """Fit on at most ``max_pages`` rows of ``labelled`` (html), chosen by a hash of the page."""
     pages = labelled.where("html IS NOT NULL").select("html")
     chosen = pages.orderBy(F.xxhash64("html"), "html").limit(max_pages)
