@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dimweave.llm import (
     bpe,
+    jaccard_join,
     piece_counts,
     quality_ranking,
     repetition,
@@ -108,3 +109,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its class of similar documents and the number it is linked to."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return jaccard_join.join_similar(docs).select("doc_id", "class_id", "n_links")

@@ -95,7 +95,9 @@ class Texts:
         power = powers(n + 1)
         summed = np.zeros(n + 1, np.uint64)
         np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * power[:n], out=summed[1:])
-        return mix((summed[ends] - summed[starts]) * power[n - starts])
+        # Times base**-start, so that the hash doesn't depend on where a span lies.
+        back = np.uint64(pow(int(_BASE), -n, 1 << 64))
+        return mix((summed[ends] - summed[starts]) * power[n - starts] * back)
 
     @cached_property
     def word_hashes(self) -> np.ndarray:
