@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dimweave.llm import (
     bpe,
+    decontamination,
     jaccard_join,
     piece_counts,
     quality_ranking,
@@ -115,3 +116,9 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its class of similar documents and the number it is linked to."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return jaccard_join.join_similar(docs).select("doc_id", "class_id", "n_links")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item and how similar the passage is."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return decontamination.find_leaks(docs, read_table(spark, folder, "benchmark"))
