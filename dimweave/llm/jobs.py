@@ -53,14 +53,15 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return repetition.quality_rules(docs)
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer(name: str) -> str:
+    """The path of a file in the folder of public tokenizers."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    automaton = compile_automaton(_tokenizer("byte_bpe_50k.json"))
+    automaton = compile_automaton(tokenizer("byte_bpe_50k.json"))
     share = spark.sparkContext.broadcast
     tokens = bpe.encode(docs, share(automaton))
     listed = F.array_join(F.col("ids").cast("array<string>"), ",")
@@ -73,7 +74,7 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def piece_counts_by_document(spark: SparkSession, folder: str) -> DataFrame:
     """Words and greedy longest-match pieces of every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    automaton = piece_counts.build(piece_counts.read_pieces(_tokenizer("piece_bpe_32k.model")))
+    automaton = piece_counts.build(piece_counts.read_pieces(tokenizer("piece_bpe_32k.model")))
     return piece_counts.add_piece_counts(docs, spark.sparkContext.broadcast(automaton))
 
 
