@@ -56,29 +56,24 @@ def delete_rows(keyed: DataFrame) -> DataFrame:
     )
 
 
-def changes_since(current: DataFrame, deleted: DataFrame, after_seq: int) -> DataFrame:
+def changes_since(latest: DataFrame, after_seq: int) -> DataFrame:
     """Change feed of the dimension tables after a log position.
 
-    ``current``: current cells; ``deleted``: ``(sink_table, row_key,
-    last_delete_seq)`` of every row with a delete.  A row
+    ``latest``: current cells and last deletes (``plans.sync.latest_rows``).  A row
     whose last delete is after ``after_seq`` gets a ``delete`` entry at that
     seq; every current cell written after ``after_seq`` is an ``upsert``.
     Applying the entries in seq order to the tables as they stood at
     ``after_seq`` gives the current tables.
     """
-    upserts = current.where(F.col("seq") > F.lit(after_seq)).select(
-        "sink_table", "row_key", F.lit("upsert").alias("change"), "family", "column", "value", "seq"
-    )
-    deletes = deleted.where(F.col("last_delete_seq") > F.lit(after_seq)).select(
+    return latest.where(F.col("seq") > F.lit(after_seq)).select(
         "sink_table",
         "row_key",
-        F.lit("delete").alias("change"),
-        F.lit(None).cast("string").alias("family"),
-        F.lit(None).cast("string").alias("column"),
-        F.lit(None).cast("string").alias("value"),
-        F.col("last_delete_seq").alias("seq"),
+        F.when(F.col("is_delete"), "delete").otherwise("upsert").alias("change"),
+        "family",
+        "column",
+        "value",
+        "seq",
     )
-    return upserts.unionByName(deletes)
 
 
 def dimension_rows(current: DataFrame) -> DataFrame:
@@ -98,7 +93,7 @@ def dimension_table_stats(current: DataFrame) -> DataFrame:
 
 
 # Plain decimal literal: optional sign, digits, optional point and digits.
-_PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_PLAIN_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def wide_view(current: DataFrame, sink_table: str, columns: list[tuple[str, str]]) -> DataFrame:

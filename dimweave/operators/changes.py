@@ -61,11 +61,9 @@ def parse_changes(changes: DataFrame) -> DataFrame:
 def is_valid_change(database: str = DEFAULT_DATABASE) -> Column:
     """Predicate over parsed columns: a row change of ``database`` with a payload."""
     has_value = F.exists(F.map_values(F.col("data")), lambda v: v.isNotNull())
-    return (
-        (F.col("database") == F.lit(database))
-        & F.col("type").isin(ROW_CHANGE_TYPES)
-        & F.coalesce(has_value, F.lit(False))
-    )
+    valid = (F.col("database") == F.lit(database)) & F.col("type").isin(ROW_CHANGE_TYPES) & has_value
+    # A message without a database, type or payload is no valid change, rather than unknown.
+    return F.coalesce(valid, F.lit(False))
 
 
 def filter_changes(parsed: DataFrame, database: str = DEFAULT_DATABASE) -> DataFrame:

@@ -31,7 +31,7 @@ RULE_CHANGE_TYPE = T.StructType(
 VERSION_OPS = ["r", "c", "u"]
 
 # Sink names reach paths and table names, so they must be plain identifiers.
-SINK_NAME_PATTERN = r"^[a-z][a-z0-9_]*$"
+SINK_NAME_PATTERN = r"\A[a-z][a-z0-9_]*\z"
 
 
 def rule_snapshot(dim_rules: DataFrame) -> DataFrame:

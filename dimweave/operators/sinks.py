@@ -1,19 +1,17 @@
 """Stored dimension tables and their table catalog.
 
-Every sink table is one partition directory ``sink_table=<name>`` under a
-store root, written in one pass for all tables, and split further into
-``bucket=<n>`` directories by a hash of the row key.  Writes overwrite only
-the (table, bucket) partitions they carry, so repeating a write with the same
-input leaves the same files, a merge rewrites only the buckets its keys fall
-in, and one sink table reads alone by name.
+Every sink table is one partition directory ``sink_table=<name>`` of a store,
+written in one pass for all tables, so one table reads alone by name.  A
+store is written once, to a new folder, and marked complete last; a new run
+or a compaction writes another folder, and readers switch to it then.
 """
 
 from __future__ import annotations
 
 import os
-import re
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,68 +27,34 @@ CELL_SCHEMA = T.StructType(
         T.StructField("seq", T.LongType()),
     ]
 )
-STORED_SCHEMA = T.StructType(list(CELL_SCHEMA.fields) + [T.StructField("bucket", T.IntegerType())])
-
-# Key buckets per stored sink table: the unit a merge rewrites.
-KEY_BUCKETS = 16
-
-
-def key_bucket(row_key: Column, buckets: int = KEY_BUCKETS) -> Column:
-    """Bucket of a row key; every cell of a row lands in the same bucket."""
-    return F.pmod(F.xxhash64(row_key), F.lit(buckets)).cast("int")
-
-
 # Marker written last; readers trust a store only once it exists.
 COMPLETE_MARKER = "_COMPLETE"
 
 
-def table_markers(tables: DataFrame) -> DataFrame:
-    """Marker rows (null row key) for the partitions named in ``tables``.
-
-    ``tables`` has ``sink_table`` and optionally ``bucket`` (bucket 0 when
-    absent).  A marker gives an empty table or bucket a partition of its own,
-    so an empty table exists and an overwrite that empties a bucket replaces
-    its files.
-    """
-    bucket = F.col("bucket") if "bucket" in tables.columns else F.lit(0)
-    return tables.select("sink_table", bucket.cast("int").alias("bucket")).distinct().select(
-        "sink_table",
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in CELL_SCHEMA.fields if f.name != "sink_table"],
-        "bucket",
-    )
-
-
 def write_sink_tables(cells: DataFrame, root: str, tables: DataFrame | None = None) -> None:
-    """Write cells so each sink table is its own partition directory.
-
-    The rows are rebalanced by (sink_table, bucket) first: adaptive execution
-    then packs small buckets into few tasks and splits large ones, so each
-    partition gets a few evenly sized files instead of one per fold task.
-    Only the (table, bucket) partitions present in ``cells`` are replaced,
-    plus those named in ``tables``, which are replaced even when they end up
-    empty.
+    """Write cells to the new folder ``root``, each sink table as its own partition directory.
+
+    The rows are rebalanced by sink table first: adaptive execution then packs
+    small tables into few tasks and splits large ones, so each gets a few
+    evenly sized files instead of one per fold task.  The sink tables listed
+    in ``tables`` exist even without cells, through a row without a key.
     """
-    rows = cells.select(*CELL_COLUMNS, key_bucket(F.col("row_key")).alias("bucket"))
+    rows = cells.select(*CELL_COLUMNS)
     if tables is not None:
-        rows = rows.unionByName(table_markers(tables))
+        nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in CELL_SCHEMA.fields[1:]]
+        rows = rows.unionByName(tables.select("sink_table", *nothing).distinct())
     (
-        rows.hint("rebalance", "sink_table", "bucket")
-        .sortWithinPartitions("sink_table", "bucket", "row_key", "column")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("sink_table", "bucket")
+        rows.hint("rebalance", "sink_table")
+        .sortWithinPartitions("sink_table", "row_key", "column")
+        .write.partitionBy("sink_table")
         .parquet(root)
     )
 
 
-def read_stored(spark: SparkSession, root: str) -> DataFrame:
-    """Stored rows with their bucket, marker rows included."""
-    return spark.read.schema(STORED_SCHEMA).parquet(root)
-
-
 def read_sink_tables(spark: SparkSession, root: str) -> DataFrame:
-    """All stored sink tables read back together as cells (markers left out)."""
-    return read_stored(spark, root).where(F.col("row_key").isNotNull()).select(*CELL_COLUMNS)
+    """All stored sink tables read back together as cells."""
+    rows = spark.read.schema(CELL_SCHEMA).parquet(root)
+    return rows.where(F.col("row_key").isNotNull()).select(*CELL_COLUMNS)
 
 
 def read_sink_table(spark: SparkSession, root: str, sink_table: str) -> DataFrame:
@@ -114,6 +78,21 @@ def is_complete(spark: SparkSession, root: str) -> bool:
     return bool(path.getFileSystem(conf).exists(path))
 
 
+def new_folder(root: str) -> str:
+    """A new folder name below ``root`` for one write of a store."""
+    return os.path.join(root, f"store-{uuid.uuid4().hex[:12]}")
+
+
+def latest_complete(spark: SparkSession, root: str) -> str | None:
+    """The store below ``root`` that was completed last."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    markers = jvm.org.apache.hadoop.fs.Path(root, f"store-*/{COMPLETE_MARKER}")
+    found = markers.getFileSystem(conf).globStatus(markers) or []
+    done = [(status.getModificationTime(), status.getPath().getParent().toString()) for status in found]
+    return max(done)[1] if done else None
+
+
 CATALOG_SCHEMA = T.StructType(
     [
         T.StructField("sink_table", T.StringType()),
@@ -163,13 +142,13 @@ def register_tables(spark: SparkSession, tables_root: str, catalog: DataFrame, n
     """Expose each live sink table as a temporary view named after it.
 
     The catalog has one row per sink table, so only table names reach the
-    driver; each view reads its own partition of the store.
+    driver; each view reads its own partition of the store.  Names that do
+    not match ``name_pattern`` are left out.
     """
-    names = [r["sink_table"] for r in catalog.where(F.col("live")).select("sink_table").collect()]
-    names = [n for n in names if re.match(name_pattern, n)]
-    for name in names:
-        read_sink_table(spark, tables_root, name).createOrReplaceTempView(name)
-    for row in catalog.where(~F.col("live")).select("sink_table").collect():
-        if re.match(name_pattern, row["sink_table"]):
+    listed = catalog.where(F.col("sink_table").rlike(name_pattern)).select("sink_table", "live").collect()
+    for row in listed:
+        if row["live"]:
+            read_sink_table(spark, tables_root, row["sink_table"]).createOrReplaceTempView(row["sink_table"])
+        else:
             spark.catalog.dropTempView(row["sink_table"])
-    return names
+    return [row["sink_table"] for row in listed if row["live"]]

@@ -62,8 +62,8 @@ def salted_sum_and_count(
 
 
 def distinct_messages(keyed: DataFrame) -> DataFrame:
-    """One row per message seq; copies of a message count once."""
-    return keyed.dropDuplicates(["seq"])
+    """One row per message; copies of a message are equal in these columns."""
+    return keyed.select("sink_table", "row_key", "seq").distinct()
 
 
 def salted_change_count(keyed: DataFrame, buckets: int = DEFAULT_BUCKETS) -> DataFrame:

@@ -1,20 +1,25 @@
 """Upkeep of stored dimension tables: compaction and incremental merges.
 
-Both rely on the fold being associative: stored current cells are cells
-like any other, so folding them together with later cells and deletes gives
-what a full replay would.
+Both rely on the fold being associative: stored current cells are rows like
+any other, so folding them together with later cells and deletes gives what a
+full replay would.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimweave.operators import sinks
+from dimweave.operators.rules import SINK_NAME_PATTERN
 from dimweave.plans import sync
+from dimweave.session import cut
+from dimweave.streaming.store import path_exists
+
+MERGED_SCHEMA = (
+    "row_key string, family string, seq bigint, is_delete boolean, column string, value string, "
+    "sink_table string"
+)
 
 
 def as_cell_rows(current: DataFrame) -> DataFrame:
@@ -28,80 +33,56 @@ def compact(spark: SparkSession, cell_log: DataFrame, root: str) -> str:
     """Fold a cell log into one current copy per sink table in a new folder.
 
     Returns the folder.  The copy is marked complete only after every table
-    is written, so readers switch to it (``current_copy``) only then; the
-    folder it replaces is left for its owner to retire.
+    is written, so readers switch to it (``sinks.latest_complete``) only then;
+    the folder it replaces is left for its owner to retire.
     """
-    target = os.path.join(root, f"compacted-{uuid.uuid4().hex[:12]}")
+    target = sinks.new_folder(root)
     sinks.write_sink_tables(sync.fold_exploded(cell_log), target)
     sinks.mark_complete(spark, target)
     return target
 
 
-def current_copy(spark: SparkSession, root: str) -> str | None:
-    """The most recently completed compacted copy under ``root``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(conf)
-    if not fs.exists(base):
-        return None
-    best = None
-    for status in fs.listStatus(base):
-        path = status.getPath()
-        if path.getName().startswith("compacted-") and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(path, sinks.COMPLETE_MARKER)
-        ):
-            if best is None or status.getModificationTime() > best[0]:
-                best = (status.getModificationTime(), path.toString())
-    return None if best is None else best[1]
-
-
-def merge_into(
-    spark: SparkSession,
-    tables_root: str,
-    later_keyed: DataFrame,
-    staging: str,
-    skip_empty: bool = True,
-) -> list[str]:
-    """Merge keyed changes into stored sink tables, rewriting only touched buckets.
+def apply_actions(spark: SparkSession, actions: DataFrame, root: str) -> str:
+    """Create, empty and drop the stored sink tables below ``root`` as ``actions`` demand.
+
+    ``actions`` are all table actions so far (``operators.rules.table_lifecycle``).
+    The tables are copied to a new folder: those that the actions leave exist
+    there, empty or not, without the cells older than their last reset, and
+    dropped ones do not.  Returns the folder; readers switch to it once it is
+    complete.  Names that are not plain identifiers are refused.
+    """
+    catalog = cut(sinks.table_catalog(actions, SINK_NAME_PATTERN))
+    before, target = sinks.latest_complete(spark, root), sinks.new_folder(root)
+    cells = spark.createDataFrame([], sinks.CELL_SCHEMA)
+    if before is not None:
+        stored = sinks.read_sink_tables(spark, before)
+        cells = sync.fold_exploded(as_cell_rows(stored), resets=sync.table_resets(catalog))
+    sinks.write_sink_tables(cells, target, catalog.where("live"))
+    sinks.mark_complete(spark, target)
+    return target
+
+
+def _merged_root(tables_root: str) -> str:
+    return f"{tables_root.rstrip('/')}-merged"
+
+
+def merge_into(tables_root: str, later_keyed: DataFrame, skip_empty: bool = True) -> None:
+    """Merge keyed changes into stored sink tables.
 
     ``later_keyed`` holds keyed changes logged after the store was written.
-    Stored cells of the touched keys are folded with the later cells and
-    deletes; other keys keep their stored cells and seq.  Only the (table,
-    key bucket) partitions the later keys fall in are read and rewritten:
-    they are staged first, then swapped in by partition overwrite, so no job
-    reads and overwrites the same files, and a bucket left with no cells is
-    replaced by an empty one.  Returns the touched tables.
+    They are reduced to the latest cells and deletes of the rows they touch,
+    which are added to the affected tables beside the stored cells; no stored
+    cell is read or rewritten.  ``read_merged`` folds them in, and ``compact``
+    makes a plain copy of the result.  A repeated merge changes nothing.
     """
-    later = sync.explode_keyed(later_keyed).withColumn("bucket", sinks.key_bucket(F.col("row_key"))).persist()
-    touched = later.select("sink_table", "bucket").distinct().persist()
-    # One row per touched (table, bucket): bounded by tables times buckets.
-    pairs = [(r["sink_table"], r["bucket"]) for r in touched.collect()]
-    if not pairs:
-        later.unpersist()
-        touched.unpersist()
-        return []
-    tables = sorted({t for t, _ in pairs})
-    stored = sinks.read_stored(spark, tables_root).where(
-        F.col("sink_table").isin(tables) & F.col("bucket").isin(sorted({b for _, b in pairs}))
-    )
-    stored = stored.join(F.broadcast(touched), ["sink_table", "bucket"], "left_semi")
-    stored = stored.where(F.col("row_key").isNotNull()).drop("bucket")
-    touched_keys = later.select("sink_table", "row_key").distinct()
-    kept = stored.join(touched_keys, ["sink_table", "row_key"], "left_anti")
-    refolded = sync.fold_exploded(
-        as_cell_rows(stored.join(touched_keys, ["sink_table", "row_key"], "left_semi")).unionByName(
-            later.drop("bucket")
-        ),
-        skip_empty,
-    )
-    sinks.write_sink_tables(kept.unionByName(refolded), staging, touched)
-    staged = sinks.read_stored(spark, staging)
-    sinks.write_sink_tables(
-        staged.where(F.col("row_key").isNotNull()).drop("bucket"),
-        tables_root,
-        staged.select("sink_table", "bucket"),
-    )
-    later.unpersist()
-    touched.unpersist()
-    return tables
+    rows = sync.latest_rows(sync.explode_keyed(later_keyed), skip_empty)
+    rows.write.mode("append").partitionBy("sink_table").parquet(_merged_root(tables_root))
+
+
+def read_merged(spark: SparkSession, tables_root: str, skip_empty: bool = True) -> DataFrame:
+    """The cells of stored sink tables with all merges applied."""
+    stored = sinks.read_sink_tables(spark, tables_root)
+    if not path_exists(spark, _merged_root(tables_root)):
+        return stored
+    later = spark.read.schema(MERGED_SCHEMA).parquet(_merged_root(tables_root))
+    return sync.fold_exploded(as_cell_rows(stored).unionByName(later), skip_empty)

@@ -15,7 +15,7 @@ from dimweave.operators import cells as cell_ops
 from dimweave.operators import changes as change_ops
 from dimweave.operators import rules as rule_ops
 from dimweave.operators import routing, sinks, skew
-from dimweave.plans import sync
+from dimweave.plans import maintenance, sync
 from dimweave.session import checkpoint_root, new_work_dir
 from dimweave.sources.tables import read_changes, read_rule_changes, read_rules, read_table
 
@@ -123,15 +123,16 @@ def validate_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
-    """Table actions of the rule log, applied to a table catalog in a new store.
+    """Table actions of the rule log, applied to the sink tables of a new store.
 
-    The catalog (one row per sink table: live or dropped, last reset, families)
-    is written next to the tables, which the managed sync empties at each
-    reset; the returned rows are the actions in log order.
+    The tables of the start-up rules are created first.  The rule log's
+    actions then lead to a second copy with the tables that it leaves, which
+    readers see once it is complete.  The returned rows are the actions.
     """
     actions = rule_ops.table_lifecycle(read_rules(spark, folder), read_rule_changes(spark, folder))
     root = new_work_dir(spark, "table_lifecycle")
-    sinks.write_catalog(sinks.table_catalog(actions, rule_ops.SINK_NAME_PATTERN), f"{root}/catalog")
+    for applied in (actions.where("seq IS NULL"), actions):
+        maintenance.apply_actions(spark, applied, root)
     return actions
 
 
@@ -178,12 +179,17 @@ def to_cells(spark: SparkSession, folder: str) -> DataFrame:
 # --- cells and dimension tables ------------------------------------------
 
 
+def _cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells of all upserts; copies are left in, since merging cells removes them anyway."""
+    return routing.to_cells(sync.keyed_rows(_classified(spark, folder)), distinct=False)
+
+
 def upsert_cells(spark: SparkSession, folder: str) -> DataFrame:
-    return cell_ops.upsert_cells(to_cells(spark, folder), skip_empty=True)
+    return cell_ops.upsert_cells(_cells(spark, folder), skip_empty=True)
 
 
 def upsert_cells_keep_empty(spark: SparkSession, folder: str) -> DataFrame:
-    return cell_ops.upsert_cells(to_cells(spark, folder), skip_empty=False)
+    return cell_ops.upsert_cells(_cells(spark, folder), skip_empty=False)
 
 
 def delete_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -245,18 +251,14 @@ def dimension_as_of(spark: SparkSession, folder: str) -> DataFrame:
 def dimension_changes_since(spark: SparkSession, folder: str) -> DataFrame:
     """What changed in the dimension tables after the midpoint of the log.
 
-    Cells and row deletes both come from one reduction of the classified
-    log, so the log is parsed once.
+    Cells and row deletes are rows of one reduction of the classified log, so
+    the log is parsed once.
     """
     changes, rules, rule_changes = _inputs(spark, folder)
     at = midpoint_seq(changes)
     classified = sync.classify(changes, rule_ops.rule_intervals(rules, rule_changes))
-    reduced = sync.reduce_exploded(sync.explode_keyed(sync.keyed_rows(classified)))
-    current = sync.current_from_reduced(reduced)
-    deleted = reduced.where(F.col("column").isNull() & F.col("delete_seq").isNotNull()).select(
-        "sink_table", "row_key", F.col("delete_seq").alias("last_delete_seq")
-    )
-    return cell_ops.changes_since(current, deleted, at)
+    latest = sync.latest_rows(sync.explode_keyed(sync.keyed_rows(classified)))
+    return cell_ops.changes_since(latest, at)
 
 
 def dimension_table_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,9 +274,7 @@ def dimension_wide_view(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def key_change_orphans(spark: SparkSession, folder: str) -> DataFrame:
-    changes, rules, rule_changes = _inputs(spark, folder)
-    classified = sync.classify(changes, rule_ops.rule_intervals(rules, rule_changes))
-    return sync.key_change_orphans(classified, sync.fold_keyed(sync.keyed_rows(classified)))
+    return sync.key_change_orphans(_classified(spark, folder))
 
 
 # --- skew -----------------------------------------------------------------
@@ -319,23 +319,24 @@ def approx_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
 def dimension_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Sync the first half of the log, store it, then merge the second half in.
 
-    The first run stores its cells and the rule log it saw; the merge reads
-    only the later messages, the stored rule log and the stored cells of the
-    tables and keys those messages touch.
+    The first run stores its cells and all the rules it saw; the merge reads
+    the later messages and the stored rules, and adds only the latest cells
+    and deletes of the rows that those messages touch.
     """
-    from dimweave.plans import maintenance
-
     changes, rules, rule_changes = _inputs(spark, folder)
     at = midpoint_seq(changes)
     work = new_work_dir(spark, "dimension_incremental_merge")
     early_rules = rule_changes.where(F.col("seq") <= at)
-    store = sync.run_sync(spark, changes.where(F.col("seq") <= at), rules, early_rules, f"{work}/store")
-    early_rules.write.mode("overwrite").parquet(f"{work}/store/rule_log")
-    seen_rules = spark.read.parquet(f"{work}/store/rule_log")
-    versions = rule_ops.rule_intervals(rules, seen_rules.unionByName(rule_changes.where(F.col("seq") > at)))
+    store = sync.run_sync(spark, changes.where(F.col("seq") <= at), rules, early_rules, work)
+    early_rules.write.parquet(f"{store.root}/rule_log")
+    rule_ops.rule_snapshot(rules).write.parquet(f"{store.root}/rules")
+    seen_rules, seen_log = (spark.read.parquet(f"{store.root}/{name}") for name in ("rules", "rule_log"))
+    versions = rule_ops.rule_intervals(
+        seen_rules, seen_log.unionByName(rule_changes.where(F.col("seq") > at))
+    )
     later = sync.classify(changes.where(F.col("seq") > at), versions)
-    maintenance.merge_into(spark, store.tables, sync.keyed_rows(later), f"{work}/staging")
-    return sinks.read_sink_tables(spark, store.tables)
+    maintenance.merge_into(store.tables, sync.keyed_rows(later))
+    return maintenance.read_merged(spark, store.tables)
 
 
 # --- the same results stated in SQL, as independent checks ---------------

@@ -11,9 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dimweave.operators import sinks
 from dimweave.session import new_work_dir
-from dimweave.sources.tables import read_changes, read_rules
+from dimweave.sources.tables import read_rules
 from dimweave.sources import topics
 from dimweave.streaming.rule_stream import RuleStateStream
 from dimweave.streaming.scans import RunningCount, read_sunk, sink_to_files
@@ -25,6 +24,10 @@ ORDER_LINE_SCHEMA = (
 )
 
 
+# A long backlog is read in micro-batches of so many files of each log.
+FILES_PER_TRIGGER = 64
+
+
 def run_sync_stream(
     spark: SparkSession,
     change_folder: str,
@@ -33,26 +36,35 @@ def run_sync_stream(
     work: str,
     change_name: str | None = "db_changes",
     rule_name: str | None = "rule_changes",
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_TRIGGER,
+    **options,
 ) -> StreamingSync:
     """Run the continuous sync over file topics until both are drained."""
-    job = StreamingSync(dim_rules, os.path.join(work, "store"))
+    job = StreamingSync(dim_rules, os.path.join(work, "store"), **options)
     changes = topics.file_topic(spark, change_folder, topics.CHANGE_SCHEMA, change_name, max_files_per_trigger)
     rules = topics.file_topic(spark, rule_folder, topics.RULE_LOG_SCHEMA, rule_name, max_files_per_trigger)
     job.start(changes, rules, os.path.join(work, "checkpoint")).awaitTermination()
     return job
 
 
-def _synced(spark: SparkSession, folder: str, name: str) -> StreamingSync:
-    return run_sync_stream(spark, folder, folder, read_rules(spark, folder), new_work_dir(spark, name))
+def _synced(spark: SparkSession, folder: str, name: str, **options) -> StreamingSync:
+    work = new_work_dir(spark, name)
+    return run_sync_stream(spark, folder, folder, read_rules(spark, folder), work, **options)
 
 
 def dimension_sync_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _synced(spark, folder, "dimension_sync_stream").current_cells(spark)
 
 
+def dimension_sync_managed_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Sync with sink tables created, dropped and recreated as rules change; the stored tables."""
+    job = _synced(spark, folder, "dimension_sync_managed_stream", manage_tables=True)
+    job.compact(spark)
+    return job.compacted_cells(spark)
+
+
 def route_as_of_stream(spark: SparkSession, folder: str) -> DataFrame:
-    return _synced(spark, folder, "route_as_of_stream").routed(spark)
+    return _synced(spark, folder, "route_as_of_stream", keep_routed=True).routed(spark)
 
 
 def to_cells_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +79,8 @@ def compact_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Compact the stored cells of a streaming sync into one current copy."""
     work = new_work_dir(spark, "compact_cells")
     job = run_sync_stream(spark, folder, folder, read_rules(spark, folder), work)
-    return sinks.read_sink_tables(spark, job.compact(spark))
+    job.compact(spark)
+    return job.compacted_cells(spark)
 
 
 def _rule_state(spark: SparkSession, folder: str, name: str, with_snapshot: bool) -> DataFrame:
@@ -104,10 +117,10 @@ def replay_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_scan_latest(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages logged after the job started; none when nothing new arrives."""
+    """Messages that arrive after the job started; none when nothing new does."""
     work = new_work_dir(spark, "stream_scan_latest")
     stream = topics.from_latest(
-        spark, topics.file_topic(spark, folder, topics.CHANGE_SCHEMA, "db_changes"), read_changes(spark, folder)
+        spark, folder, topics.CHANGE_SCHEMA, os.path.join(work, "start"), "db_changes"
     )
     out = os.path.join(work, "messages")
     sink_to_files(stream, out, os.path.join(work, "checkpoint")).awaitTermination()

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from dimweave.operators import rules as rule_ops
 from dimweave.operators import sinks
+from dimweave.operators.cells import CELL_COLUMNS
 from dimweave.operators.changes import DEFAULT_DATABASE, decoded_text, is_valid_change, with_parsed
 from dimweave.operators.routing import (
     ROUTED_COLUMNS,
@@ -26,8 +27,10 @@ from dimweave.operators.routing import (
     listed_columns,
     prune,
     row_key,
+    rule_side,
 )
 from dimweave.operators.rules import RULE_FIELDS
+from dimweave.session import cut
 
 # Outcomes of a message, in the order they are decided.
 OUTCOMES = ["null_value", "malformed", "invalid", "unrouted", "missing_key", "delete", "upsert"]
@@ -60,9 +63,7 @@ def parse_log(changes: DataFrame, database: str = DEFAULT_DATABASE) -> DataFrame
         "seq", F.when(F.col("value").isNotNull(), decoded_text(F.col("value"))).alias("value")
     )
     parsed = with_parsed(decoded)
-    return parsed.withColumn(
-        "valid", F.coalesce(F.col("ok"), F.lit(False)) & is_valid_change(database)
-    )
+    return parsed.withColumn("valid", F.coalesce("ok", F.lit(False)) & is_valid_change(database))
 
 
 def route_parsed(parsed: DataFrame, versions: DataFrame) -> DataFrame:
@@ -175,20 +176,29 @@ def reduce_exploded(rows: DataFrame, skip_empty: bool = True) -> DataFrame:
     return reduced.withColumn("cutoff", F.max("delete_seq").over(per_row))
 
 
-def current_from_reduced(reduced: DataFrame, resets: DataFrame | None = None) -> DataFrame:
-    """Current cells from ``reduce_exploded`` output and optional table resets."""
-    cells = reduced.where(F.col("column").isNotNull() & F.col("w").isNotNull())
+def latest_rows(
+    rows: DataFrame, skip_empty: bool = True, resets: DataFrame | None = None
+) -> DataFrame:
+    """Current cells and last deletes, in the form of ``explode_keyed`` rows.
+
+    Folding these together with any other rows, earlier or later ones, gives
+    what folding all rows would: they are all that a store has to keep.
+    """
+    reduced = reduce_exploded(rows, skip_empty)
+    is_delete = F.col("delete_seq").isNotNull()
     cutoff = F.col("cutoff")
     if resets is not None:
-        cells = cells.join(F.broadcast(resets), "sink_table", "left")
-        cutoff = F.greatest(F.col("cutoff"), F.col("reset_seq"))
-    return cells.where(cutoff.isNull() | (F.col("w.seq") > cutoff)).select(
+        reduced = reduced.join(rule_side(resets), "sink_table", "left")
+        cutoff = F.greatest(cutoff, F.col("reset_seq"))
+    current = F.col("w").isNotNull() & (cutoff.isNull() | (F.col("w.seq") > cutoff))
+    return reduced.where(is_delete | current).select(
         "sink_table",
         "row_key",
         F.col("w.family").alias("family"),
+        F.coalesce("delete_seq", "w.seq").alias("seq"),
+        is_delete.alias("is_delete"),
         "column",
         F.col("w.value").alias("value"),
-        F.col("w.seq").alias("seq"),
     )
 
 
@@ -196,10 +206,10 @@ def fold_exploded(rows: DataFrame, skip_empty: bool = True, resets: DataFrame |
     """Current cells from exploded cell and delete-marker rows.
 
     The reduction (see ``reduce_exploded``) keeps a few rows per key, so a
-    key holding most of the log costs one row per map task; a broadcast of
-    the per-table resets applies table drops.
+    key holding most of the log costs one row per map task.  ``resets`` holds
+    the last drop of each table.
     """
-    return current_from_reduced(reduce_exploded(rows, skip_empty), resets)
+    return latest_rows(rows, skip_empty, resets).where(~F.col("is_delete")).select(*CELL_COLUMNS)
 
 
 def fold_keyed(keyed: DataFrame, skip_empty: bool = True, resets: DataFrame | None = None) -> DataFrame:
@@ -276,7 +286,7 @@ def staged_rows(classified: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame
 
 @dataclass(frozen=True)
 class SyncStore:
-    """Locations written by a sync run."""
+    """Locations written by one sync run."""
 
     root: str
 
@@ -297,6 +307,12 @@ class SyncStore:
         return f"{self.root}/catalog"
 
 
+def latest_store(spark: SparkSession, store_root: str) -> SyncStore | None:
+    """What the last complete run under ``store_root`` stored."""
+    root = sinks.latest_complete(spark, store_root)
+    return None if root is None else SyncStore(root)
+
+
 def read_staged(spark: SparkSession, store: SyncStore, kind: str) -> DataFrame:
     frame = spark.read.schema(STAGED_SCHEMA).parquet(store.staged)
     return frame.where(F.col("kind") == kind)
@@ -318,12 +334,17 @@ def run_sync(
     The first write parses every message once and stores its cells, delete
     markers and rejects under ``staged`` (partitioned by kind); the reject
     partition is the quarantine.  With ``manage_tables`` the table catalog is
-    written too, and every live sink table exists, empty or not.  The fold then reads only the staged cells,
-    so a lost executor costs a re-read of stored files, not a re-parse.
+    written too, and every live sink table exists, empty or not.  The fold
+    then reads only the staged cells, so a lost executor costs a re-read of
+    stored files, not a re-parse.
+
+    Each run writes a new folder below ``store_root`` and marks it complete
+    last.  Readers take the last complete one (``latest_store``), so nothing
+    of an earlier run stays behind in the tables.
     """
-    store = SyncStore(store_root)
+    store = SyncStore(sinks.new_folder(store_root))
     classified = classify(changes, rule_versions(dim_rules, rule_changes), database)
-    staged_rows(classified).write.mode("overwrite").partitionBy("kind").parquet(store.staged)
+    staged_rows(classified).write.partitionBy("kind").parquet(store.staged)
     resets = live = None
     if manage_tables and rule_changes is not None:
         actions = rule_ops.table_lifecycle(dim_rules, rule_changes)
@@ -409,28 +430,43 @@ def rule_version_usage(classified: DataFrame, versions: DataFrame) -> DataFrame:
     )
 
 
-def key_change_orphans(classified: DataFrame, current: DataFrame) -> DataFrame:
+def key_change_orphans(classified: DataFrame) -> DataFrame:
     """Routed updates whose old image names a different row key.
 
-    Only the keys are carried to the de-duplication by seq, never payloads.
+    The keys of all routed changes, without payloads, are written once to the
+    checkpoint folder; both the moves and the rows that still exist are read
+    from there, so the log is parsed once.
     """
-    updates = classified.where(
-        F.col("outcome").isin("missing_key", "delete", "upsert") & (F.col("op") == "update")
+    routed = classified.where(F.col("outcome").isin("missing_key", "delete", "upsert"))
+    writes = F.exists(F.map_values("pruned"), lambda v: v.isNotNull() & (v != ""))
+    keys = cut(
+        routed.select(
+            "seq",
+            "op",
+            "outcome",
+            "sink_table",
+            "row_key",
+            F.try_element_at("old", "sink_row_key").alias("old_key"),
+            F.try_element_at("data", "sink_row_key").alias("new_key"),
+            F.coalesce(writes, F.lit(False)).alias("writes"),
+        )
     )
-    old_key = F.try_element_at(F.col("old"), F.col("sink_row_key"))
-    new_key = F.try_element_at(F.col("data"), F.col("sink_row_key"))
-    moved = (
-        updates.select("seq", "sink_table", old_key.alias("old_key"), new_key.alias("new_key"))
-        .where(F.col("old_key").isNotNull() & ~F.col("old_key").eqNullSafe(F.col("new_key")))
-        .dropDuplicates(["seq"])
+    moved = keys.where(
+        (F.col("op") == "update")
+        & F.col("old_key").isNotNull()
+        & ~F.col("old_key").eqNullSafe(F.col("new_key"))
+    ).dropDuplicates(["seq"])
+    written = F.max(F.when((F.col("outcome") == "upsert") & F.col("writes"), F.col("seq")))
+    deleted = F.max(F.when(F.col("outcome") == "delete", F.col("seq")))
+    stored = (
+        keys.where("outcome != 'missing_key'")
+        .groupBy("sink_table", F.col("row_key").alias("old_key"))
+        .agg((written > F.coalesce(deleted, F.lit(-(2**63)))).alias("_kept"))
     )
-    stored = current.select(
-        "sink_table", F.col("row_key").alias("old_key"), F.lit(True).alias("_kept")
-    ).dropDuplicates(["sink_table", "old_key"])
     return moved.join(stored, ["sink_table", "old_key"], "left").select(
         "seq",
         "sink_table",
         "old_key",
         "new_key",
-        F.coalesce(F.col("_kept"), F.lit(False)).alias("old_row_kept"),
+        F.coalesce("_kept", F.lit(False)).alias("old_row_kept"),
     )

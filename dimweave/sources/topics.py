@@ -1,17 +1,20 @@
 """Streaming readers for the change-log topic and the rule change log.
 
 Files: a folder of Parquet files with the topic's columns, read in arrival
-order; ``name`` limits the folder to one file name.  Kafka: the topic's
-messages, where ``seq`` is the message offset, which orders the log when
-the topic has a single partition (multi-partition topics must carry their
-own position column).
+order, or one table ``<name>.parquet`` of a folder, stored as a file or as a
+folder of files.  Kafka: the topic's messages with the position that the
+producer gave them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dimweave.streaming.store import is_folder, path_exists
+
 CHANGE_SCHEMA = "seq bigint, kafka_ts timestamp, value binary"
 RULE_LOG_SCHEMA = "seq bigint, value string"
 
@@ -23,10 +26,14 @@ def file_topic(
     name: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files of ``folder`` (only ``<name>.parquet`` if given)."""
+    """Stream the Parquet files of ``folder``, or of its table ``<name>.parquet`` if given."""
     reader = spark.readStream.schema(schema)
     if name is not None:
-        reader = reader.option("pathGlobFilter", f"{name}.parquet")
+        table = os.path.join(folder, f"{name}.parquet")
+        if is_folder(spark, table):
+            folder = table
+        else:
+            reader = reader.option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
@@ -36,14 +43,18 @@ def kafka_topic(
     spark: SparkSession,
     bootstrap_servers: str,
     topic: str,
+    position: Column,
     starting: str = "latest",
     group_id_prefix: str | None = None,
     options: dict | None = None,
 ) -> DataFrame:
     """Stream a Kafka topic as ``(seq, kafka_ts, value binary)``.
 
-    ``starting`` is ``latest`` (the live job) or ``earliest`` (a replay).
-    Keys, headers and partitions are not used.
+    ``position`` gives each message's place in the capture log from the
+    topic's columns (``key``, ``value``, ``headers`` and so on).  Changes are
+    routed by comparing it with the rule log's, so both topics must carry
+    positions of one numbering; offsets of two topics are none.  ``starting``
+    is ``latest`` (the live job) or ``earliest`` (a replay).
     """
     reader = (
         spark.readStream.format("kafka")
@@ -58,17 +69,23 @@ def kafka_topic(
         reader = reader.option(key, value)
     frame = reader.load()
     return frame.select(
-        F.col("offset").alias("seq"), F.col("timestamp").alias("kafka_ts"), F.col("value")
+        position.cast("bigint").alias("seq"), F.col("timestamp").alias("kafka_ts"), F.col("value")
     )
 
 
-def from_latest(spark: SparkSession, stream: DataFrame, existing: DataFrame) -> DataFrame:
-    """Messages of ``stream`` logged after everything already in ``existing``.
+def from_latest(
+    spark: SparkSession, folder: str, schema: str, start: str, name: str | None = None
+) -> DataFrame:
+    """Stream the messages of files that were not there at the first start.
 
-    For a file topic this starts the stream at its latest position: the
-    highest seq present at start-up is read once and older messages skipped.
+    The files present then are listed once in the folder ``start``, which
+    belongs beside the stream's checkpoint.  A restart uses that list, so what
+    arrived while the job was down is read, as is any late message.
     """
-    latest = existing.agg(F.max("seq").alias("m")).first()["m"]
-    if latest is None:
-        return stream
-    return stream.where(F.col("seq") > F.lit(latest))
+    if not path_exists(spark, os.path.join(start, "_SUCCESS")):
+        source = folder if name is None else os.path.join(folder, f"{name}.parquet")
+        present = spark.read.schema(schema).parquet(source)
+        files = present.select(F.col("_metadata.file_path").alias("_file")).distinct()
+        files.write.mode("overwrite").parquet(start)
+    stream = file_topic(spark, folder, schema, name).select("*", F.col("_metadata.file_path").alias("_file"))
+    return stream.join(spark.read.schema("_file string").parquet(start), "_file", "left_anti").drop("_file")

@@ -44,8 +44,8 @@ class RuleStateStream:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = st.read_before(spark, self.state_root, STATE_SCHEMA, batch_id)
-        last = previous.agg(F.max("batch_id").alias("m")).first()["m"]
+        last = self.commits.last(spark, before=batch_id)
+        previous = st.read_table(spark, self.state_root, STATE_SCHEMA)
         previous = previous.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
         incoming = rule_ops.rule_messages(batch.select("seq", "value")).select(
             "source_table", "op", *RULE_FIELDS[1:], "seq"

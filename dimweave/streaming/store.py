@@ -21,6 +21,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(hpath.getFileSystem(conf).exists(hpath))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(conf)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def write_partition(frame: DataFrame, root: str, batch_id: int) -> None:
     """Replace partition ``batch_id`` of the table at ``root`` with ``frame``."""
     (
@@ -63,13 +71,20 @@ class BatchCommits:
             "batch_id"
         )
 
-    def last(self, spark: SparkSession) -> int | None:
-        """Highest committed batch id; batches run in order, so all below it are done."""
+    def last(self, spark: SparkSession, before: int | None = None) -> int | None:
+        """Highest committed batch id (below ``before``); batches run in order, so all up to it are done."""
         if not path_exists(spark, self.root):
             return None
         frame = spark.read.schema("done boolean, max_seq bigint, batch_id bigint").parquet(self.root)
+        if before is not None:
+            frame = frame.where(F.col("batch_id") < F.lit(before))
         return frame.agg(F.max("batch_id").alias("m")).first()["m"]
 
+    def max_seq(self, spark: SparkSession, upto: int) -> int | None:
+        """Highest change seq that the batches up to ``upto`` stored."""
+        frame = spark.read.schema("done boolean, max_seq bigint, batch_id bigint").parquet(self.root)
+        return frame.where(F.col("batch_id") <= F.lit(upto)).agg(F.max("max_seq").alias("m")).first()["m"]
+
     def visible(self, spark: SparkSession, frame: DataFrame) -> DataFrame:
         """Rows of ``frame`` written by committed batches."""
         last = self.last(spark)

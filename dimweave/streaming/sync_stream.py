@@ -5,8 +5,8 @@ one checkpoint pins the offsets of both.  Each micro-batch:
 
 1. appends its rule messages to the stored rule log and rebuilds the rule
    versions (rule data is small: one row per rule edit);
-2. parses its change messages once and stores the valid ones, so they can
-   be routed again if an earlier rule arrives later;
+2. parses its change messages once and stores the text of the valid ones, so
+   that they can be routed again if an earlier rule arrives later;
 3. finds the seq spans whose governing rule changed because of rule
    messages new in this batch, records them as voids, and routes the stored
    changes in those spans again, reading only batches whose stored seq
@@ -20,7 +20,12 @@ logs are split into batches or ordered within them.  Work per batch follows
 the batch (plus the stored changes of a span voided by a late rule), not the
 size of the stored tables.  Readers drop rows of voided spans written before
 the void, keep committed batches only and fold the cells, on top of the
-latest compacted base when one exists.
+latest compacted base when one exists.  A base keeps the last delete of each
+row beside its cells, so an older change that arrives later stays deleted.
+
+With table management on, rule messages also create, drop and recreate sink
+tables: cells older than their table's last drop are gone, whenever they
+arrive.
 """
 
 from __future__ import annotations
@@ -36,12 +41,14 @@ from dimweave.operators import rules as rule_ops
 from dimweave.operators import sinks
 from dimweave.operators.cells import CELL_COLUMNS
 from dimweave.operators.changes import DEFAULT_DATABASE
-from dimweave.plans import maintenance, sync
+from dimweave.operators.routing import ROUTED_COLUMNS, rule_side
+from dimweave.plans import sync
 from dimweave.streaming import store as st
 
-PARSED_SCHEMA = (
-    "seq bigint, value string, ok boolean, database string, table string, type string, "
-    "data map<string,string>, old map<string,string>, valid boolean"
+CHANGE_SCHEMA = "seq bigint, table string, value string"
+ROUTED_SCHEMA = (
+    "seq bigint, op string, data map<string,string>, source_table string, sink_table string, "
+    "sink_family string, sink_columns string, sink_row_key string"
 )
 RULE_LOG_SCHEMA = "seq bigint, value string"
 LOG_SCHEMA = (
@@ -50,6 +57,10 @@ LOG_SCHEMA = (
 )
 VOID_SCHEMA = "source_table string, lo bigint, hi bigint"
 BASE_SCHEMA = "path string, max_seq bigint"
+BASE_ROWS_SCHEMA = (
+    "row_key string, family string, seq bigint, column string, value string, "
+    "is_delete boolean, sink_table string"
+)
 
 
 def tagged_union(change_stream: DataFrame, rule_stream: DataFrame) -> DataFrame:
@@ -77,6 +88,7 @@ class StreamStore:
         self.rule_log = os.path.join(root, "rule_log")
         self.changes = os.path.join(root, "changes")
         self.log = os.path.join(root, "log")
+        self.routed = os.path.join(root, "routed")
         self.voids = os.path.join(root, "voids")
         self.bases = os.path.join(root, "bases")
         self.commits = st.BatchCommits(root)
@@ -85,10 +97,20 @@ class StreamStore:
 class StreamingSync:
     """The micro-batch function of the continuous sync and its readers."""
 
-    def __init__(self, dim_rules: DataFrame, store_root: str, database: str = DEFAULT_DATABASE):
+    def __init__(
+        self,
+        dim_rules: DataFrame,
+        store_root: str,
+        database: str = DEFAULT_DATABASE,
+        manage_tables: bool = False,
+        keep_routed: bool = False,
+    ):
+        """``keep_routed`` also stores every routed change, for ``routed``."""
         self.dim_rules = dim_rules
         self.store = StreamStore(store_root)
         self.database = database
+        self.manage_tables = manage_tables
+        self.keep_routed = keep_routed
 
     # -- writing ---------------------------------------------------------
 
@@ -108,7 +130,7 @@ class StreamingSync:
         parsed = sync.parse_log(changes, self.database).persist(StorageLevel.MEMORY_AND_DISK)
         stored = Observation(f"stored-{batch_id}")
         valid = parsed.where(F.col("valid")).observe(stored, F.max("seq").alias("max_seq"))
-        st.write_partition(valid, s.changes, batch_id)
+        st.write_partition(valid.select("seq", "table", "value"), s.changes, batch_id)
 
         spans = self._changed_spans(rule_msgs, prior_log, full_log).persist()
         # Spans are rule metadata: one row per rule message new in this batch.
@@ -121,8 +143,8 @@ class StreamingSync:
                 # the semi-join on the partition column prunes the others.
                 batches = s.commits.batches_after(spark, bounds["lo"], batch_id)
                 earlier = (
-                    st.read_table(spark, s.changes, PARSED_SCHEMA)
-                    .join(F.broadcast(batches), "batch_id", "left_semi")
+                    st.read_table(spark, s.changes, CHANGE_SCHEMA)
+                    .join(rule_side(batches), "batch_id", "left_semi")
                     .where((F.col("seq") > F.lit(bounds["lo"])) & F.col("table").isin(bounds["tables"]))
                     .drop("batch_id")
                 )
@@ -131,8 +153,9 @@ class StreamingSync:
                     & (F.col("seq") > F.col("lo"))
                     & (F.col("hi").isNull() | (F.col("seq") < F.col("hi")))
                 )
-                again = earlier.join(F.broadcast(spans), in_span, "left_semi")
-                to_route = parsed.unionByName(again)
+                again = earlier.join(rule_side(spans), in_span, "left_semi")
+                again = again.select("seq", F.col("value").cast("binary").alias("value"))
+                to_route = parsed.unionByName(sync.parse_log(again, self.database))
 
         classified = sync.route_parsed(to_route, versions)
         staged = sync.staged_rows(classified, carry=("source_table",))
@@ -143,6 +166,8 @@ class StreamingSync:
             .partitionBy("batch_id", "kind")
             .parquet(s.log)
         )
+        if self.keep_routed:
+            st.write_partition(sync.routed_rows(classified), s.routed, batch_id)
         s.commits.commit(spark, batch_id, stored.get.get("max_seq"))
         for frame in (spans, parsed, batch):
             frame.unpersist()
@@ -203,32 +228,57 @@ class StreamingSync:
             & (F.col("hi").isNull() | (F.col("seq") < F.col("hi")))
             & (F.col("batch_id") < F.col("v_batch"))
         )
-        return rows.join(F.broadcast(voids), voided, "left_anti")
+        return rows.join(rule_side(voids), voided, "left_anti")
 
     def cell_log(self, spark: SparkSession) -> DataFrame:
         """Per-message cells and delete markers of every committed batch."""
         rows = self._live(spark, self.store.log, LOG_SCHEMA)
         return rows.where(F.col("kind") == "cell").drop("reason", "kind")
 
+    def catalog(self, spark: SparkSession) -> DataFrame:
+        """The sink tables that the committed rule messages leave, with their last reset."""
+        log = self.store.commits.visible(spark, st.read_table(spark, self.store.rule_log, RULE_LOG_SCHEMA))
+        actions = rule_ops.table_lifecycle(self.dim_rules, log.drop("batch_id"))
+        return sinks.table_catalog(actions, rule_ops.SINK_NAME_PATTERN)
+
+    def _resets(self, spark: SparkSession) -> DataFrame | None:
+        return sync.table_resets(self.catalog(spark)) if self.manage_tables else None
+
     def compact(self, spark: SparkSession) -> str | None:
         """Fold every committed batch into a base copy of the sink tables.
 
-        The base is written to a new folder named after the last batch it
-        holds; a row in ``bases`` recording that batch and the highest seq it
-        folded is written last, so readers use the base only once it is
-        complete.  Returns the base folder, or None before the first batch.
+        The previous base and the batches after it are folded into a new
+        folder; a row in ``bases`` recording the last batch and the highest
+        seq of all folded changes is written last, so readers use the base
+        only once it is complete.  With table management on, live tables
+        without cells exist too.  Returns the folder, or None before the first batch.
         """
         last = self.store.commits.last(spark)
         if last is None:
             return None
-        target = os.path.join(self.store.root, f"base-{last}")
-        rows = self.cell_log(spark).where(F.col("batch_id") <= F.lit(last)).drop("batch_id", "source_table")
-        sinks.write_sink_tables(sync.fold_exploded(rows), target)
-        high = sinks.read_sink_tables(spark, target).agg(F.max("seq").alias("m")).first()["m"]
+        target = sinks.new_folder(self.store.root)
+        rows = sync.latest_rows(self._rows_to_fold(spark, last), resets=self._resets(spark))
+        if self.manage_tables:
+            live = self.catalog(spark).where("live").select("sink_table", F.lit(False).alias("is_delete"))
+            rows = rows.unionByName(live, allowMissingColumns=True)
+        rows.hint("rebalance", "is_delete", "sink_table").write.partitionBy("is_delete", "sink_table").parquet(target)
+        high = self.store.commits.max_seq(spark, last)
         record = spark.range(1).select(F.lit(target).alias("path"), F.lit(high).cast("bigint").alias("max_seq"))
         st.write_partition(record, self.store.bases, last)
         return target
 
+    def compacted_cells(self, spark: SparkSession) -> DataFrame:
+        """The sink tables of the latest base, as cells."""
+        bases = st.read_table(spark, self.store.bases, BASE_SCHEMA).orderBy(F.col("batch_id").desc())
+        latest = bases.first()
+        if latest is None:
+            return spark.createDataFrame([], sinks.CELL_SCHEMA)
+        return self._base_rows(spark, latest["path"]).where(~F.col("is_delete")).select(*CELL_COLUMNS)
+
+    @staticmethod
+    def _base_rows(spark: SparkSession, path: str) -> DataFrame:
+        return spark.read.schema(BASE_ROWS_SCHEMA).parquet(path).where(F.col("row_key").isNotNull())
+
     def _usable_base(self, spark: SparkSession):
         """The latest complete base no later void reaches into, as (batch, path)."""
         bases = st.read_table(spark, self.store.bases, BASE_SCHEMA)
@@ -242,6 +292,18 @@ class StreamingSync:
             return None
         return upto, path
 
+    def _rows_to_fold(self, spark: SparkSession, last: int | None = None, use_base: bool = True) -> DataFrame:
+        """Cells and deletes up to batch ``last``: a usable base and the batches after it, or all batches."""
+        log = self.cell_log(spark)
+        if last is not None:
+            log = log.where(F.col("batch_id") <= F.lit(last))
+        base = self._usable_base(spark) if use_base else None
+        if base is None:
+            return log.drop("batch_id", "source_table")
+        upto, path = base
+        later = log.where(F.col("batch_id") > F.lit(upto)).drop("batch_id", "source_table")
+        return self._base_rows(spark, path).unionByName(later)
+
     def current_cells(self, spark: SparkSession, skip_empty: bool = True) -> DataFrame:
         """Current dimension cells of every committed batch.
 
@@ -249,14 +311,8 @@ class StreamingSync:
         folded on top of it; otherwise the whole cell log is folded.  A base
         drops empty values, so readers keeping them fold the whole log.
         """
-        log = self.cell_log(spark)
-        base = self._usable_base(spark) if skip_empty else None
-        if base is None:
-            return sync.fold_exploded(log.drop("batch_id", "source_table"), skip_empty)
-        upto, path = base
-        tail = log.where(F.col("batch_id") > F.lit(upto)).drop("batch_id", "source_table")
-        stored = maintenance.as_cell_rows(sinks.read_sink_tables(spark, path))
-        return sync.fold_exploded(stored.unionByName(tail), skip_empty)
+        rows = self._rows_to_fold(spark, use_base=skip_empty)
+        return sync.fold_exploded(rows, skip_empty, self._resets(spark))
 
     def cells(self, spark: SparkSession) -> DataFrame:
         """Per-message cells, one per (seq, column) of each keyed upsert."""
@@ -264,16 +320,8 @@ class StreamingSync:
         return rows.dropDuplicates(["seq", "column"]).select(*CELL_COLUMNS)
 
     def routed(self, spark: SparkSession) -> DataFrame:
-        """Stored changes routed by the rule in force at their seq.
-
-        Routing is a function of the change and the rule log alone, so it is
-        derived from the stored changes and the complete stored rule log.
-        """
-        commits = self.store.commits
-        changes = commits.visible(spark, st.read_table(spark, self.store.changes, PARSED_SCHEMA))
-        rule_log = commits.visible(spark, st.read_table(spark, self.store.rule_log, RULE_LOG_SCHEMA))
-        versions = rule_ops.rule_intervals(self.dim_rules, rule_log.drop("batch_id"))
-        return sync.routed_rows(sync.route_parsed(changes.drop("batch_id"), versions))
+        """Changes routed by the rule in force at their seq, if ``keep_routed`` is on."""
+        return self._live(spark, self.store.routed, ROUTED_SCHEMA).select(*ROUTED_COLUMNS)
 
     def quarantine(self, spark: SparkSession) -> DataFrame:
         """Rejected message rows ``(seq, reason, value)`` of every committed batch."""

@@ -89,8 +89,9 @@ def test_incremental_merge_equals_full_run(spark, data_root, tmp_path, fraction)
     store = sync.run_sync(spark, changes.where(F.col("seq") <= at), rules, early_rules, str(tmp_path / "store"))
     versions = rule_ops.rule_intervals(rules, early_rules.unionByName(rule_changes.where(F.col("seq") > at)))
     later = sync.classify(changes.where(F.col("seq") > at), versions)
-    maintenance.merge_into(spark, store.tables, sync.keyed_rows(later), str(tmp_path / "staging"))
-    got = {tuple(r) for r in sinks.read_sink_tables(spark, store.tables).select(*CELLS).collect()}
+    maintenance.merge_into(store.tables, sync.keyed_rows(later))
+    maintenance.merge_into(store.tables, sync.keyed_rows(later))
+    got = {tuple(r) for r in maintenance.read_merged(spark, store.tables).select(*CELLS).collect()}
     want, _, _ = replay(load(folder, "db_changes"), load(folder, "dim_rules"), load(folder, "rule_changes"))
     assert got == want
 
@@ -109,22 +110,22 @@ def test_key_change_orphans(spark):
     )
     rules = spark.createDataFrame([("s", "dim_s", "info", "id,n", "id", None)], "source_table string, sink_table string, sink_family string, sink_columns string, sink_row_key string, remark string")
     classified = sync.classify(changes, sync.static_versions(rules))
-    got = {r["seq"]: tuple(r)[1:] for r in sync.key_change_orphans(classified, sync.fold_keyed(sync.keyed_rows(classified))).collect()}
+    got = {r["seq"]: tuple(r)[1:] for r in sync.key_change_orphans(classified).collect()}
     assert got == {2: ("dim_s", "7", "8", True), 4: ("dim_s", "4", "5", False)}
 
 
-def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
-    rows = [("t", str(k), "info", "a", f"v{k}", k) for k in range(40)]
+def test_merge_writes_only_the_rows_it_touches(spark, tmp_path):
+    rows = [("t", str(k), "info", "a", f"v{k}", k) for k in range(40)] + [("u", "1", "info", "a", "x", 1)]
     root = str(tmp_path / "tables")
     sinks.write_sink_tables(_cells(spark, rows), root)
-    before = {p.name: sorted(f.name for f in p.iterdir()) for p in (tmp_path / "tables" / "sink_table=t").iterdir()}
+    before = sorted(p.name for p in (tmp_path / "tables").rglob("*"))
     keyed = spark.createDataFrame(
         [(100, "update", "t", "info", "3", {"a": "new"}), (101, "delete", "t", "info", "5", None)],
         "seq bigint, op string, sink_table string, sink_family string, row_key string, data map<string,string>",
     )
-    maintenance.merge_into(spark, root, keyed, str(tmp_path / "staging"))
-    after = {p.name: sorted(f.name for f in p.iterdir()) for p in (tmp_path / "tables" / "sink_table=t").iterdir()}
-    touched = {f"bucket={r['b']}" for r in spark.createDataFrame([("3",), ("5",)], "k string").select(sinks.key_bucket(F.col("k")).alias("b")).collect()}
-    assert {name for name in before if before[name] != after.get(name)} == touched
-    got = {(r["row_key"], r["value"]) for r in sinks.read_sink_tables(spark, root).collect()}
+    maintenance.merge_into(root, keyed)
+    assert sorted(p.name for p in (tmp_path / "tables").rglob("*")) == before
+    assert {p.name for p in (tmp_path / "tables-merged").glob("sink_table=*")} == {"sink_table=t"}
+    assert spark.read.parquet(f"{root}-merged").count() == 2
+    got = {(r["row_key"], r["value"]) for r in maintenance.read_merged(spark, root).where("sink_table = 't'").collect()}
     assert ("3", "new") in got and not any(k == "5" for k, _ in got) and len(got) == 39

@@ -111,10 +111,16 @@ def test_sync_job_writes_tables_and_quarantine(spark, tmp_path):
     brand = sinks.read_sink_table(spark, store.tables, "dim_brand").collect()
     assert {(r["row_key"], r["column"]) for r in brand} == {("1", "id"), ("1", "name")}
     assert sinks.is_complete(spark, store.root)
-    # Writing again with the same input leaves the same stored tables.
+    # Running again with the same input leaves the same stored tables.
     sync.run_sync(spark, changes, rules_frame(spark), None, root)
-    again = sorted(tuple(r) for r in sinks.read_sink_tables(spark, store.tables).collect())
-    assert first == again
+    again = sync.latest_store(spark, root)
+    assert again.root.split("/")[-1] != store.root.split("/")[-1]
+    assert first == sorted(tuple(r) for r in sinks.read_sink_tables(spark, again.tables).collect())
+    # After a delete that empties a table, nothing of the earlier run is left in it.
+    gone = '{"database":"shop","table":"brand","type":"delete","data":{"id":1,"name":"x"}}'
+    sync.run_sync(spark, changes.unionByName(changes_frame(spark, [(99, gone)])), rules_frame(spark), None, root)
+    stored = sinks.read_sink_tables(spark, sync.latest_store(spark, root).tables)
+    assert {r["sink_table"] for r in stored.collect()} == {"dim_sku"}
     q = sorted((r["seq"], r["reason"]) for r in sync.read_quarantine(spark, store).collect())
     assert q == [(14, "missing_key"), (19, "malformed")]
 

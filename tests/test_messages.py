@@ -95,10 +95,17 @@ def test_latest_scan_reads_only_new_messages(spark, data_root, tmp_path):
     changes = read_changes(spark, folder)
     at = queries.midpoint_seq(changes)
     changes.where(F.col("seq") <= at).coalesce(1).write.parquet(topic)
-    stream = topics.from_latest(spark, topics.file_topic(spark, topic, topics.CHANGE_SCHEMA), spark.read.parquet(topic))
-    changes.where(F.col("seq") > at).coalesce(1).write.mode("append").parquet(topic)
     out = str(tmp_path / "out")
-    sink_to_files(stream, out, str(tmp_path / "checkpoint")).awaitTermination()
-    got = read_sunk(spark, out, topics.CHANGE_SCHEMA)
-    assert got.count() == changes.where(F.col("seq") > at).count()
-    assert got.where(F.col("seq") <= at).count() == 0
+
+    def run():
+        stream = topics.from_latest(spark, topic, topics.CHANGE_SCHEMA, str(tmp_path / "start"))
+        sink_to_files(stream, out, str(tmp_path / "checkpoint")).awaitTermination()
+        return read_sunk(spark, out, topics.CHANGE_SCHEMA)
+
+    assert run().count() == 0
+    # While the job is down, newer messages arrive, and late ones of lower positions.
+    changes.where(F.col("seq") > at).coalesce(1).write.mode("append").parquet(topic)
+    changes.where(F.col("seq") <= at).limit(7).write.mode("append").parquet(topic)
+    assert run().count() == changes.where(F.col("seq") > at).count() + 7
+    changes.limit(3).write.mode("append").parquet(topic)
+    assert run().count() == changes.where(F.col("seq") > at).count() + 10

@@ -66,9 +66,9 @@ def test_sync_equals_replay_and_merge(spark, tmp_path_factory, draws, data):
     root = str(tmp_path_factory.mktemp("merge"))
     store = sync.run_sync(spark, frame.where(F.col("seq") <= cut), rules, None, f"{root}/store")
     later = sync.classify(frame.where(F.col("seq") > cut), sync.static_versions(rules))
-    maintenance.merge_into(spark, store.tables, sync.keyed_rows(later), f"{root}/staging")
+    maintenance.merge_into(store.tables, sync.keyed_rows(later))
     want, _, _ = replay(rows, [RULE], None)
-    assert _cells(sinks.read_sink_tables(spark, store.tables)) == want
+    assert _cells(maintenance.read_merged(spark, store.tables)) == want
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])

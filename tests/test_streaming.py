@@ -14,6 +14,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dimweave.operators import rules as rule_ops
+from dimweave.operators import sinks
 from dimweave.operators.routing import to_cells
 from dimweave.operators.skew import count_by_key
 from dimweave.plans import maintenance, sync
@@ -65,7 +66,7 @@ def test_stream_equals_batch_with_late_rules(spark, folder, tmp_path):
     work = str(tmp_path)
     change_dir, rule_dir = _staged(spark, folder, work)
     rules = read_rules(spark, folder)
-    job = StreamingSync(rules, f"{work}/store")
+    job = StreamingSync(rules, f"{work}/store", keep_routed=True)
     _start(spark, job, change_dir, rule_dir, f"{work}/checkpoint")
     assert job.store.commits.last(spark) >= 4
 
@@ -81,7 +82,7 @@ def test_stream_equals_batch_with_late_rules(spark, folder, tmp_path):
     first = maintenance.compact(spark, job.cell_log(spark), f"{work}/tables")
     compacted = spark.read.parquet(first)
     assert _bag(compacted, CELLS) == _bag(job.current_cells(spark), CELLS)
-    assert maintenance.current_copy(spark, f"{work}/tables").endswith(os.path.basename(first))
+    assert sinks.latest_complete(spark, f"{work}/tables").endswith(os.path.basename(first))
 
 
 def test_stream_survives_kills_and_restarts(spark, data_root, tmp_path):
@@ -148,8 +149,6 @@ def test_running_count(spark, data_root, tmp_path):
 
 
 def test_compaction_is_stable_and_mergeable(spark, data_root, tmp_path):
-    from dimweave.operators import sinks
-
     folder = f"{data_root}/odd"
     work = str(tmp_path)
     changes, rule_changes, rules = read_changes(spark, folder), read_rule_changes(spark, folder), read_rules(spark, folder)
@@ -167,9 +166,9 @@ def test_compaction_is_stable_and_mergeable(spark, data_root, tmp_path):
 
     versions = rule_ops.rule_intervals(rules, rule_changes)
     later = sync.keyed_rows(sync.classify(changes.where(F.col("seq") > cut), versions))
-    maintenance.merge_into(spark, again, later, f"{work}/staging")
+    maintenance.merge_into(again, later)
     want = sync.sync_cells(changes, rules, rule_changes)
-    assert _bag(sinks.read_sink_tables(spark, again), CELLS) == _bag(want, CELLS)
+    assert _bag(maintenance.read_merged(spark, again), CELLS) == _bag(want, CELLS)
 
 
 def test_reads_fold_on_a_compacted_base(spark, data_root, tmp_path):
