@@ -67,7 +67,7 @@ def _states(n: int, merges: list[tuple[int, int, int]]) -> tuple[np.ndarray, np.
     made = {t for _, _, t in merges}
     state, column = np.zeros(n, np.int32), np.zeros(n, np.int32)
     in_state, in_column = [n - len(made)], [n - len(made)]
-    allowed = np.zeros((1024, len(merges) // 8 + 1), np.uint8)
+    allowed = np.zeros((1024, 128), np.uint8)
     allowed[0, 0] = 1
     for u, v, t in merges:
         state[t], column[t] = state[v], column[u]

@@ -82,8 +82,11 @@ def fit(
         clean += np.bincount(bucket, 1 - labels[text], BUCKETS)
     ratio = np.log((toxic + 1) / (labels.sum() + 2) / ((clean + 1) / ((1 - labels).sum() + 2)))
     used = (toxic + clean >= min_texts) & (np.abs(ratio) > 1)
-    number = np.cumsum(used) - 1
-    held = [(text[used[bucket]], number[bucket[used[bucket]]]) for text, bucket in _features(texts)]
+    number = np.cumsum(used, dtype=np.int32) - 1
+    held = [
+        (text[used[bucket]].astype(np.int32), number[bucket[used[bucket]]])
+        for text, bucket in _features(texts)
+    ]
     text, column = (np.concatenate(part) for part in zip(*held))
     scale = ratio[used]
     # Each class weighs as much as it is expected to occur.
