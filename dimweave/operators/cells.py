@@ -109,11 +109,11 @@ def wide_view(current: DataFrame, sink_table: str, columns: list[tuple[str, str]
     out = [F.col("row_key")]
     for name, type_name in columns:
         raw = F.try_element_at(F.col("cells"), F.lit(name))
-        out.append(_typed(raw, type_name).alias(name))
+        out.append(typed(raw, type_name).alias(name))
     return rows.select(*out)
 
 
-def _typed(raw, type_name: str):
+def typed(raw, type_name: str):
     """Cast a stored text cell for a wide view.
 
     Numbers accept plain literals only (no exponent), round half up to the

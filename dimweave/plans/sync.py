@@ -53,20 +53,22 @@ def rule_versions(dim_rules: DataFrame, rule_changes: DataFrame | None) -> DataF
     return rule_ops.rule_intervals(dim_rules, rule_changes)
 
 
-def parse_log(changes: DataFrame, database: str = DEFAULT_DATABASE) -> DataFrame:
+def parse_log(
+    changes: DataFrame, database: str = DEFAULT_DATABASE, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Decode and parse every change-log row once; flag valid row changes.
 
     Columns: seq, value (decoded text, null for tombstones), ok, database,
-    table, type, data, old, valid.
+    table, type, data, old, valid, and the ``carry`` columns of ``changes``.
     """
     decoded = changes.select(
-        "seq", F.when(F.col("value").isNotNull(), decoded_text(F.col("value"))).alias("value")
+        *carry, "seq", F.when(F.col("value").isNotNull(), decoded_text(F.col("value"))).alias("value")
     )
     parsed = with_parsed(decoded)
     return parsed.withColumn("valid", F.coalesce("ok", F.lit(False)) & is_valid_change(database))
 
 
-def route_parsed(parsed: DataFrame, versions: DataFrame) -> DataFrame:
+def route_parsed(parsed: DataFrame, versions: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Attach the rule in force, prune, key and label parsed rows with an outcome.
 
     ``parsed`` is ``parse_log`` output; ``versions`` has rule fields with
@@ -92,6 +94,7 @@ def route_parsed(parsed: DataFrame, versions: DataFrame) -> DataFrame:
         .otherwise(F.lit("upsert"))
     )
     return joined.select(
+        *carry,
         "seq",
         "value",
         outcome.alias("outcome"),
