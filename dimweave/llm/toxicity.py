@@ -49,12 +49,18 @@ def _grams(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
     return grams, ends
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values, sorted; ``values`` are not negative."""
+    values.sort()
+    return values[np.diff(values, prepend=-1) != 0]
+
+
 def _features(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The distinct (text, bucket) pairs, some hundred texts at a time."""
-    for first in range(0, len(texts), 256):
-        grams, ends = _grams(texts[first : first + 256])
+    """The distinct (text, bucket) pairs, some texts at a time."""
+    for first in range(0, len(texts), 64):
+        grams, ends = _grams(texts[first : first + 64])
         text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0)) + first
-        pairs = np.unique(np.concatenate([text * BUCKETS + gram for gram in grams]))
+        pairs = _distinct(np.concatenate([text * BUCKETS + gram for gram in grams]))
         yield pairs // BUCKETS, pairs % BUCKETS
 
 
@@ -62,13 +68,15 @@ def fit(
     sample: list[tuple[str, int]],
     share: float,
     min_texts: int = 4,
+    min_error: float = 3.0,
     penalty: float = 1.0,
     steps: int = 200,
 ) -> ToxicityModel:
     """Fit on ``(text, label)`` rows; ``share`` is the share of toxic texts to expect.
 
-    Features in fewer than ``min_texts`` texts are not used.  Without both
-    classes every text gets the score ``share``.
+    Features in fewer than ``min_texts`` texts, or with a ratio of less than
+    ``min_error`` standard errors, are not used.  Without both classes every
+    text gets the score ``share``.
     """
     share = min(max(share, 1e-3), 1 - 1e-3)
     prior = float(np.log(share / (1 - share)))
@@ -80,8 +88,11 @@ def fit(
     for text, bucket in _features(texts):
         toxic += np.bincount(bucket, labels[text], BUCKETS)
         clean += np.bincount(bucket, 1 - labels[text], BUCKETS)
-    ratio = np.log((toxic + 1) / (labels.sum() + 2) / ((clean + 1) / ((1 - labels).sum() + 2)))
-    used = (toxic + clean >= min_texts) & (np.abs(ratio) > 1)
+    in_toxic, in_clean = (toxic + 1) / (labels.sum() + 2), (clean + 1) / ((1 - labels).sum() + 2)
+    ratio = np.log(in_toxic / in_clean)
+    # Ratios within a few standard errors of zero are chance.
+    error = np.sqrt(1 / (toxic + 1) + 1 / (clean + 1))
+    used = (toxic + clean >= min_texts) & (np.abs(ratio) > np.maximum(1, min_error * error))
     number = np.cumsum(used, dtype=np.int32) - 1
     held = [
         (text[used[bucket]].astype(np.int32), number[bucket[used[bucket]]])
@@ -119,7 +130,7 @@ def score(model: ToxicityModel, texts: list[str]) -> np.ndarray:
     for gram in grams:
         at = np.flatnonzero(model.weights[gram])
         hits.append(np.searchsorted(ends, at, "right") * BUCKETS + gram[at])
-    found = np.unique(np.concatenate(hits))
+    found = _distinct(np.concatenate(hits))
     total = np.bincount(found // BUCKETS, model.weights[found % BUCKETS], len(texts))
     return 1 / (1 + np.exp(-np.clip(total + model.intercept, -30, 30)))
 
