@@ -1,8 +1,9 @@
 """The leaf blocks of an HTML page: runs of text between block-level tags.
 
 Markup is read leniently, as browsers do: end tags may be missing, an open
-quote runs to its end, and scripts, styles and other raw elements are skipped.
-Time grows in proportion to the page.
+quote runs to its end, and scripts, styles and other elements that are not text
+are skipped.  The text of formulas is part of the line around them.  Time grows
+in proportion to the page.
 """
 
 from __future__ import annotations
@@ -20,9 +21,32 @@ _TAG = re.compile(
 _ATTRIBUTE = re.compile(r"""([\w-]++)\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|([^\s"'>]++))""")
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-# Elements whose content is no text of the page.
-RAW = frozenset("script style title template noscript iframe object svg math textarea select".split())
+# Elements whose content is no text of the page.  Without an end tag they run to the end of the page.
+RAW = frozenset("script style title iframe textarea".split())
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+(?:>|\Z)", re.I) for tag in RAW}
+# Elements that hide what lies before their own end tag, and nothing if they have none.  On the
+# right is what may hold such tags as mere text.
+_COMMENT, _SCRIPT = r"<!--.*?(?:-->|\Z)|", r"<script(?=[\s/>]).*?(?:</script(?=[\s/>])|\Z)|"
+_HIDING = {
+    "noscript": "",
+    "svg": _COMMENT,
+    "object": _COMMENT + _SCRIPT,
+    "select": _COMMENT + _SCRIPT,
+    "template": _COMMENT + _SCRIPT,
+}
+_HIDING_TAG = {
+    tag: re.compile(
+        rf"""{skipped}<(/?)({tag})(?=[\s/>])((?:[^>"']++|"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))*+)(?:>|\Z)""", re.S | re.I
+    )
+    for tag, skipped in _HIDING.items()
+}
+# These cannot hold another of their kind.
+_FLAT = frozenset(["noscript", "select"])
+MATH = frozenset(
+    "annotation annotation-xml maction maligngroup malignmark math menclose merror mfenced mfrac mglyph mi "
+    "mlabeledtr mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub "
+    "msubsup msup mtable mtd mtext mtr munder munderover none semantics".split()
+)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements that run on within a line of text.
 INLINE = frozenset(
@@ -130,9 +154,27 @@ class _Reader:
                 return
 
 
+def _hidden(page: str, tag: str) -> dict[int, int]:
+    """Where each ``tag`` element with an end tag of its own starts and ends."""
+    opened: list[int] = []
+    ends = {}
+    for found in _HIDING_TAG[tag].finditer(page):
+        if not found[2]:
+            continue
+        if found[1]:
+            if opened:
+                ends[opened.pop()] = found.end()
+        elif tag != "svg" or not found[3].endswith("/"):
+            if tag in _FLAT:
+                opened.clear()
+            opened.append(found.start())
+    return ends
+
+
 def read_blocks(page: str) -> list[Block]:
     """The blocks of a page in order, each with its white space turned into single spaces."""
     reader, at = _Reader(), 0
+    hidden: dict[str, dict[int, int]] = {}
     while found := _TAG.search(page, at):
         if found.start() > at:
             reader.text(page[at : found.start()])
@@ -143,6 +185,13 @@ def read_blocks(page: str) -> list[Block]:
         if tag in RAW and not found[1]:
             end = _RAW_END[tag].search(page, at)
             at = end.end() if end else len(page)
+        elif tag in _HIDING:
+            if tag not in hidden:
+                hidden[tag] = _hidden(page, tag)
+            if not found[1]:
+                at = hidden[tag].get(found.start(), at)
+        elif tag in MATH:
+            continue
         elif tag in INLINE:
             if tag == "br":
                 reader.text(" ")

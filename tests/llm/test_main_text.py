@@ -18,6 +18,26 @@ def test_blocks():
     assert texts(page) == ["One & two three four", "Five 6 <b>", "a", "b 1 < 2", "cd", "© e"]
 
 
+def test_only_elements_with_an_end_tag_hide_text():
+    # The broken markup is made up for this test.
+    for tag in ("svg", "object", "select", "noscript", "template"):
+        assert texts(f"<p>a<{tag} x='1'>no</{tag}> b<p>c") == ["a b", "c"]
+        assert texts(f"<p>a<{tag}><p>b<p>c") == ["a", "b", "c"]
+        assert texts(f"<p>a<{tag}><p>b<{tag}>no</{tag}><p>c") == ["a", "b", "c"]
+    for tag in ("svg", "object", "template"):
+        assert texts(f"<p>a<{tag}>no<{tag}>no</{tag}>no</{tag}> b") == ["a b"]
+    assert texts('<p>a<svg class="x" /> b<p>c<svg/><p>d<svg>no</svg>') == ["a b", "c", "d"]
+    assert texts("<p>a<svg><script/>no</svg><p>b<noscript><iframe></noscript><p>c") == ["a", "b", "c"]
+    assert texts("<p>a<object><p>b<script>'</object>'</script><p>c") == ["a", "b", "c"]
+    for tag in ("script", "style", "title", "textarea", "iframe"):
+        assert texts(f"<p>a<{tag}><p>no") == ["a"]
+
+
+def test_formulas_are_part_of_their_line():
+    formula = "<math><mrow><msup><mi>x</mi><mn>2</mn></msup> <mo>=</mo> <mn>4</mn><mspace/></mrow></math>"
+    assert texts(f"<p>If {formula}, then<math/> stop.<p>b<math><mi>c<p>d") == ["If x2 = 4, then stop.", "bc", "d"]
+
+
 def test_elements_around_a_block():
     page = '<nav id="topMenu"><a href=x>a</a></nav><article><b>b<p>c<p>d</article><p>e'
     found = [(b.text, "part:article" in b.features, b.linked) for b in read_blocks(page)]
@@ -30,6 +50,7 @@ def test_broken_and_deep_pages_take_linear_time():
     assert texts("") == texts("<p") == texts('<a href="' + "<b>" * 100_000) == []
     assert len(texts("<div>x" * 100_000)) == 100_000
     assert len(texts("<p>x</b></i></ul>" * 50_000)) == 50_000
+    assert len(texts("<p>x<svg><select><object></template>" * 50_000)) == 50_000
     assert time.time() - start < 30
 
 
