@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from dimweave.llm.components import components
 from dimweave.llm.shingles import digests, overlaps, shingle_sets, signatures
-from dimweave.llm.tables import add_columns
+from dimweave.llm.tables import add_columns, join_null_safe
 from dimweave.llm.text_arrays import mix, slices
 from dimweave.session import cut
 
@@ -138,13 +138,18 @@ def join_similar(
     A null or empty text, or one of white space, has no shingles: it is a
     class of its own without links.  A text of fewer than ``size`` words is
     linked only to texts of the same words.
+
+    Rows with a null doc_id are compared like all others.  They stand for
+    their class, with a null ``class_id``, only if no row of it has an id.
     """
     hashed = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    # Ids come before nulls.
+    own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
     length = prefix_length(threshold, trees, label, recall)
     signed = cut(sign(hashed, size, trees, length))
     classes = signed.where("class IS NOT NULL").groupBy("class").agg(
         F.count("*").alias("copies"),
-        F.min(F.struct("doc_id", "text_hash")).alias("sample"),
+        F.min(own).alias("sample"),
         F.first("prefixes").alias("prefixes"),
     )
     placed = classes.select(F.col("class").alias("node"), F.explode("prefixes").alias("prefix"))
@@ -157,7 +162,7 @@ def join_similar(
         F.col("node").alias("class"),
         F.col("root").alias("cluster"),
         F.ceil(F.col("members") / BLOCK).cast("int").alias("parts"),
-    ).join(classes.select("class", "copies", "sample.*"), "class")
+    ).join(classes.select("class", "copies", "sample.doc_id", "sample.text_hash"), "class")
 
     def shingle_column(column: pa.Array) -> dict[str, pa.Array]:
         made = []
@@ -167,7 +172,8 @@ def join_similar(
             made += [data[8 * a : 8 * b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
         return {"shingles": pa.array(made, pa.binary())}
 
-    sets = add_columns(hashed.join(wanted, ["doc_id", "text_hash"]), "text", "shingles binary", shingle_column)
+    sampled = join_null_safe(hashed, wanted, ["doc_id", "text_hash"])
+    sets = add_columns(sampled, "text", "shingles binary", shingle_column)
     part = F.pmod(F.xxhash64("class"), F.col("parts")).cast("int")
     blocks = sets.withColumn("part", part).select(
         "cluster",
@@ -202,7 +208,6 @@ def join_similar(
     firsts = known.groupBy("root").agg(F.min("sample").alias("first"))
     known = known.join(firsts, "root").select("class", "copies", "links", "first")
     rows = signed.select("doc_id", "text_hash", "class").join(known, "class", "left")
-    own = F.struct("doc_id", "text_hash")
     return rows.select(
         "doc_id",
         "text_hash",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dimweave.llm import bpe, decontamination, jaccard_join, repetition, toxicity
 from dimweave.llm.bpe_automaton import compile_automaton
 from dimweave.llm.jobs import tokenizer
+from dimweave.llm.tables import join_null_safe
 from dimweave.sources.tables import read_table
 
 
@@ -34,14 +35,17 @@ def keep_harmless(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of similar ones: that with the least doc_id."""
+    """One document of each group of similar ones: that with the least doc_id.
+
+    A document without an id stays only if none of its group has one.
+    """
     found = jaccard_join.join_similar(docs)
-    firsts = found.where(F.col("first")).select("doc_id", "text_hash").distinct()
-    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
-    # Rows may repeat; one of them is enough.
+    firsts = found.where(F.col("first")).select("doc_id", "text_hash", "n_links").distinct()
+    hashed = _with_text(docs).select("_document", "_document.doc_id", F.xxhash64("text").alias("text_hash"))
+    # Rows may repeat; one of them is enough.  Without ids, texts without words are no repeats.
     turn = F.row_number().over(Window.partitionBy("doc_id", "text_hash").orderBy(F.lit(0)))
-    kept = hashed.join(firsts, ["doc_id", "text_hash"]).withColumn("_turn", turn).where("_turn = 1")
-    return kept.select(*(f"`{name}`" for name in docs.columns))
+    kept = join_null_safe(hashed, firsts, ["doc_id", "text_hash"]).withColumn("turn", turn)
+    return kept.where("turn = 1 OR (doc_id IS NULL AND n_links = 0)").select("_document.*")
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -32,6 +32,13 @@ def add_columns(
     return source.mapInArrow(run, StructType([*source.schema.fields[: len(kept)], *added.fields]))
 
 
+def join_null_safe(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of both with equal ``keys``, where null equals null; the keys stand there once."""
+    renamed = others.withColumnsRenamed({key: f"_other_{key}" for key in keys})
+    same = [F.col(key).eqNullSafe(F.col(f"_other_{key}")) for key in keys]
+    return rows.join(renamed, same).drop(*(f"_other_{key}" for key in keys))
+
+
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, label: str, per_class: int, max_chars: int
 ) -> list[tuple[str, int]]:

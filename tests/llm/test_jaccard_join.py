@@ -55,6 +55,14 @@ def test_links_and_classes_equal_all_pairs(spark, monkeypatch, block):
     assert sorted(r.doc_id for r in got if r["first"]) == sorted({r.class_id for r in got})
 
 
+def test_rows_without_an_id_are_compared(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    rows = [(None, text), (7, text + " end"), (5, "start " + text), (None, "other " * 9), (None, "other " * 9)]
+    got = jaccard_join.join_similar(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = sorted((r.doc_id or 0, r.class_id or 0, r.n_links) for r in got)
+    assert found == [(0, 0, 1), (0, 0, 1), (0, 5, 2), (5, 5, 2), (7, 5, 2)]
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_join.join_similar(docs).count() == 0
