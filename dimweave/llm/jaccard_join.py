@@ -1,10 +1,10 @@
-"""Texts that share most of their word shingles, found with a MinHash LSH forest.
+"""Texts that share most of their word shingles, found with banded MinHash signatures.
 
 Texts with the same set of shingles form a class, and only classes are
-compared.  Each tree of the forest sorts the classes by a label of MinHash
-values; classes that share a prefix of a label are candidates.  The prefix is
-shortened from the full label until two sets at the threshold meet in some
-tree with the target recall.  Candidates that hang together form a cluster.
+compared.  Each class has several bands of MinHash values, and classes with an
+equal band are candidates.  All bands are of one length, the greatest at which
+two sets at the threshold share a band with the target recall.  Candidates that
+hang together form a cluster.
 All pairs of a cluster are then compared exactly, in blocks of bounded size
 that are spread over tasks; each block gives only the number of links of a
 class and one link for each class that holds its group together.
@@ -32,7 +32,7 @@ TREES, LABEL, BLOCK = 24, 10, 256
 
 
 def prefix_length(threshold: float, trees: int, label: int, recall: float) -> int:
-    """The longest label prefix by which sets at ``threshold`` meet with this ``recall``."""
+    """The greatest length of a band, up to ``label``, by which sets at ``threshold`` meet with this ``recall``."""
     length = label
     while length > 1 and 1 - (1 - threshold**length) ** trees < recall:
         length -= 1
@@ -40,7 +40,7 @@ def prefix_length(threshold: float, trees: int, label: int, recall: float) -> in
 
 
 def sign(documents: DataFrame, size: int, trees: int, length: int) -> DataFrame:
-    """``documents`` with the ``class`` of their shingle set and its ``prefixes`` in the forest."""
+    """``documents`` with the ``class`` of their shingle set and a hash of each of its bands, ``prefixes``."""
 
     def compute(column: pa.Array) -> dict[str, pa.Array]:
         classes, prefixes = [], []
