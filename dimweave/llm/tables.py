@@ -32,6 +32,12 @@ def add_columns(
     return source.mapInArrow(run, StructType([*source.schema.fields[: len(kept)], *added.fields]))
 
 
+def batch_of(found: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    """Rows as one Arrow batch; ``found`` may be empty."""
+    columns = zip(*found) if found else [()] * len(schema)
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
+
+
 def join_null_safe(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
     """The rows of both with equal ``keys``, where null equals null; the keys stand there once."""
     renamed = others.withColumnsRenamed({key: f"_other_{key}" for key in keys})
