@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dimweave.llm import (
     bpe,
     decontamination,
+    importance,
     jaccard_join,
     piece_counts,
     quality_ranking,
@@ -123,3 +124,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every document that contains a benchmark item, with the item and how similar the passage is."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return decontamination.find_leaks(docs, read_table(spark, folder, "benchmark"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight towards the benchmark's words, and the rank of those drawn."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return importance.resample(docs, read_table(spark, folder, "benchmark").select("text"), pairs=False)
