@@ -68,21 +68,22 @@ def fit(
     sample: list[tuple[str, int]],
     share: float,
     min_texts: int = 4,
-    min_error: float = 3.0,
+    max_features: int = 10_000,
     penalty: float = 1.0,
     steps: int = 200,
 ) -> ToxicityModel:
     """Fit on ``(text, label)`` rows; ``share`` is the share of toxic texts to expect.
 
-    Features in fewer than ``min_texts`` texts, or with a ratio of less than
-    ``min_error`` standard errors, are not used.  Without both classes every
-    text gets the score ``share``.
+    Of the features in at least ``min_texts`` texts and much commoner in one
+    class, the ``max_features`` whose ratio is largest for its standard error
+    are used; that bounds the memory of the fit.  Without both classes nothing
+    tells texts apart, and every text gets a score of almost 0.
     """
     share = min(max(share, 1e-3), 1 - 1e-3)
     prior = float(np.log(share / (1 - share)))
     labels = np.array([label for _, label in sample], float)
     if len(set(labels)) < 2:
-        return ToxicityModel(np.zeros(BUCKETS, np.float32), prior)
+        return ToxicityModel(np.zeros(BUCKETS, np.float32), -30.0)
     texts = [text for text, _ in sample]
     toxic, clean = np.zeros(BUCKETS), np.zeros(BUCKETS)
     for text, bucket in _features(texts):
@@ -90,9 +91,11 @@ def fit(
         clean += np.bincount(bucket, 1 - labels[text], BUCKETS)
     in_toxic, in_clean = (toxic + 1) / (labels.sum() + 2), (clean + 1) / ((1 - labels).sum() + 2)
     ratio = np.log(in_toxic / in_clean)
-    # Ratios within a few standard errors of zero are chance.
-    error = np.sqrt(1 / (toxic + 1) + 1 / (clean + 1))
-    used = (toxic + clean >= min_texts) & (np.abs(ratio) > np.maximum(1, min_error * error))
+    strength = np.abs(ratio) / np.sqrt(1 / (toxic + 1) + 1 / (clean + 1))
+    strength[(toxic + clean < min_texts) | (np.abs(ratio) <= 1)] = 0
+    used = np.zeros(BUCKETS, bool)
+    used[np.argsort(-strength, kind="stable")[:max_features]] = True
+    used &= strength > 0
     number = np.cumsum(used, dtype=np.int32) - 1
     held = [
         (text[used[bucket]].astype(np.int32), number[bucket[used[bucket]]])
