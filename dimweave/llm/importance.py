@@ -114,7 +114,8 @@ def frequent_features(documents: DataFrame, size: int, pairs: bool) -> list[byte
 
     counted = documents.select("text").mapInArrow(count, "feature binary, n long")
     most = counted.groupBy("feature").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "feature").limit(size)
-    return [bytes(row.feature) for row in most.collect()]
+    # Written first: collected directly, every partition would send its own ``size`` rows to the driver.
+    return [bytes(row.feature) for row in cut(most).collect()]
 
 
 def bucket_totals(documents: DataFrame, hasher) -> np.ndarray:
