@@ -93,6 +93,14 @@ def latest_complete(spark: SparkSession, root: str) -> str | None:
     return max(done)[1] if done else None
 
 
+def write_version(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
+    """Write ``rows`` as the next version of the table below ``root`` and read it back."""
+    target = new_folder(root)
+    rows.write.parquet(target)
+    mark_complete(spark, target)
+    return spark.read.parquet(target)
+
+
 CATALOG_SCHEMA = T.StructType(
     [
         T.StructField("sink_table", T.StringType()),

@@ -61,6 +61,35 @@ def salted_sum_and_count(
     )
 
 
+# A key with more rows than this is spread over sub-groups in a join.
+HOT_ROWS = 1_000_000
+
+
+def join_spread(
+    large: DataFrame,
+    small: DataFrame,
+    key: str,
+    how: str = "left",
+    hot_rows: int = HOT_ROWS,
+    buckets: int = DEFAULT_BUCKETS,
+) -> DataFrame:
+    """``large`` joined to ``small`` on ``key``, with the rows of hot keys spread over ``buckets`` tasks.
+
+    A count finds the keys with over ``hot_rows`` rows in ``large``; their
+    rows get a sub-group each, and their rows in ``small`` are copied to every
+    sub-group.  Rows without a key are spread too, as they match nothing.
+    ``large`` is read twice, so write it first if it is costly to compute.
+    """
+    counted = large.where(F.col(key).isNotNull()).groupBy(key).count()
+    # One hot_rows-th of the number of rows at most.
+    hot = F.broadcast(counted.where(F.col("count") > hot_rows).select(key, F.lit(True).alias("_hot")))
+    sub_group = F.when(F.col(key).isNull() | F.col("_hot"), salt(large.columns, buckets)).otherwise(0)
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    spread = large.join(hot, key, "left").withColumn("_salt", sub_group.cast("int")).drop("_hot")
+    copied = small.join(hot, key, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+    return spread.join(copied, [key, "_salt"], how).drop("_salt")
+
+
 def distinct_messages(keyed: DataFrame) -> DataFrame:
     """One row per message; copies of a message are equal in these columns."""
     return keyed.select("sink_table", "row_key", "seq").distinct()

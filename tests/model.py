@@ -8,6 +8,9 @@ only the message parser with the library, which has its own unit tests.
 from __future__ import annotations
 
 import json
+import re
+from collections import defaultdict
+from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 
@@ -132,3 +135,52 @@ def _is_identifier(name: str) -> bool:
     import re
 
     return re.fullmatch(r"[a-z][a-z0-9_]*", name) is not None
+
+
+def walk(folder):
+    """Valid shop changes in log order with their sink row (or None) and all dimension rows after them."""
+    rules = {r["source_table"]: r for r in load(folder, "dim_rules")}
+    events = {(r["seq"], 0): r for r in load(folder, "rule_changes") if r["value"] is not None}
+    events |= {(c["seq"], 1): c for c in load(folder, "db_changes") if c["value"] is not None}
+    tables = defaultdict(lambda: defaultdict(dict))
+    for (seq, kind), event in sorted(events.items()):
+        if kind == 0:
+            message = json.loads(event["value"])
+            if message["op"] == "d":
+                rules.pop(message["before"]["source_table"], None)
+            else:
+                rules[message["after"]["source_table"]] = message["after"]
+            continue
+        ok, database, table, op, data, _ = parse_message_text(decode(event["value"]))
+        if not ok or database != "shop" or op not in ROW_TYPES or not any(v is not None for v in (data or {}).values()):
+            continue
+        place, rule = None, rules.get(table)
+        if rule is not None:
+            listed = set(filter(None, rule["sink_columns"].split(",")))
+            key = data.get(rule["sink_row_key"]) if rule["sink_row_key"] in listed else None
+            if key:
+                place = (rule["sink_table"], key)
+                if op == "delete":
+                    tables[place[0]].pop(key, None)
+                else:
+                    new = {c: (v, seq) for c, v in data.items() if c in listed and v}
+                    if new:
+                        tables[place[0]][key].update(new)
+        yield seq, table, op, data, place, tables
+
+
+def facts(folder, table):
+    """First inserts of a fact table with a reader of the dimension rows as they stand then."""
+    found = {}
+    for seq, name, op, data, _, tables in walk(folder):
+        if name == table and op in ("insert", "bootstrap-insert") and data.get("id") and data["id"] not in found:
+            cell = lambda sink, key, column: tables[sink].get(key, {}).get(column, (None,))[0] if key else None
+            yield data["id"], seq, data, cell
+            found[data["id"]] = seq
+
+
+def number(text, places):
+    """A plain decimal literal, rounded; None for other texts."""
+    if text is None or not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", text):
+        return None
+    return Decimal(text).quantize(Decimal(1).scaleb(-places), ROUND_HALF_UP)
