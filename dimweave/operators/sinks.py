@@ -9,6 +9,7 @@ or a compaction writes another folder, and readers switch to it then.
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,18 +80,17 @@ def is_complete(spark: SparkSession, root: str) -> bool:
 
 
 def new_folder(root: str) -> str:
-    """A new folder name below ``root`` for one write of a store."""
-    return os.path.join(root, f"store-{uuid.uuid4().hex[:12]}")
+    """A new folder name below ``root`` for one write of a store; later ones sort higher."""
+    return os.path.join(root, f"store-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
 
 
 def latest_complete(spark: SparkSession, root: str) -> str | None:
-    """The store below ``root`` that was completed last."""
+    """Of the complete stores below ``root``, the one begun last."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     markers = jvm.org.apache.hadoop.fs.Path(root, f"store-*/{COMPLETE_MARKER}")
     found = markers.getFileSystem(conf).globStatus(markers) or []
-    done = [(status.getModificationTime(), status.getPath().getParent().toString()) for status in found]
-    return max(done)[1] if done else None
+    return max((status.getPath().getParent().toString() for status in found), default=None)
 
 
 def write_version(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:

@@ -11,9 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimweave.operators import sinks
-from dimweave.operators.rules import SINK_NAME_PATTERN
+from dimweave.operators.cells import CELL_COLUMNS
 from dimweave.plans import sync
-from dimweave.session import cut
 from dimweave.streaming.store import path_exists
 
 MERGED_SCHEMA = (
@@ -29,7 +28,7 @@ def as_cell_rows(current: DataFrame) -> DataFrame:
     )
 
 
-def compact(spark: SparkSession, cell_log: DataFrame, root: str) -> str:
+def compact(spark: SparkSession, cell_log: DataFrame, root: str, skip_empty: bool = True) -> str:
     """Fold a cell log into one current copy per sink table in a new folder.
 
     Returns the folder.  The copy is marked complete only after every table
@@ -37,27 +36,7 @@ def compact(spark: SparkSession, cell_log: DataFrame, root: str) -> str:
     the folder it replaces is left for its owner to retire.
     """
     target = sinks.new_folder(root)
-    sinks.write_sink_tables(sync.fold_exploded(cell_log), target)
-    sinks.mark_complete(spark, target)
-    return target
-
-
-def apply_actions(spark: SparkSession, actions: DataFrame, root: str) -> str:
-    """Create, empty and drop the stored sink tables below ``root`` as ``actions`` demand.
-
-    ``actions`` are all table actions so far (``operators.rules.table_lifecycle``).
-    The tables are copied to a new folder: those that the actions leave exist
-    there, empty or not, without the cells older than their last reset, and
-    dropped ones do not.  Returns the folder; readers switch to it once it is
-    complete.  Names that are not plain identifiers are refused.
-    """
-    catalog = cut(sinks.table_catalog(actions, SINK_NAME_PATTERN))
-    before, target = sinks.latest_complete(spark, root), sinks.new_folder(root)
-    cells = spark.createDataFrame([], sinks.CELL_SCHEMA)
-    if before is not None:
-        stored = sinks.read_sink_tables(spark, before)
-        cells = sync.fold_exploded(as_cell_rows(stored), resets=sync.table_resets(catalog))
-    sinks.write_sink_tables(cells, target, catalog.where("live"))
+    sinks.write_sink_tables(sync.fold_exploded(cell_log, skip_empty), target)
     sinks.mark_complete(spark, target)
     return target
 
@@ -80,9 +59,10 @@ def merge_into(tables_root: str, later_keyed: DataFrame, skip_empty: bool = True
 
 
 def read_merged(spark: SparkSession, tables_root: str, skip_empty: bool = True) -> DataFrame:
-    """The cells of stored sink tables with all merges applied."""
+    """The cells of stored sink tables with all merges applied; only rows that a merge touched are folded."""
     stored = sinks.read_sink_tables(spark, tables_root)
     if not path_exists(spark, _merged_root(tables_root)):
         return stored
     later = spark.read.schema(MERGED_SCHEMA).parquet(_merged_root(tables_root))
-    return sync.fold_exploded(as_cell_rows(stored).unionByName(later), skip_empty)
+    merged = sync.latest_onto(as_cell_rows(stored), later, skip_empty)
+    return merged.where(~F.col("is_delete")).select(*CELL_COLUMNS)

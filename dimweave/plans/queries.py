@@ -15,6 +15,7 @@ from dimweave.operators import cells as cell_ops
 from dimweave.operators import changes as change_ops
 from dimweave.operators import rules as rule_ops
 from dimweave.operators import routing, sinks, skew
+from dimweave.operators.table_store import TableStore
 from dimweave.plans import maintenance, sync
 from dimweave.session import checkpoint_root, new_work_dir
 from dimweave.sources.tables import read_changes, read_rule_changes, read_rules, read_table
@@ -46,9 +47,9 @@ def _classified(spark: SparkSession, folder: str, static: bool = False) -> DataF
 
 
 def midpoint_seq(changes: DataFrame) -> int:
-    """A log position halfway through the change log's seq range."""
+    """A log position halfway through the change log's seq range; 0 for an empty log."""
     row = changes.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-    return int(row["lo"] + (row["hi"] - row["lo"]) // 2)
+    return 0 if row["lo"] is None else int(row["lo"] + (row["hi"] - row["lo"]) // 2)
 
 
 # --- messages -------------------------------------------------------------
@@ -125,14 +126,14 @@ def validate_rules(spark: SparkSession, folder: str) -> DataFrame:
 def table_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     """Table actions of the rule log, applied to the sink tables of a new store.
 
-    The tables of the start-up rules are created first.  The rule log's
-    actions then lead to a second copy with the tables that it leaves, which
-    readers see once it is complete.  The returned rows are the actions.
+    The tables of the start-up rules are created first, then the rule log's
+    actions leave those that readers see in the end.  The returned rows are
+    the actions.
     """
     actions = rule_ops.table_lifecycle(read_rules(spark, folder), read_rule_changes(spark, folder))
-    root = new_work_dir(spark, "table_lifecycle")
+    store = TableStore(spark, new_work_dir(spark, "table_lifecycle"))
     for applied in (actions.where("seq IS NULL"), actions):
-        maintenance.apply_actions(spark, applied, root)
+        store.apply(applied)
     return actions
 
 

@@ -205,6 +205,33 @@ def latest_rows(
     )
 
 
+# Most touched rows whose keys, eight bytes each, are sent to every task.
+TOUCHED_ROWS = 5_000_000
+
+
+def latest_onto(
+    base: DataFrame, later: DataFrame, skip_empty: bool = True, resets: DataFrame | None = None
+) -> DataFrame:
+    """``latest_rows`` of both, where ``base`` is such a result already.
+
+    A hash of the keys in ``later`` splits the base: rows that it touches are
+    folded, the others pass through without a shuffle.  Two keys with one hash
+    only mean that a row is folded needlessly.
+    """
+    key = F.xxhash64("sink_table", "row_key")
+    keys = cut(later.select(key.alias("_key")).distinct())
+    if keys.count() > TOUCHED_ROWS:
+        return latest_rows(base.unionByName(later), skip_empty, resets)
+    keys, same = F.broadcast(keys), key == F.col("_key")
+    touched = base.join(keys, same, "left_semi").unionByName(later)
+    others = base.join(keys, same, "left_anti")
+    if resets is not None:
+        others = others.join(rule_side(resets), "sink_table", "left")
+        gone = ~F.col("is_delete") & (F.col("seq") <= F.col("reset_seq"))
+        others = others.where(~F.coalesce(gone, F.lit(False))).drop("reset_seq")
+    return others.unionByName(latest_rows(touched, skip_empty, resets))
+
+
 def fold_exploded(rows: DataFrame, skip_empty: bool = True, resets: DataFrame | None = None) -> DataFrame:
     """Current cells from exploded cell and delete-marker rows.
 

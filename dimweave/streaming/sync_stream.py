@@ -257,7 +257,7 @@ class StreamingSync:
         if last is None:
             return None
         target = sinks.new_folder(self.store.root)
-        rows = sync.latest_rows(self._rows_to_fold(spark, last), resets=self._resets(spark))
+        rows = self._latest(spark, last)
         if self.manage_tables:
             live = self.catalog(spark).where("live").select("sink_table", F.lit(False).alias("is_delete"))
             rows = rows.unionByName(live, allowMissingColumns=True)
@@ -292,27 +292,28 @@ class StreamingSync:
             return None
         return upto, path
 
-    def _rows_to_fold(self, spark: SparkSession, last: int | None = None, use_base: bool = True) -> DataFrame:
-        """Cells and deletes up to batch ``last``: a usable base and the batches after it, or all batches."""
-        log = self.cell_log(spark)
+    def _latest(self, spark: SparkSession, last: int | None = None, skip_empty: bool = True) -> DataFrame:
+        """Current cells and last deletes up to batch ``last``, folded onto a usable base if there is one.
+
+        A base drops empty values, so keeping them takes the whole cell log.
+        """
+        log, resets = self.cell_log(spark), self._resets(spark)
         if last is not None:
             log = log.where(F.col("batch_id") <= F.lit(last))
-        base = self._usable_base(spark) if use_base else None
+        base = self._usable_base(spark) if skip_empty else None
         if base is None:
-            return log.drop("batch_id", "source_table")
+            return sync.latest_rows(log.drop("batch_id", "source_table"), skip_empty, resets)
         upto, path = base
         later = log.where(F.col("batch_id") > F.lit(upto)).drop("batch_id", "source_table")
-        return self._base_rows(spark, path).unionByName(later)
+        return sync.latest_onto(self._base_rows(spark, path), later, skip_empty, resets)
 
     def current_cells(self, spark: SparkSession, skip_empty: bool = True) -> DataFrame:
         """Current dimension cells of every committed batch.
 
-        With a usable base (see ``compact``) only the batches after it are
-        folded on top of it; otherwise the whole cell log is folded.  A base
-        drops empty values, so readers keeping them fold the whole log.
+        With a usable base (see ``compact``) only the rows that later batches
+        touch are folded; otherwise the whole cell log is.
         """
-        rows = self._rows_to_fold(spark, use_base=skip_empty)
-        return sync.fold_exploded(rows, skip_empty, self._resets(spark))
+        return self._latest(spark, skip_empty=skip_empty).where(~F.col("is_delete")).select(*CELL_COLUMNS)
 
     def cells(self, spark: SparkSession) -> DataFrame:
         """Per-message cells, one per (seq, column) of each keyed upsert."""
