@@ -59,17 +59,20 @@ class BatchCommits:
     def __init__(self, root: str):
         self.root = os.path.join(root, "commits")
 
-    def commit(self, spark: SparkSession, batch_id: int, max_seq: int | None = None) -> None:
-        """Mark ``batch_id`` done; ``max_seq`` is the highest change seq it stored."""
-        row = spark.range(1).select(F.lit(True).alias("done"), F.lit(max_seq).cast("bigint").alias("max_seq"))
-        write_partition(row, self.root, batch_id)
-
-    def batches_after(self, spark: SparkSession, seq: int, before: int) -> DataFrame:
-        """Committed batches before ``before`` that stored a change above ``seq``."""
-        frame = spark.read.schema("done boolean, max_seq bigint, batch_id bigint").parquet(self.root)
-        return frame.where((F.col("batch_id") < F.lit(before)) & (F.col("max_seq") > F.lit(seq))).select(
-            "batch_id"
-        )
+    def commit(
+        self, spark: SparkSession, batch_id: int, min_seq: int | None = None, max_seq: int | None = None
+    ) -> None:
+        """Mark ``batch_id`` done; the change seqs that it stored run from ``min_seq`` to ``max_seq``."""
+        bounds = [F.lit(seq).cast("bigint").alias(name) for name, seq in (("min_seq", min_seq), ("max_seq", max_seq))]
+        write_partition(spark.range(1).select(F.lit(True).alias("done"), *bounds), self.root, batch_id)
+
+    def batches_within(self, spark: SparkSession, lo: int, hi: int | None, before: int) -> DataFrame:
+        """Committed batches before ``before`` that stored a change above ``lo`` and, if given, below ``hi``."""
+        frame = spark.read.schema("min_seq bigint, max_seq bigint, batch_id bigint").parquet(self.root)
+        reaching = (F.col("batch_id") < F.lit(before)) & (F.col("max_seq") > F.lit(lo))
+        if hi is not None:
+            reaching &= F.coalesce(F.col("min_seq") < F.lit(hi), F.lit(True))
+        return frame.where(reaching).select("batch_id")
 
     def last(self, spark: SparkSession, before: int | None = None) -> int | None:
         """Highest committed batch id (below ``before``); batches run in order, so all up to it are done."""

@@ -55,6 +55,7 @@ LOG_SCHEMA = (
     "source_table string, seq bigint, sink_table string, row_key string, family string, "
     "is_delete boolean, column string, value string, reason string, kind string"
 )
+RETIRED_SCHEMA = "seq bigint"
 VOID_SCHEMA = "source_table string, lo bigint, hi bigint"
 BASE_SCHEMA = "path string, max_seq bigint"
 BASE_ROWS_SCHEMA = (
@@ -91,6 +92,7 @@ class StreamStore:
         self.routed = os.path.join(root, "routed")
         self.voids = os.path.join(root, "voids")
         self.bases = os.path.join(root, "bases")
+        self.retired = os.path.join(root, "retired")
         self.commits = st.BatchCommits(root)
 
 
@@ -129,23 +131,36 @@ class StreamingSync:
         changes = batch.where(F.col("kind") == "change").select("seq", "value")
         parsed = sync.parse_log(changes, self.database).persist(StorageLevel.MEMORY_AND_DISK)
         stored = Observation(f"stored-{batch_id}")
-        valid = parsed.where(F.col("valid")).observe(stored, F.max("seq").alias("max_seq"))
-        st.write_partition(valid.select("seq", "table", "value"), s.changes, batch_id)
-
-        spans = self._changed_spans(rule_msgs, prior_log, full_log).persist()
+        valid = parsed.where(F.col("valid")).observe(
+            stored, F.min("seq").alias("min_seq"), F.max("seq").alias("max_seq")
+        )
+        # Sorted, so that a late rule's read skips the parts that hold other tables or positions.
+        archived = valid.select("seq", "table", "value").sortWithinPartitions("table", "seq")
+        st.write_partition(archived, s.changes, batch_id)
+
+        spans = self._changed_spans(rule_msgs, prior_log, full_log)
+        retired = self._retired(spark)
+        if retired is not None:
+            spans = spans.withColumn("lo", F.greatest("lo", F.lit(retired))).where("hi IS NULL OR hi > lo")
+        spans = spans.persist()
         # Spans are rule metadata: one row per rule message new in this batch.
-        bounds = spans.agg(F.min("lo").alias("lo"), F.collect_set("source_table").alias("tables")).first()
+        bounds = spans.agg(
+            F.min("lo").alias("lo"),
+            F.when(F.count("*") == F.count("hi"), F.max("hi")).alias("hi"),
+            F.collect_set("source_table").alias("tables"),
+        ).first()
         to_route = parsed
         if bounds["lo"] is not None:
             st.write_partition(spans, s.voids, batch_id)
             if batch_id > 0:
-                # Only batches whose highest stored seq reaches the spans are read;
+                # Only batches whose stored positions meet the spans are read;
                 # the semi-join on the partition column prunes the others.
-                batches = s.commits.batches_after(spark, bounds["lo"], batch_id)
+                batches = s.commits.batches_within(spark, bounds["lo"], bounds["hi"], batch_id)
+                below = F.lit(True) if bounds["hi"] is None else F.col("seq") < F.lit(bounds["hi"])
                 earlier = (
                     st.read_table(spark, s.changes, CHANGE_SCHEMA)
                     .join(rule_side(batches), "batch_id", "left_semi")
-                    .where((F.col("seq") > F.lit(bounds["lo"])) & F.col("table").isin(bounds["tables"]))
+                    .where((F.col("seq") > F.lit(bounds["lo"])) & below & F.col("table").isin(bounds["tables"]))
                     .drop("batch_id")
                 )
                 in_span = (
@@ -168,10 +183,32 @@ class StreamingSync:
         )
         if self.keep_routed:
             st.write_partition(sync.routed_rows(classified), s.routed, batch_id)
-        s.commits.commit(spark, batch_id, stored.get.get("max_seq"))
+        s.commits.commit(spark, batch_id, stored.get.get("min_seq"), stored.get.get("max_seq"))
         for frame in (spans, parsed, batch):
             frame.unpersist()
 
+    def _retired(self, spark: SparkSession) -> int | None:
+        """The position up to which changes are no longer routed again."""
+        if not st.path_exists(spark, self.store.retired):
+            return None
+        return st.read_table(spark, self.store.retired, RETIRED_SCHEMA).agg(F.max("seq")).first()[0]
+
+    def retire(self, spark: SparkSession, seq: int) -> list[str]:
+        """Stop routing changes at or before ``seq`` again when a rule arrives late.
+
+        Such a rule then takes effect after ``seq``.  Call it between batches.
+        Returns the folders of stored changes that no later batch will read,
+        for their owner to delete.
+        """
+        last = self.store.commits.last(spark)
+        if last is None:
+            return []
+        st.write_partition(spark.range(1).select(F.lit(seq).cast("bigint").alias("seq")), self.store.retired, last)
+        kept = self.store.commits.batches_within(spark, self._retired(spark), None, last + 1)
+        # One row for each batch.
+        needed = {row.batch_id for row in kept.collect()}
+        return [f"{self.store.changes}/batch_id={batch}" for batch in range(last + 1) if batch not in needed]
+
     @staticmethod
     def _changed_spans(rule_msgs: DataFrame, prior_log: DataFrame, full_log: DataFrame) -> DataFrame:
         """Seq spans ``(source_table, lo, hi)`` now governed by a new rule message.
