@@ -6,12 +6,14 @@ passage that is similar to an item always has such a window.  Equal windows
 are taken once.  Each window and item gets a 128-bit SimHash of its shingles.
 The 32 digits of the fingerprints are joined one by one: two fingerprints that
 differ in at most 31 bits have a digit in common, so none within the radius is
-missed.  The weighted Jaccard similarity of the shingles, with their number of
-occurrences as weights, then decides.
+missed.  The fingerprints of short items vary more, so they are joined by 64
+digits, which covers 63 bits.  The weighted Jaccard similarity of the shingles,
+with their number of occurrences as weights, then decides.
 
 Words are runs without white space, in lower case.  A null or empty text has
-no windows.  An item of fewer words than a shingle is found nowhere.  Rows
-that repeat a doc_id count as one document.
+no windows.  An item of fewer words than a shingle is found where its words
+stand in a row; one without words is found nowhere.  Rows that repeat a doc_id
+count as one document, as do those without one.
 """
 
 from __future__ import annotations
@@ -19,10 +21,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dimweave.llm.tables import join_null_safe
 from dimweave.session import cut
 
-DIGITS = 32
-RADIUS = DIGITS - 1
+# Items of up to so many words are compared within the wider radius.
+SHORT_ITEM = 14
 # Largest table, in rows, that is sent to every task; beyond it both sides are shuffled.
 BROADCAST_ROWS = 500_000
 
@@ -88,6 +91,39 @@ def similarity(a: Column, b: Column) -> Column:
     return common / (F.size(a) + F.size(b) - common)
 
 
+def _half_digits(rows: DataFrame) -> DataFrame:
+    """The same fingerprints as 64 numbers of two bits."""
+    halves = F.transform("print", lambda digit: F.array(digit % 4, F.shiftright(digit, 2)))
+    return rows.withColumn("print", F.flatten(halves))
+
+
+def _near(windows: DataFrame, known: DataFrame) -> DataFrame:
+    """``(span, item_id)`` of fingerprints that differ in fewer bits than they have digits."""
+    by_digit = [rows.select("*", F.posexplode("print").alias("place", "digit")) for rows in (windows, known)]
+    return (
+        by_digit[0]
+        .select("span", "place", "digit", F.col("print").alias("own"))
+        .join(_bounded(by_digit[1].select("item_id", "place", "digit", "print")), ["place", "digit"])
+        .where(distance(F.col("own"), F.col("print")) < F.size("own"))
+        .select("span", "item_id")
+        .distinct()
+    )
+
+
+def _runs(texts: DataFrame, items: DataFrame, size: int) -> DataFrame:
+    """``(doc_id, item_id, similarity)`` where all words of an item of fewer than ``size`` stand in a row.
+
+    The words of both are compared by a hash of the run.
+    """
+    found = None
+    for n in range(1, size):
+        wanted = items.where(F.size("words") == n).select("item_id", F.xxhash64("words").alias("run"))
+        runs = texts.select("doc_id", F.explode(F.array_distinct(shingles(F.col("words"), n))).alias("run"))
+        own = runs.join(_bounded(wanted), "run").select("doc_id", "item_id").distinct()
+        found = own if found is None else found.unionByName(own)
+    return found.withColumn("similarity", F.lit(1.0))
+
+
 def find_leaks(
     documents: DataFrame, items: DataFrame, size: int = 5, threshold: float = 0.8
 ) -> DataFrame:
@@ -95,7 +131,7 @@ def find_leaks(
 
     ``similarity`` is that of the most similar window, ``threshold`` or more.
     """
-    listed = items.select("item_id", words(F.col("text")).alias("words"))
+    listed = cut(items.select("item_id", words(F.col("text")).alias("words")))
     known = cut(
         listed.select("item_id", F.size("words").alias("n"), shingles(F.col("words"), size).alias("item"))
         .where(F.size("item") > 0)
@@ -111,8 +147,7 @@ def find_leaks(
         .agg(F.collect_set(F.struct("start", "n")).alias("starts"))
     )
     spans = (
-        documents.select("doc_id", "text")
-        .join(_bounded(starts), "doc_id")
+        join_null_safe(documents.select("doc_id", "text"), _bounded(starts), ["doc_id"])
         .select("doc_id", "starts", words(F.col("text")).alias("words"))
         .select(
             "doc_id",
@@ -129,14 +164,9 @@ def find_leaks(
         .where(F.size("window") > 0)
         .withColumn("print", fingerprint(F.col("window")))
     )
-    by_digit = [rows.select("*", F.posexplode("print").alias("place", "digit")) for rows in (windows, known)]
-    near = (
-        by_digit[0]
-        .select("span", "place", "digit", F.col("print").alias("own"))
-        .join(_bounded(by_digit[1].select("item_id", "place", "digit", "print")), ["place", "digit"])
-        .where(distance(F.col("own"), F.col("print")) <= RADIUS)
-        .select("span", "item_id")
-        .distinct()
+    short = F.col("n") <= SHORT_ITEM, F.size("window") <= SHORT_ITEM - size + 1
+    near = _near(windows, known.where(~short[0])).unionByName(
+        _near(_half_digits(windows.where(short[1])), _half_digits(known.where(short[0])))
     )
     found = (
         near.join(windows.select("span", "window"), "span")
@@ -144,6 +174,8 @@ def find_leaks(
         .select("span", "item_id", similarity(F.col("window"), F.col("item")).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
-    return spans.join(found, "span").groupBy("doc_id", "item_id").agg(
+    leaks = spans.join(found, "span").groupBy("doc_id", "item_id").agg(
         F.max("similarity").alias("similarity")
     )
+    tiny = listed.where(F.size("words").between(1, size - 1))
+    return leaks.unionByName(_runs(texts, tiny, size)) if tiny.limit(1).count() else leaks

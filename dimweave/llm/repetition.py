@@ -4,8 +4,9 @@ Base rules count words, symbols, repeated lines and words in repeated 5-word
 windows.  The method then sorts the suffixes that start with a repeated
 window, takes the longest common prefix of neighbours (the LCP intervals of
 the suffix array, whose tops are the maximal repeated substrings), unites the
-repeated spans, and limits the covered share of the words and the longest
-repeat.
+spans of long repeats, and limits their share of the words and the longest
+repeat.  So a passage that is pasted in twice counts for more than the phrases
+that any text repeats.
 
 A null text counts as empty.  A text without words has zero counts and fails.
 Equal rows get equal results; other columns are kept as they are.
@@ -21,9 +22,11 @@ from dimweave.llm.tables import add_columns
 from dimweave.llm.text_arrays import Texts, mix, repeated, slices
 
 WINDOW = 5
+# Repeats of so many words are long: labelled good texts hold none.
+LONG_REPEAT = 15
 SCHEMA = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "covered_words long, longest_repeat long, base_failed boolean, kept boolean"
+    "covered_words long, long_repeat_words long, longest_repeat long, base_failed boolean, kept boolean"
 )
 
 IS_SYMBOL = np.zeros(256, bool)
@@ -123,6 +126,8 @@ def measure(texts: Texts, max_covered: float, max_repeat: int) -> dict[str, np.n
     total = len(texts.word_hashes)
     in_windows = _covered(at, np.full(len(at), WINDOW), total)
     in_repeats = _covered(at, longest, total)
+    long = longest >= LONG_REPEAT
+    in_long = _covered(at[long], longest[long], total)
     top = np.zeros(len(texts), np.int64)
     np.maximum.at(top, texts.text_of_word[at], longest)
     out = {
@@ -132,20 +137,22 @@ def measure(texts: Texts, max_covered: float, max_repeat: int) -> dict[str, np.n
         "n_dup_lines": _repeated_lines(texts),
         "n_repeat_words": texts.per_text(in_windows),
         "covered_words": texts.per_text(in_repeats),
+        "long_repeat_words": texts.per_text(in_long),
         "longest_repeat": top,
     }
     failed = (n_words < 10) | (100 * out["n_repeat_words"] > 20 * n_words)
-    repetitive = (out["covered_words"] > max_covered * n_words) | (top > max_repeat)
+    repetitive = (out["long_repeat_words"] > max_covered * n_words) | (top > max_repeat)
     return out | {"base_failed": failed, "kept": ~failed & ~repetitive}
 
 
 def quality_rules(
-    documents: DataFrame, max_covered: float = 0.2, max_repeat: int = 100
+    documents: DataFrame, max_covered: float = 0.1, max_repeat: int = 100
 ) -> DataFrame:
     """``documents`` with counts and verdicts in place of ``text``.
 
-    ``kept`` is false if a base rule fails, if repeats cover more than
-    ``max_covered`` of the words, or if one repeat is over ``max_repeat`` words.
+    ``kept`` is false if a base rule fails, if repeats of ``LONG_REPEAT`` words
+    or more cover over ``max_covered`` of the words, or if one repeat is over
+    ``max_repeat`` words.
     """
 
     def compute(column: pa.Array) -> dict[str, pa.Array]:

@@ -83,7 +83,7 @@ def assign_shards(rows: DataFrame, columns: list[str], shards: int, seed: int =
 
     placed = number_rows(rows, columns).withColumn("_place", place("row_number"))
     return placed.select(
-        *(c for c in placed.columns if c not in ("_place", "shard", "slot")),
+        *(f"`{c}`" for c in placed.columns if c not in ("_place", "shard", "slot")),
         (F.col("_place") % shards).cast("int").alias("shard"),
         F.floor(F.col("_place") / shards).alias("slot"),
     )

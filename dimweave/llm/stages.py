@@ -49,9 +49,12 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_unleaked(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that contain no benchmark item."""
-    leaks = decontamination.find_leaks(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The documents that contain no benchmark item, with or without an id."""
+    # Told apart by their texts, since ids may be null.
+    text = F.xxhash64("text").alias("doc_id")
+    leaks = decontamination.find_leaks(docs.select(text, "text"), read_table(spark, folder, "benchmark"))
+    hashed = _with_text(docs).select("_document", text)
+    return hashed.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select("_document.*")
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

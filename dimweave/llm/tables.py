@@ -66,7 +66,8 @@ def labelled_sample(
             .orderBy(F.xxhash64("doc_id"), "doc_id")
             .limit(per_class)
         )
-        rows += texts.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").collect()
+        # Ids may repeat in both tables' rows, so the texts are limited as well.
+        rows += texts.join(F.broadcast(chosen), "doc_id").orderBy("doc_id", "text").limit(per_class).collect()
     return [(row.text, row.label) for row in rows]
 
 

@@ -78,9 +78,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         F.count("*"), F.max(F.size(F.split("host", r"\."))), F.max(_folders(F.col("path")))
     ).first()
     taken = {"host", "path", "rule", "verdict"}
-    split = pages.select(
-        *(f"`{c}`" for c in pages.columns if c.lower() not in taken), *host_and_path(F.col("url"))
-    )
+    own = [f"`{c}`" for c in pages.columns if c.lower() not in taken]
+    # In one struct, so that no name of a page's column can clash with those used here.
+    split = pages.select(F.struct(*own).alias("page"), *host_and_path(F.col("url")))
     urls = split.select("host", "path").distinct()
     expanded = urls.select(
         "host",
@@ -95,7 +95,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
         .agg(F.max("found").alias("found"))
     )
     return split.join(best, ["host", "path"], "left").select(
-        *(f"`{c}`" for c in split.columns),
+        "page.*",
+        "host",
+        "path",
         F.col("found.rule").alias("rule"),
         F.coalesce("found.verdict", F.lit(default)).alias("verdict"),
     )

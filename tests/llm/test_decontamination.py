@@ -52,3 +52,18 @@ def test_no_rows(spark):
     assert find_leaks(docs, items).count() == 1
     assert find_leaks(docs.limit(0), items).count() == 0
     assert find_leaks(docs, items.limit(0)).count() == 0
+
+
+def test_short_items_and_documents_without_an_id(spark):
+    draw = random.Random(8)
+    vocabulary = [f"w{k}" for k in range(5000)]
+    items = {k: draw.sample(vocabulary, 9) for k in range(120)}
+    # Made-up texts that end just before the last word of a nine-word item.
+    texts = [(k, " ".join(draw.sample(vocabulary, 20) + words[:8])) for k, words in items.items()]
+    texts += [(None, "It ends Here and now"), (None, "here it ends"), (500, "ends  here"), (501, None)]
+    known = [(k, " ".join(words)) for k, words in items.items()] + [(900, "ends here"), (901, "Now"), (902, " "), (903, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    got = find_leaks(docs, spark.createDataFrame(known, "item_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.item_id) for r in got) == sorted(
+        [(0, 900), (0, 901), (500, 900), *((k, k) for k in items)]
+    )

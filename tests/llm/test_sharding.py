@@ -32,6 +32,8 @@ def test_shards_are_even_and_computable(spark):
     assert {len(own) for own in slots.values()} == {125, 126}
     assert all(sharding.row_at(r.shard, r.slot, len(got), 8) == r.row_number for r in got)
     assert sharding.assign_shards(df.limit(0), ["id"], 8).count() == 0
+    dotted = sharding.assign_shards(df.withColumnRenamed("shard", "a.b"), ["id"], 8)
+    assert dotted.columns == ["id", "a.b", "row_number", "shard", "slot"] and dotted.count() == len(rows)
 
 
 def test_numbers_are_gapless_over_many_groups(spark):

@@ -2,6 +2,8 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from dimweave.llm.url_rules import judge_urls
 
 RULES = [
@@ -55,4 +57,7 @@ def test_verdicts(spark):
     want = [(k, url, *plain(url)) for k, url, _ in rows]
     assert sorted(map(repr, map(tuple, got.collect()))) == sorted(map(repr, want))
     assert judge_urls(pages.limit(0), rules).count() == 0
+    named = pages.withColumnsRenamed({"rule": "found"}).withColumn("a.b", F.lit(1)).withColumn("page", F.lit(2))
+    assert judge_urls(named, rules).columns == ["page_id", "url", "found", "a.b", "page", "host", "path", "rule", "verdict"]
+    assert judge_urls(named, rules).where("rule = 'net/' AND page = 2").count() > 0
     assert {r.verdict for r in judge_urls(pages, rules.limit(0)).collect()} == {"allow"}
