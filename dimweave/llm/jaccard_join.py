@@ -28,7 +28,9 @@ from dimweave.llm.tables import add_columns, join_null_safe
 from dimweave.llm.text_arrays import mix, slices
 from dimweave.session import cut
 
-TREES, LABEL, BLOCK = 24, 10, 256
+TREES, LABEL = 24, 10
+# A block holds about so many texts, and so many shingles, at most.
+BLOCK, BLOCK_SHINGLES = 256, 1_000_000
 
 
 def prefix_length(threshold: float, trees: int, label: int, recall: float) -> int:
@@ -40,10 +42,10 @@ def prefix_length(threshold: float, trees: int, label: int, recall: float) -> in
 
 
 def sign(documents: DataFrame, size: int, trees: int, length: int) -> DataFrame:
-    """``documents`` with the ``class`` of their shingle set and a hash of each of its bands, ``prefixes``."""
+    """``documents`` with the ``class`` and ``size`` of their shingle set and a hash of each of its bands, ``prefixes``."""
 
     def compute(column: pa.Array) -> dict[str, pa.Array]:
-        classes, prefixes = [], []
+        classes, sizes, prefixes = [], [], []
         for texts in slices(column):
             shingles, ends = shingle_sets(texts, size)
             values = signatures(shingles, ends, trees * length).astype(np.uint64)
@@ -52,22 +54,27 @@ def sign(documents: DataFrame, size: int, trees: int, length: int) -> DataFrame:
                 keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + values[:, k * trees : (k + 1) * trees])
             own = iter(keys.view(np.int64).tolist())
             classes += digests(shingles, ends)
+            sizes += np.diff(ends, prepend=0).tolist()
             prefixes += [next(own) if name else None for name in classes[-len(texts) :]]
         return {
             "class": pa.array(classes, pa.binary()),
+            "size": pa.array(sizes, pa.int64()),
             "prefixes": pa.array(prefixes, pa.list_(pa.int64())),
         }
 
-    return add_columns(documents, "text", "class binary, prefixes array<long>", compute)
+    return add_columns(documents, "text", "class binary, size long, prefixes array<long>", compute)
 
 
-def _compare(names: list[bytes], sets: list[np.ndarray], parts: np.ndarray, copies: np.ndarray, threshold: float):
-    """For each class of a block pair, the texts it is linked to and the least class of its group."""
+def _compare(names: list[bytes], sets: list[np.ndarray], parts: np.ndarray | None, copies: np.ndarray, threshold: float):
+    """For each class of a block pair, the texts it is linked to and the least class of its group.
+
+    With ``parts`` only classes of different parts are compared.
+    """
     common = overlaps(sets)
     sizes = np.diag(common)
     linked = common >= threshold * (sizes[:, None] + sizes - common) - 1e-3
     np.fill_diagonal(linked, False)
-    if parts.min() != parts.max():
+    if parts is not None:
         linked &= parts[:, None] != parts
     order = np.argsort(np.array(names, object))
     root = np.empty(len(names), int)
@@ -88,7 +95,9 @@ def _compare_blocks(blocks: DataFrame, threshold: float) -> DataFrame:
         names = [row["class"] for row in once]
         sets = [np.frombuffer(row["shingles"], np.uint64) for row in once]
         parts, copies = (np.array([row[name] for row in once]) for name in ("part", "copies"))
-        return names, *_compare(names, sets, parts, copies, threshold)
+        # One of two parts may hold no class, so the rows alone don't tell a pair of parts from a single one.
+        two = rows[0]["low"] != rows[0]["high"]
+        return names, *_compare(names, sets, parts if two else None, copies, threshold)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, pair, done = [], None, ([], [], [])
@@ -149,6 +158,7 @@ def join_similar(
     signed = cut(sign(hashed, size, trees, length))
     classes = signed.where("class IS NOT NULL").groupBy("class").agg(
         F.count("*").alias("copies"),
+        F.first("size").alias("size"),
         F.min(own).alias("sample"),
         F.first("prefixes").alias("prefixes"),
     )
@@ -156,13 +166,15 @@ def join_similar(
     least = placed.groupBy("prefix").agg(F.min("node").alias("root"), F.count("*").alias("n"))
     met = placed.join(least.where("n > 1").select("prefix", "root"), "prefix").select("node", "root")
     clusters = components(met)
-    sizes = clusters.groupBy("root").agg((F.count("*") + 1).alias("members"))
-    members = clusters.unionByName(sizes.select(F.col("root").alias("node"), "root")).join(sizes, "root")
-    wanted = members.select(
-        F.col("node").alias("class"),
-        F.col("root").alias("cluster"),
-        F.ceil(F.col("members") / BLOCK).cast("int").alias("parts"),
-    ).join(classes.select("class", "copies", "sample.doc_id", "sample.text_hash"), "class")
+    roots = clusters.select(F.col("root").alias("node"), "root").distinct()
+    members = (
+        clusters.unionByName(roots)
+        .select(F.col("node").alias("class"), F.col("root").alias("cluster"))
+        .join(classes.select("class", "copies", "size", "sample.doc_id", "sample.text_hash"), "class")
+    )
+    blocks_needed = F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_SHINGLES)
+    parts = members.groupBy("cluster").agg(F.ceil(blocks_needed).cast("int").alias("parts"))
+    wanted = members.drop("size").join(parts, "cluster")
 
     def shingle_column(column: pa.Array) -> dict[str, pa.Array]:
         made = []

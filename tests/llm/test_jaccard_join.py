@@ -45,9 +45,10 @@ def texts():
     return list(enumerate(rows))
 
 
-@pytest.mark.parametrize("block", [256, 10])
-def test_links_and_classes_equal_all_pairs(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, shingles", [(256, 1_000_000), (10, 1_000_000), (256, 300)])
+def test_links_and_classes_equal_all_pairs(spark, monkeypatch, block, shingles):
     monkeypatch.setattr(jaccard_join, "BLOCK", block)
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", shingles)
     rows = texts()
     docs = spark.createDataFrame([(i, t, 0) for i, t in rows], "doc_id long, text string, links int")
     got = jaccard_join.join_similar(docs).collect()

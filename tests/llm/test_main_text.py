@@ -1,6 +1,9 @@
 """Blocks of lenient HTML, and main text found by a model trained on pages built here."""
 
 import time
+from itertools import product
+
+import numpy as np
 
 from dimweave.llm import main_text
 from dimweave.llm.html_blocks import read_blocks
@@ -83,3 +86,22 @@ def test_main_text_of_unseen_pages(spark):
     ]
     assert main_text.extract(pages.limit(0), model).count() == 0
     assert main_text.main_text(main_text.train(pages.limit(0)), "<p>all") == "all"
+
+
+def test_labels_and_marginals_equal_a_walk_over_all_label_sequences():
+    draw = np.random.default_rng(4)
+    for n in range(1, 8):
+        scores, change = draw.normal(0, 2, n), draw.normal(0, 2, (2, 2))
+        model = main_text.BlockModel({f"b{k}": score - 0.5 for k, score in enumerate(scores.tolist())}, 0.5, change)
+        sequences = np.array(list(product([0, 1], repeat=n)))
+        values = sequences @ scores + change[sequences[:, :-1], sequences[:, 1:]].sum(1)
+        assert model.main_blocks([[f"b{k}"] for k in range(n)]) == sequences[values.argmax()].tolist()
+        # A second, shorter page and padding stand beside the page.
+        padded = np.stack([np.append(scores, 9.0), np.append(scores, 9.0)])
+        likely, pairs = main_text._marginals(padded, np.array([n, 1]), change)
+        chance = np.exp(values) / np.exp(values).sum()
+        want = np.zeros((2, 2))
+        for own, share in zip(sequences, chance):
+            np.add.at(want, (own[:-1], own[1:]), share)
+        assert np.allclose(likely[0], [*(chance @ sequences), 0]) and np.allclose(pairs, want)
+        assert np.allclose(likely[1], [1 / (1 + np.exp(-scores[0])), *[0] * n])
