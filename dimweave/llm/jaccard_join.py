@@ -1,10 +1,13 @@
-"""Texts that share most of their word shingles, found with banded MinHash signatures.
+"""Texts that share most of their word shingles, found with a forest of MinHash prefix trees.
 
 Texts with the same set of shingles form a class, and only classes are
-compared.  Each class has several bands of MinHash values, and classes with an
-equal band are candidates.  All bands are of one length, the greatest at which
-two sets at the threshold share a band with the target recall.  Candidates that
-hang together form a cluster.
+compared.  Each class has a label of MinHash values in each tree of the forest,
+and classes below one node of a tree, which have a prefix of their labels in
+common, are candidates.  Prefixes are whole labels at first.  Those of classes
+that have met no other are shortened, value by value, until a partner at the
+threshold would have been met with the target recall.  Candidates that hang
+together form a cluster.
+
 All pairs of a cluster are then compared exactly, in blocks of bounded size
 that are spread over tasks; each block gives only the number of links of a
 class and one link for each class that holds its group together.
@@ -15,7 +18,7 @@ no pair is written.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,41 +31,74 @@ from dimweave.llm.tables import add_columns, join_null_safe
 from dimweave.llm.text_arrays import mix, slices
 from dimweave.session import cut
 
-TREES, LABEL = 24, 10
+# By whole labels, two sets at a similarity of 0.8 meet in 99.93 % of cases; by one value less, in 99.99 %.
+TREES, LABEL = 40, 8
 # A block holds about so many texts, and so many shingles, at most.
 BLOCK, BLOCK_SHINGLES = 256, 1_000_000
 
 
 def prefix_length(threshold: float, trees: int, label: int, recall: float) -> int:
-    """The greatest length of a band, up to ``label``, by which sets at ``threshold`` meet with this ``recall``."""
+    """The greatest length of a prefix, up to ``label``, by which sets at ``threshold`` meet with this ``recall``."""
     length = label
     while length > 1 and 1 - (1 - threshold**length) ** trees < recall:
         length -= 1
     return length
 
 
-def sign(documents: DataFrame, size: int, trees: int, length: int) -> DataFrame:
-    """``documents`` with the ``class`` and ``size`` of their shingle set and a hash of each of its bands, ``prefixes``."""
+def sign(documents: DataFrame, size: int, trees: int, lengths: Sequence[int]) -> DataFrame:
+    """``documents`` with the ``class`` and ``size`` of their shingle set and their nodes in all trees.
+
+    The column ``nodes_<n>`` names the node of each tree that the first n values of the label lead to.
+    """
 
     def compute(column: pa.Array) -> dict[str, pa.Array]:
-        classes, sizes, prefixes = [], [], []
+        classes, sizes = [], []
+        nodes: dict[int, list] = {n: [] for n in lengths}
         for texts in slices(column):
             shingles, ends = shingle_sets(texts, size)
-            values = signatures(shingles, ends, trees * length).astype(np.uint64)
-            keys = np.tile(np.arange(1, trees + 1, dtype=np.uint64), (len(values), 1))
-            for k in range(length):
-                keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + values[:, k * trees : (k + 1) * trees])
-            own = iter(keys.view(np.int64).tolist())
-            classes += digests(shingles, ends)
+            values = signatures(shingles, ends, trees * max(lengths)).astype(np.uint64)
+            names = digests(shingles, ends)
+            classes += names
             sizes += np.diff(ends, prepend=0).tolist()
-            prefixes += [next(own) if name else None for name in classes[-len(texts) :]]
+            keys = np.tile(np.arange(1, trees + 1, dtype=np.uint64), (len(values), 1))
+            for n in range(1, max(lengths) + 1):
+                keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + values[:, (n - 1) * trees : n * trees])
+                if n in nodes:
+                    own = iter(keys.view(np.int64).tolist())
+                    nodes[n] += [next(own) if name else None for name in names]
         return {
             "class": pa.array(classes, pa.binary()),
             "size": pa.array(sizes, pa.int64()),
-            "prefixes": pa.array(prefixes, pa.list_(pa.int64())),
+            **{f"nodes_{n}": pa.array(nodes[n], pa.list_(pa.int64())) for n in lengths},
         }
 
-    return add_columns(documents, "text", "class binary, size long, prefixes array<long>", compute)
+    added = ["class binary", "size long", *(f"nodes_{n} array<long>" for n in lengths)]
+    return add_columns(documents, "text", ", ".join(added), compute)
+
+
+def meet(classes: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """``(node, root)``: each class that met others, and the least class below the same node of a tree.
+
+    ``lengths`` are those of the prefixes, the greatest first.  At each, only
+    nodes above a class that has met no other yet count, with all classes below them.
+    """
+    met = None
+    for n in lengths:
+        own = classes.select(F.col("class").alias("node"), f"nodes_{n}")
+        if met is None:
+            own = own.withColumn("alone", F.lit(True))
+        else:
+            others = met.select("node").distinct().withColumn("found", F.lit(True))
+            own = own.join(others, "node", "left").withColumn("alone", F.col("found").isNull())
+        placed = own.select("node", "alone", F.explode(f"nodes_{n}").alias("prefix"))
+        shared = (
+            placed.groupBy("prefix")
+            .agg(F.min("node").alias("root"), F.count("*").alias("n"), F.max("alone").alias("wanted"))
+            .where("n > 1 AND wanted")
+        )
+        new = cut(placed.join(shared, "prefix").select("node", "root").distinct())
+        met = new if met is None else met.unionByName(new)
+    return met
 
 
 def _compare(names: list[bytes], sets: list[np.ndarray], parts: np.ndarray | None, copies: np.ndarray, threshold: float):
@@ -132,7 +168,7 @@ def join_similar(
     documents: DataFrame,
     size: int = 5,
     threshold: float = 0.8,
-    recall: float = 0.999,
+    recall: float = 0.9999,
     trees: int = TREES,
     label: int = LABEL,
 ) -> DataFrame:
@@ -150,22 +186,23 @@ def join_similar(
 
     Rows with a null doc_id are compared like all others.  They stand for
     their class, with a null ``class_id``, only if no row of it has an id.
+
+    ``recall`` holds for the partners of a text that has met none by its whole
+    labels.  Its further partners are met with the recall of whole labels, so
+    ``label`` must not be longer than that allows.
     """
     hashed = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     # Ids come before nulls.
     own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
-    length = prefix_length(threshold, trees, label, recall)
-    signed = cut(sign(hashed, size, trees, length))
+    lengths = range(label, prefix_length(threshold, trees, label, recall) - 1, -1)
+    signed = cut(sign(hashed, size, trees, lengths))
     classes = signed.where("class IS NOT NULL").groupBy("class").agg(
         F.count("*").alias("copies"),
         F.first("size").alias("size"),
         F.min(own).alias("sample"),
-        F.first("prefixes").alias("prefixes"),
+        *(F.first(f"nodes_{n}").alias(f"nodes_{n}") for n in lengths),
     )
-    placed = classes.select(F.col("class").alias("node"), F.explode("prefixes").alias("prefix"))
-    least = placed.groupBy("prefix").agg(F.min("node").alias("root"), F.count("*").alias("n"))
-    met = placed.join(least.where("n > 1").select("prefix", "root"), "prefix").select("node", "root")
-    clusters = components(met)
+    clusters = components(meet(classes, lengths))
     roots = clusters.select(F.col("root").alias("node"), "root").distinct()
     members = (
         clusters.unionByName(roots)

@@ -69,12 +69,35 @@ def test_no_rows(spark):
     assert jaccard_join.join_similar(docs).count() == 0
 
 
-def test_prefixes_are_shortened_until_the_recall_is_met():
+def test_prefixes_are_long_enough_for_the_recall():
     length = jaccard_join.prefix_length(0.8, 24, 10, 0.999)
     assert 1 - (1 - 0.8**length) ** 24 >= 0.999 > 1 - (1 - 0.8 ** (length + 1)) ** 24
     assert jaccard_join.prefix_length(0.99, 24, 10, 0.9) == 10
 
 
+def test_whole_labels_keep_the_recall_of_further_partners():
+    assert 1 - (1 - 0.8**jaccard_join.LABEL) ** jaccard_join.TREES >= 0.999
+
+
+def test_prefixes_are_shortened_for_classes_that_met_no_other(spark):
+    # The nodes of one tree by 3, 2 and 1 values of a label.
+    labels = {"a": "xyz", "b": "xyz", "c": "xyw", "d": "xv-", "e": "xv+", "f": "q--", "g": "xyu", "h": "r12", "i": "r13"}
+    rows = [(k, *([hash(v[:n]) % 2**40] for n in (3, 2, 1))) for k, v in labels.items()]
+    schema = "class string, nodes_3 array<long>, nodes_2 array<long>, nodes_1 array<long>"
+    classes = spark.createDataFrame(rows, schema)
+
+    def met(*lengths):
+        return {tuple(r) for r in jaccard_join.meet(classes, lengths).collect() if r.node != r.root}
+
+    whole = {("b", "a")}
+    # c and g are below a node with a and b; of the two nodes r and xv, all below met none before.
+    shorter = {("b", "a"), ("c", "a"), ("g", "a"), ("e", "d"), ("i", "h")}
+    assert met(3) == whole
+    assert met(3, 2) == shorter
+    # Only f is still alone, and no other is below its node: the rest is not joined at x.
+    assert met(3, 2, 1) == shorter
+
+
 def test_components_of_chains_and_stars(spark):
     draw = np.random.default_rng(1)
     order = draw.permutation(300).tolist()
