@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from dimweave.operators import sinks
+from dimweave.operators.changes import spread
 from dimweave.plans import queries, sync
 from dimweave.sources.tables import read_changes, read_rule_changes, read_rules
 
@@ -46,3 +47,11 @@ def test_one_sink_table_reads_one_partition(spark, sf001, tmp_path):
     store = sync.run_sync(spark, changes, rules, rule_changes, str(tmp_path / "store"))
     plan = plan_text(sinks.read_sink_table(spark, store.tables, "dim_brand"))
     assert "PartitionFilters: [isnotnull(sink_table" in plan and "dim_brand" in plan
+
+
+def test_large_partitions_are_spread_so_that_a_task_gets_a_bounded_number_of_messages(spark):
+    log = spark.range(5000).withColumnRenamed("id", "seq").repartition(8)
+    parts = spread(log, per_task=100)
+    sizes = [len(part) for part in parts.rdd.glom().collect()]
+    assert len(sizes) == 50 and sum(sizes) == 5000 and max(sizes) < 200
+    assert spread(log, per_task=1000).rdd.getNumPartitions() == 8
