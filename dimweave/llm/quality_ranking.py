@@ -5,7 +5,8 @@ words and lines, word lengths and so on), each cut at its quantiles into
 steps.  A preferred text beats another with a probability that is logistic in
 the difference of their scores, so the weights come from a logistic loss on
 feature differences of good-and-poor pairs.  The cut between good and poor is
-the quantile of the scores that matches the share of poor texts.
+the quantile of the scores that matches the share of poor texts.  All of it is
+learned from every labelled text.
 
 A null or empty text has zero for every measure and gets the score of that
 description.  Equal texts get equal scores.
@@ -17,12 +18,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from dimweave.llm.tables import add_columns, class_shares, labelled_sample
+from dimweave.llm.tables import add_columns, known_labels
 from dimweave.llm.text_arrays import Texts, repeated, slices
+from dimweave.session import cut
 
 BINS = 12
+# Texts of the other class that each one is compared with, at least.
+ROUNDS = 4
+# About as many texts of the rarer class are in each group that is paired.
+FEWEST_OF_CLASS = 500
 
 
 def _bytes(chars: str) -> np.ndarray:
@@ -80,59 +89,102 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def fit(
-    measures: np.ndarray,
-    labels: np.ndarray,
-    share: float,
-    pairs: int = 40_000,
-    penalty: float = 1e-3,
-    steps: int = 300,
-) -> QualityModel:
-    """Fit on described texts; ``share`` is the share of good texts to expect.
+def _rows(measures: pa.Array) -> np.ndarray:
+    """Measures that Spark holds as arrays, one row per text."""
+    return measures.flatten().to_numpy(zero_copy_only=False).reshape(len(measures), -1)
+
+
+def _cuts(known: DataFrame, n: int) -> np.ndarray:
+    """Where to cut each measure: at quantiles of all texts and of the poor ones, which may be few."""
+    every, poor = [k / BINS for k in range(1, BINS)], [0.1, 0.3, 0.5, 0.7, 0.9]
+    found = known.agg(
+        *(F.percentile_approx(F.get("measures", F.lit(k)), every) for k in range(n)),
+        *(F.percentile_approx(F.when(F.col("label") == 0, F.get("measures", F.lit(k))), poor) for k in range(n)),
+    ).first()
+    return np.sort(np.hstack([np.array(found[:n]), np.array(found[n:])]))
+
+
+def _pairs(known: DataFrame, cuts: np.ndarray, groups: int) -> DataFrame:
+    """Pairs of a good and a poor text, as the difference of their steps (``features``).
+
+    Texts are dealt into groups by their ids, and within a group each one meets
+    ``ROUNDS`` texts of the other class or more.  In every other pair the poor
+    text comes first, and the label is 0.
+    """
+    n, width = len(cuts), cuts.shape[1] + 1
+
+    def meet(group: pa.Table) -> pa.Table:
+        group = group.sort_by("doc_id").combine_chunks()
+        labels = group["label"].to_numpy()
+        good, poor = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
+        most = max(len(good), len(poor)) if len(good) and len(poor) else 0
+        turn = np.arange(ROUNDS * most)
+        first, second = turn % max(len(good), 1), (turn + turn // max(most, 1)) % max(len(poor), 1)
+        steps = group["steps"]
+        return pa.table({"good": steps.take(good[first]), "poor": steps.take(poor[second]), "label": turn % 2.0})
+
+    def steps(column: pa.Array) -> dict[str, pa.Array]:
+        found = (_rows(column)[:, :, None] > cuts[None]).sum(2).astype(np.uint8)
+        return {"steps": pa.array([row.tobytes() for row in found], pa.binary())}
+
+    def differ(column: pa.Array) -> dict[str, pa.Array]:
+        out = np.zeros((len(column), n * width))
+        row = np.arange(len(column))[:, None]
+        sign = column.field("label").to_numpy(zero_copy_only=False)[:, None] * 2 - 1
+        for name, value in (("good", 1), ("poor", -1)):
+            held = np.frombuffer(b"".join(column.field(name).to_pylist()), np.uint8).reshape(-1, n)
+            out[row, held + np.arange(n) * width] += value * sign
+        ends = np.arange(len(column) + 1, dtype=np.int32) * (n * width)
+        return {"difference": pa.ListArray.from_arrays(ends, out.ravel())}
+
+    stepped = add_columns(known, "measures", "steps binary", steps)
+    stepped = stepped.withColumn("group", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
+    # Some groups to a task: the regression reads the pairs many times.
+    dealt = stepped.repartition(groups // 4 + 1, "group")
+    met = dealt.groupBy("group").applyInArrow(meet, "good binary, poor binary, label double")
+    pairs = add_columns(met.select("label", F.struct("*").alias("pair")), "pair", "difference array<double>", differ)
+    return pairs.select("label", array_to_vector("difference").alias("features"))
+
+
+def fit(known: DataFrame, penalty: float = 1e-3, steps: int = 100) -> QualityModel:
+    """Fit on all described texts ``(doc_id, measures, label)``.
 
     Each pair sets a good text against a poor one.  Without both classes all
     texts get the same score, on the side of the class there is.
     """
-    good, poor = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
-    n = measures.shape[1]
-    if not len(good) or not len(poor):
-        return QualityModel(np.zeros((n, 1)), np.zeros((n, 2)), 0.5 - share, 1.0)
-    cuts = np.quantile(measures, np.linspace(0, 1, BINS + 1)[1:-1], axis=0).T
-    # The poor texts are few: cut where they lie, too.
-    cuts = np.sort(np.hstack([cuts, np.quantile(measures[poor], [0.1, 0.3, 0.5, 0.7, 0.9], axis=0).T]))
-    width = cuts.shape[1] + 1
-    columns = (measures[:, :, None] > cuts[None]).sum(2) + np.arange(n) * width
-    draw = np.random.default_rng(7)
-    better, worse = columns[draw.choice(good, pairs)], columns[draw.choice(poor, pairs)]
-    weights, moment = np.zeros(n * width), np.zeros(n * width)
-    for _ in range(steps):
-        lead = weights[better].sum(1) - weights[worse].sum(1)
-        push = np.repeat(1 / (1 + np.exp(np.clip(lead, -30, 30))) / pairs, n)
-        slope = np.bincount(better.ravel(), push, n * width)
-        slope -= np.bincount(worse.ravel(), push, n * width)
-        moment = 0.9 * moment + slope - penalty * weights
-        weights += moment
-    model = QualityModel(cuts, weights.reshape(n, width), 0.0, 1.0)
-    raw = model.raw(measures)
-    # Scores weighted so that the classes have their expected shares.
-    order = np.argsort(raw)
-    weight = np.where(labels == 1, share / len(good), (1 - share) / len(poor))[order]
-    below = int(np.searchsorted(np.cumsum(weight), 1 - share))
-    below = min(below, len(raw) - 2)
-    model.threshold = float(raw[order][below : below + 2].mean())
-    model.spread = float(max(raw.std() / 4, 1e-6))
+    n = 2 + len(_COUNTED) + 6
+    good, poor = known.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
+    if not good or not poor:
+        return QualityModel(np.zeros((n, 1)), np.zeros((n, 2)), (poor > 0) / 2 - (good > 0) / 2, 1.0)
+    cuts = _cuts(known, n)
+    pairs = _pairs(known, cuts, -(-min(good, poor) // FEWEST_OF_CLASS))
+    regression = LogisticRegression(
+        maxIter=steps, regParam=penalty, fitIntercept=False, standardization=False
+    )
+    weights = regression.fit(pairs).coefficients.toArray().reshape(n, -1)
+    model = QualityModel(cuts, weights, 0.0, 1.0)
+    raw = add_columns(known, "measures", "raw double", lambda column: {"raw": pa.array(model.raw(_rows(column)))})
+    # As many texts are below the threshold as there are poor ones.
+    rank = (poor - 0.5) / (good + poor)
+    below, deviation = raw.agg(F.percentile_approx("raw", rank, 100_000), F.stddev_pop("raw")).first()
+    above = raw.where(F.col("raw") > below).agg(F.min("raw")).first()[0]
+    model.threshold = below if above is None else (below + above) / 2
+    model.spread = max(deviation / 4, 1e-6)
     return model
 
 
-def train(
-    documents: DataFrame, labels: DataFrame, per_class: int = 4000, max_chars: int = 50_000
-) -> QualityModel:
-    """Fit on at most ``per_class`` labelled texts of each class, each up to ``max_chars`` long."""
-    sample = labelled_sample(documents, labels, "quality", per_class, max_chars)
-    texts = pa.array([text for text, _ in sample], pa.string())
-    measures = [np.zeros((0, 2 + len(_COUNTED) + 6)), *map(describe, slices(texts))]
-    known = np.array([label for _, label in sample], int)
-    return fit(np.concatenate(measures), known, class_shares(labels, "quality"))
+def train(documents: DataFrame, labels: DataFrame) -> QualityModel:
+    """Fit on every labelled text, whole."""
+
+    def compute(column: pa.Array) -> dict[str, pa.Array]:
+        found = np.concatenate([np.zeros((0, 2 + len(_COUNTED) + 6)), *map(describe, slices(column))])
+        ends = np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]
+        return {"measures": pa.ListArray.from_arrays(ends, found.ravel())}
+
+    # Described before the join, so that no text is shuffled.
+    described = add_columns(documents.select("doc_id", "text"), "text", "measures array<double>", compute)
+    known = cut(described.join(known_labels(labels, "quality"), "doc_id"))
+    return fit(known)
 
 
 def score_quality(documents: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:

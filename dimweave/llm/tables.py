@@ -45,6 +45,15 @@ def join_null_safe(rows: DataFrame, others: DataFrame, keys: list[str]) -> DataF
     return rows.join(renamed, same).drop(*(f"_other_{key}" for key in keys))
 
 
+def known_labels(labels: DataFrame, label: str) -> DataFrame:
+    """``(doc_id, label)`` of each labelled document; one with both labels counts in class 1."""
+    return (
+        labels.where(F.col(label).isin(0, 1))
+        .groupBy("doc_id")
+        .agg(F.max(label).cast("int").alias("label"))
+    )
+
+
 def labelled_sample(
     documents: DataFrame, labels: DataFrame, label: str, per_class: int, max_chars: int
 ) -> list[tuple[str, int]]:
@@ -53,11 +62,7 @@ def labelled_sample(
     Texts over ``max_chars`` are not used for fitting.  Rows with a null
     label are left out; a document with both labels counts in class 1.
     """
-    known = (
-        labels.where(F.col(label).isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.max(label).cast("int").alias("label"))
-    )
+    known = known_labels(labels, label)
     texts = documents.select("doc_id", "text").where(F.length("text") <= max_chars)
     rows = []
     for value in (0, 1):
