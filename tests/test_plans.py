@@ -1,10 +1,12 @@
 """Plan shape: one parse per message, broadcast routing, pushed filters."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from dimweave.operators import sinks
 from dimweave.operators.changes import spread
-from dimweave.plans import queries, sync
+from dimweave.plans import orders, queries, sync
 from dimweave.sources.tables import read_changes, read_rule_changes, read_rules
 
 
@@ -55,3 +57,10 @@ def test_large_partitions_are_spread_so_that_a_task_gets_a_bounded_number_of_mes
     sizes = [len(part) for part in parts.rdd.glom().collect()]
     assert len(sizes) == 50 and sum(sizes) == 5000 and max(sizes) < 200
     assert spread(log, per_task=1000).rdd.getNumPartitions() == 8
+
+
+def test_items_sold_in_promotions_are_summed_where_they_are_matched(spark, sf001):
+    plan = plan_text(orders.promotion_sales(spark, sf001))
+    summed = re.search(r"HashAggregate\(keys=\[activity_id#\d+, _order#\d+\]", plan)
+    matched = re.search(r"BroadcastHashJoin \[sku_id#\d+\]", plan)
+    assert summed and matched and "Exchange" not in plan[summed.start() : matched.start()]
