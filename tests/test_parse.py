@@ -1,7 +1,9 @@
 """Message parsing: literal text of values and strict one-object messages."""
 
+import pyarrow as pa
 import pytest
 
+from dimweave.functions import json_text
 from dimweave.functions.json_text import parse_message_text
 
 
@@ -61,3 +63,11 @@ def test_null_text():
 def test_lone_surrogate_escape_becomes_replacement():
     data = data_of('{"data":{"s":"a\\ud800b"}}')
     assert data["s"] == "a�b"
+
+
+def test_a_worker_gives_back_its_messages_in_small_parts():
+    texts = pa.array(['{"database": "shop", "data": {"id": %d}}' % k for k in range(2500)])
+    parts = list(json_text._parse_batches([pa.record_batch([texts], names=["value"])]))
+    assert max(part.num_rows for part in parts) <= json_text.MESSAGES_AT_ONCE
+    ids = [dict(data)["id"] for part in parts for data in part.column("data").to_pylist()]
+    assert ids == [str(k) for k in range(2500)]
