@@ -59,6 +59,12 @@ def test_large_partitions_are_spread_so_that_a_task_gets_a_bounded_number_of_mes
     assert spread(log, per_task=1000).rdd.getNumPartitions() == 8
 
 
+def test_rows_of_one_partition_are_spread_although_there_are_enough_partitions(spark):
+    log = spark.range(0, 5000, numPartitions=50).where("id < 100").withColumnRenamed("id", "seq")
+    sizes = [len(part) for part in spread(log, per_task=100).rdd.glom().collect()]
+    assert sum(sizes) == 100 and max(sizes) < 50
+
+
 def test_items_sold_in_promotions_are_summed_where_they_are_matched(spark, sf001):
     plan = plan_text(orders.promotion_sales(spark, sf001))
     summed = re.search(r"HashAggregate\(keys=\[activity_id#\d+, _order#\d+\]", plan)
