@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from dimweave.operators import sinks
 from dimweave.operators.cells import CELL_COLUMNS
+from dimweave.operators.changes import tasks_for
 from dimweave.plans import sync
 from dimweave.streaming.store import path_exists
 
@@ -36,7 +37,8 @@ def compact(spark: SparkSession, cell_log: DataFrame, root: str, skip_empty: boo
     the folder it replaces is left for its owner to retire.
     """
     target = sinks.new_folder(root)
-    sinks.write_sink_tables(sync.fold_exploded(cell_log, skip_empty), target)
+    tasks = tasks_for(cell_log, sync.CELLS_PER_TASK)
+    sinks.write_sink_tables(sync.fold_exploded(cell_log, skip_empty, tasks=tasks), target)
     sinks.mark_complete(spark, target)
     return target
 
@@ -45,7 +47,7 @@ def _merged_root(tables_root: str) -> str:
     return f"{tables_root.rstrip('/')}-merged"
 
 
-def merge_into(tables_root: str, later_keyed: DataFrame, skip_empty: bool = True) -> None:
+def merge_into(tables_root: str, later_keyed: DataFrame, skip_empty: bool = True, tasks: int | None = None) -> None:
     """Merge keyed changes into stored sink tables.
 
     ``later_keyed`` holds keyed changes logged after the store was written.
@@ -53,8 +55,9 @@ def merge_into(tables_root: str, later_keyed: DataFrame, skip_empty: bool = True
     which are added to the affected tables beside the stored cells; no stored
     cell is read or rewritten.  ``read_merged`` folds them in, and ``compact``
     makes a plain copy of the result.  A repeated merge changes nothing.
+    ``tasks``: see ``operators.cells.largest_per_cell``.
     """
-    rows = sync.latest_rows(sync.explode_keyed(later_keyed), skip_empty)
+    rows = sync.latest_rows(sync.explode_keyed(later_keyed), skip_empty, tasks=tasks)
     rows.write.mode("append").partitionBy("sink_table").parquet(_merged_root(tables_root))
 
 

@@ -79,6 +79,28 @@ def test_upsert_cells_ignore_deletes(spark, data_root):
         assert got == set(best.values())
 
 
+@pytest.mark.parametrize("skip_empty", [True, False])
+def test_cells_are_merged_in_as_many_tasks_as_asked_for(spark, skip_empty):
+    # Row 0 takes a third of all writes; every seventh row change is a delete.
+    value = F.when(F.col("id") % 5 == 0, "").otherwise(F.col("id").cast("string"))
+    rows = spark.range(6000).select(
+        F.when(F.col("id") % 1000 == 998, "u").otherwise("t").alias("sink_table"),
+        F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000).cast("string").alias("row_key"),
+        F.lit("info").alias("family"),
+        F.col("id").alias("seq"),
+        (F.col("id") % 7 == 0).alias("is_delete"),
+        F.when(F.col("id") % 7 != 0, F.concat(F.lit("c"), F.col("id") % 2)).alias("column"),
+        F.when(F.col("id") % 7 != 0, value).alias("value"),
+    )
+    folded = sync.latest_rows(rows, skip_empty, tasks=20)
+    assert folded.rdd.getNumPartitions() == 20
+    assert sorted(map(str, folded.collect())) == sorted(map(str, sync.latest_rows(rows, skip_empty).collect()))
+    cells = rows.where("NOT is_delete")
+    merged = cell_ops.upsert_cells(cells, skip_empty, tasks=20)
+    assert merged.rdd.getNumPartitions() == 20
+    assert sorted(merged.collect()) == sorted(cell_ops.upsert_cells(cells, skip_empty).collect())
+
+
 @pytest.mark.parametrize("fraction", [0.1, 0.5, 0.9])
 def test_incremental_merge_equals_full_run(spark, data_root, tmp_path, fraction):
     folder = f"{data_root}/odd"
