@@ -186,11 +186,13 @@ def _cells(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_cells(spark: SparkSession, folder: str) -> DataFrame:
-    return cell_ops.upsert_cells(_cells(spark, folder), skip_empty=True)
+    tasks = change_ops.tasks_for(read_changes(spark, folder))
+    return cell_ops.upsert_cells(_cells(spark, folder), skip_empty=True, tasks=tasks)
 
 
 def upsert_cells_keep_empty(spark: SparkSession, folder: str) -> DataFrame:
-    return cell_ops.upsert_cells(_cells(spark, folder), skip_empty=False)
+    tasks = change_ops.tasks_for(read_changes(spark, folder))
+    return cell_ops.upsert_cells(_cells(spark, folder), skip_empty=False, tasks=tasks)
 
 
 def delete_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,7 +260,7 @@ def dimension_changes_since(spark: SparkSession, folder: str) -> DataFrame:
     changes, rules, rule_changes = _inputs(spark, folder)
     at = midpoint_seq(changes)
     classified = sync.classify(changes, rule_ops.rule_intervals(rules, rule_changes))
-    latest = sync.latest_rows(sync.explode_keyed(sync.keyed_rows(classified)))
+    latest = sync.latest_rows(sync.explode_keyed(sync.keyed_rows(classified)), tasks=change_ops.tasks_for(changes))
     return cell_ops.changes_since(latest, at)
 
 
@@ -335,8 +337,9 @@ def dimension_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     versions = rule_ops.rule_intervals(
         seen_rules, seen_log.unionByName(rule_changes.where(F.col("seq") > at))
     )
-    later = sync.classify(changes.where(F.col("seq") > at), versions)
-    maintenance.merge_into(store.tables, sync.keyed_rows(later))
+    later = changes.where(F.col("seq") > at)
+    keyed = sync.keyed_rows(sync.classify(later, versions))
+    maintenance.merge_into(store.tables, keyed, tasks=change_ops.tasks_for(later))
     return maintenance.read_merged(spark, store.tables)
 
 
