@@ -2,11 +2,12 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from dimweave.operators import sinks
 from dimweave.operators.changes import spread
-from dimweave.plans import orders, queries, sync
+from dimweave.plans import orders, queries, reports, sync
 from dimweave.sources.tables import read_changes, read_rule_changes, read_rules
 
 
@@ -31,6 +32,17 @@ def test_fold_aggregates_partially(spark, sf001):
     assert "hashpartitioning(sink_table" in plan
 
 
+@pytest.mark.parametrize(
+    "query",
+    [queries.upsert_cells, queries.upsert_cells_keep_empty, queries.dimension_rows, queries.dimension_table_stats,
+     queries.dimension_changes_since, reports.sink_table_rows_by_family],
+)
+def test_the_log_decides_how_many_tasks_merge_its_cells(spark, sf001, query):
+    exchanges = re.findall(r"Exchange hashpartitioning\(sink_table.*", plan_text(query(spark, sf001)))
+    of_cells = [line for line in exchanges if "column#" in line or "row_key#" in line]
+    assert sum("REPARTITION_BY_NUM" in line for line in of_cells) == 2
+
+
 def test_as_of_filter_reaches_the_scan(spark, sf001):
     changes = read_changes(spark, sf001)
     at = queries.midpoint_seq(changes)
